@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notilake.operators import facts, geography
 from notilake.operators.relational import add_surrogate_id
-from notilake.sources.inputs import load_input
+from notilake.sources.inputs import input_path, load_input
 
 
 @dataclass
@@ -28,6 +28,10 @@ class Lake:
     def raw(self, name: str) -> DataFrame:
         return load_input(self.spark, self.root, name)
 
+    def raw_whole(self, name: str) -> DataFrame:
+        """An input table with every column it stores."""
+        return self.spark.read.parquet(input_path(self.root, name))
+
     @cached_property
     def notifications(self) -> DataFrame:
         """Notifications with their id; ids are stable for one read of the files."""
