@@ -16,10 +16,12 @@ from pyspark.sql.types import StructType
 from notilake.operators import facts, geography, quality
 from notilake.operators.relational import add_surrogate_id
 from notilake.sources import storage
-from notilake.sources.files import read_parquet_table, write_parquet, write_parquet_partitioned
+from notilake.sources.files import read_parquet_table, write_csv, write_parquet, write_parquet_partitioned
 from notilake.sources.inputs import load_input
 
 LAKE_TABLES = ["geographic_info", "health_units", "illness", "characteristics"]
+# The id-stamped notifications a run loaded, kept beside the tables.
+SOURCE_TABLE = "notification_source"
 
 # Partition column of each lake table, None for an unpartitioned table.
 PARTITION_BY = {
@@ -76,9 +78,14 @@ class LakeRun:
         return f"{self.staging}/{name}"
 
     def notifications(self) -> DataFrame:
-        """The run's single read of the notifications, ids assigned and written."""
+        """The run's single read of the notifications, ids assigned and written.
+
+        The id-stamped rows are published as ``notification_source`` with
+        the tables, the lake's record of what it loaded (used by
+        incremental refreshes).
+        """
         if self._notifications is None:
-            path = self.staged("_notifications")
+            path = self.staged(SOURCE_TABLE)
             write_parquet(add_surrogate_id(load_input(self.spark, self.input_root, "notifications")), path)
             self._notifications = self.spark.read.parquet(path)
         return self._notifications
@@ -113,6 +120,8 @@ class LakeRun:
 
     def publish(self, names: list[str]) -> None:
         """Move the staged tables to their final names, then drop the staging folder."""
+        if self._notifications is not None and SOURCE_TABLE not in names:
+            names = [SOURCE_TABLE] + list(names)
         for name in names:
             storage.publish(
                 self.spark, self.staged(name), f"{self.output_root}/{name}",
@@ -123,6 +132,10 @@ class LakeRun:
     def read(self, name: str) -> DataFrame:
         return read_lake_table(self.spark, self.output_root, name)
 
+    def read_source(self) -> DataFrame:
+        """The id-stamped notifications the lake was built from."""
+        return self.spark.read.parquet(f"{self.output_root}/{SOURCE_TABLE}")
+
 
 def refresh_tables(spark: SparkSession, input_root: str, output_root: str, names: list[str],
                    match_state: bool = True, stop_after: int | None = None) -> LakeRun:
@@ -196,6 +209,20 @@ def build_characteristics(spark: SparkSession, input_root: str, output_root: str
     return _single(spark, input_root, output_root, "characteristics")
 
 
+def stage_geodata(spark: SparkSession, input_root: str, out: str | None = None) -> DataFrame:
+    """Export the staged map rows and population rows as CSV with headers.
+
+    Returns the staged coordinates (names reduced to lower-case letters,
+    ``key`` added, incomplete rows dropped, repeats kept).
+    """
+    target = (out or storage.scratch_dir(spark, "geodata")).rstrip("/")
+    coords = geography.stage_coordinates(load_input(spark, input_root, "coordinates"))
+    pop = geography.stage_population(load_input(spark, input_root, "population"))
+    write_csv(coords, f"{target}/geo_info")
+    write_csv(pop, f"{target}/demographic_info")
+    return coords
+
+
 def quality_checks(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Build the lake's tables and report their checks (same as :func:`build_lake`)."""
     return build_lake(spark, input_root, output_root)
