@@ -14,17 +14,27 @@ from pyspark.sql.types import NumericType
 
 from notilake.functions.text import clean_text
 
+# Text shapes that can pass the casts.  Casting other text is left out
+# altogether: a failing cast costs far more than a pattern test.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-def lenient_int(col: Column | str, numeric: bool = False) -> Column:
+
+def lenient_int(col: Column | str, numeric: bool = False, cleaned: bool = False) -> Column:
     """Integer rule: decimal text truncated toward zero, else NULL.
 
     ``numeric=True`` is for a column that is already a number (such as a
-    double state code); text goes through trimming and a decimal first.
+    double state code); ``cleaned=True`` for text already trimmed with
+    empty as NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
     if numeric:
         return c.try_cast("int")
-    return clean_text(c).try_cast("decimal(38,18)").try_cast("int")
+    text = c if cleaned else clean_text(c)
+    # Plain integers take the cheap cast; other numbers go through a decimal.
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int")).when(
+        text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)").try_cast("int")
+    )
 
 
 def lenient_float(col: Column | str, numeric: bool = False) -> Column:
@@ -32,7 +42,8 @@ def lenient_float(col: Column | str, numeric: bool = False) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if numeric:
         return c.try_cast("float")
-    return clean_text(c).try_cast("double").try_cast("float")
+    text = clean_text(c)
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double").try_cast("float"))
 
 
 def is_numeric_type(dtype) -> bool:

@@ -12,13 +12,15 @@ from notilake.functions.text import clean_text
 DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
-def parse_day_first_date(col: Column | str) -> Column:
+def parse_day_first_date(col: Column | str, cleaned: bool = False) -> Column:
     """Parse ``d/M/yyyy`` text; impossible dates and other formats give NULL.
 
     Calendar year (``yyyy``), never the week-based year, and no legacy
     parser, so ``31/02/2020`` is NULL rather than a shifted date.
+    ``cleaned=True`` skips trimming for text already cleaned.
     """
-    c = clean_text(F.col(col) if isinstance(col, str) else col)
+    c = F.col(col) if isinstance(col, str) else col
+    c = c if cleaned else clean_text(c)
     return F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, "d/M/yyyy"))
 
 

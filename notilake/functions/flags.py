@@ -46,7 +46,12 @@ SYMPTOM_FLAGS: list[str] = [
 ]
 
 
-def decode_yes_no(col: Column | str) -> Column:
+def decode_yes_no(col: Column | str, cleaned: bool = False) -> Column:
     """True when the integer rule gives 1, false when 2, else NULL."""
-    code = lenient_int(col)
-    return F.when(code == 1, F.lit(True)).when(code == 2, F.lit(False))
+    return flag_from_code(lenient_int(col, cleaned=cleaned))
+
+
+def flag_from_code(code: Column | str) -> Column:
+    """True for code 1, false for 2, else NULL."""
+    c = F.col(code) if isinstance(code, str) else code
+    return F.when(c == 1, F.lit(True)).when(c == 2, F.lit(False))

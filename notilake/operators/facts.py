@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from notilake.functions import (
     FLAG_SOURCES,
     clean_text,
-    decode_yes_no,
     lenient_int,
     notification_city_key,
     parse_day_first_date,
 )
+from notilake.functions.flags import flag_from_code
 from notilake.operators.geography import CITY_LOOKUP_COLUMNS
 from notilake.operators.relational import bounded_broadcast
 
@@ -36,31 +36,47 @@ CHARACTERISTICS_COLUMNS = [
 ]
 
 
-def illness_expressions() -> dict[str, Column]:
-    """Date, fifteen decoded flags and serology code of a notification, by name."""
-    exprs = {"dt_notification": parse_day_first_date("DT_NOTIFIC")}
-    exprs.update({name: decode_yes_no(src) for name, src in FLAG_SOURCES})
-    exprs["res_covid19_test"] = lenient_int("RES_IGG")
-    return exprs
+# Source text columns of the clinical and patient columns.
+PATIENT_SOURCES = ["CO_UNI_NOT", "CS_SEXO", "DT_NASC", "CS_GESTANT", "CS_RACA", "CS_ESCOL_N",
+                   "PAC_DSCBO", "CO_PAIS", "SG_UF_NOT", "ID_MUNICIP"]
 
 
-def illness_columns() -> list[Column]:
-    return [e.alias(n) for n, e in illness_expressions().items()]
+def decode_notifications(notifications: DataFrame, flags: list[str] | None = None,
+                         patient: bool = False) -> DataFrame:
+    """Decode notifications in three projections: clean text, typed codes, flags.
 
-
-def patient_columns() -> list[Column]:
-    """Unit, patient codes and the reported-city key of a notification."""
-    return [
-        lenient_int("CO_UNI_NOT").alias("id_health_unit"),
-        clean_text("CS_SEXO").alias("cod_sex"),
-        parse_day_first_date("DT_NASC").alias("dt_birth"),
-        lenient_int("CS_GESTANT").alias("qrt_pregnant"),
-        lenient_int("CS_RACA").alias("cod_race"),
-        lenient_int("CS_ESCOL_N").alias("cod_schooling"),
-        clean_text("PAC_DSCBO").alias("cod_profession"),
-        lenient_int("CO_PAIS").alias("cod_country_hab"),
-        notification_city_key(clean_text("SG_UF_NOT"), clean_text("ID_MUNICIP")).alias("key_city_not"),
+    Each source value is trimmed once and each code cast once; Catalyst
+    keeps the projections apart because later ones use earlier results
+    more than once, and whole-stage code generation runs them together.
+    ``flags`` picks flag columns (all fifteen by default); ``patient``
+    adds the unit, patient codes and ``key_city_not``.
+    """
+    wanted = [(n, src) for n, src in FLAG_SOURCES if flags is None or n in flags]
+    sources = [src for _, src in wanted] + ["DT_NOTIFIC", "RES_IGG"] + (PATIENT_SOURCES if patient else [])
+    text = notifications.select(
+        "notification_id", *[clean_text(c).alias(c) for c in dict.fromkeys(sources)]
+    )
+    typed = [
+        F.col("notification_id"),
+        parse_day_first_date("DT_NOTIFIC", cleaned=True).alias("dt_notification"),
+        *[lenient_int(src, cleaned=True).alias(f"_{n}") for n, src in wanted],
+        lenient_int("RES_IGG", cleaned=True).alias("res_covid19_test"),
     ]
+    if patient:
+        typed += [
+            lenient_int("CO_UNI_NOT", cleaned=True).alias("id_health_unit"),
+            F.col("CS_SEXO").alias("cod_sex"),
+            parse_day_first_date("DT_NASC", cleaned=True).alias("dt_birth"),
+            lenient_int("CS_GESTANT", cleaned=True).alias("qrt_pregnant"),
+            lenient_int("CS_RACA", cleaned=True).alias("cod_race"),
+            lenient_int("CS_ESCOL_N", cleaned=True).alias("cod_schooling"),
+            F.col("PAC_DSCBO").alias("cod_profession"),
+            lenient_int("CO_PAIS", cleaned=True).alias("cod_country_hab"),
+            notification_city_key("SG_UF_NOT", "ID_MUNICIP").alias("key_city_not"),
+        ]
+    coded = text.select(*typed)
+    keep = [c for c in coded.columns if not c.startswith("_")]
+    return coded.select(*keep, *[flag_from_code(f"_{n}").alias(n) for n, _ in wanted])
 
 
 def build_illness(notifications: DataFrame) -> DataFrame:
@@ -69,7 +85,7 @@ def build_illness(notifications: DataFrame) -> DataFrame:
     ``notifications`` must already carry ``notification_id``.  A pure
     projection: no shuffle, no filter.
     """
-    return notifications.select(F.col("notification_id"), *illness_columns())
+    return decode_notifications(notifications).select(*ILLNESS_COLUMNS)
 
 
 def build_health_units(notifications: DataFrame) -> DataFrame:
@@ -104,13 +120,13 @@ def lookup_for_facts(city_lookup: DataFrame) -> DataFrame:
     )
 
 
-def join_notification_city(facts: DataFrame, city_lookup: DataFrame) -> DataFrame:
+def join_notification_city(facts: DataFrame, city_lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
     """Add city attributes where ``key_city_not = key_3``; unmatched rows drop.
 
     The lookup is bounded by the number of cities; it is broadcast after
     its size is checked, so the large fact side is never shuffled here.
     """
-    lk = bounded_broadcast(lookup_for_facts(city_lookup))
+    lk = bounded_broadcast(lookup_for_facts(city_lookup), known_rows=lookup_rows)
     return facts.join(lk, facts["key_city_not"] == lk["key_3"], "inner").drop("key_3")
 
 
@@ -126,7 +142,8 @@ def join_health_unit(facts: DataFrame, units: DataFrame, how: str = "left_semi")
     return facts.join(units.withColumnRenamed("nm_city", "nm_city_unit"), "id_health_unit", how)
 
 
-def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bool = False) -> DataFrame:
+def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bool = False,
+                 lookup_rows: int | None = None) -> DataFrame:
     """Notifications with a known city and unit, with patient and city columns.
 
     ``health_units`` holds every non-null unit code of the same
@@ -135,13 +152,13 @@ def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bo
     ``all_flags`` the other fourteen clinical flags are carried along for
     analyses that need them.
     """
-    keep = {"dt_notification", "fl_covid19", "res_covid19_test"}
-    clinical = [e.alias(n) for n, e in illness_expressions().items() if all_flags or n in keep]
-    base = notifications.select(F.col("notification_id"), *clinical, *patient_columns())
+    flags = None if all_flags else ["fl_covid19"]
+    base = decode_notifications(notifications, flags, patient=True)
     base = base.where(F.col("id_health_unit").isNotNull())
-    return join_notification_city(base, city_lookup)
+    return join_notification_city(base, city_lookup, lookup_rows)
 
 
-def build_characteristics(notifications: DataFrame, city_lookup: DataFrame) -> DataFrame:
+def build_characteristics(notifications: DataFrame, city_lookup: DataFrame,
+                          lookup_rows: int | None = None) -> DataFrame:
     """The patient fact, 21 columns."""
-    return patient_rows(notifications, city_lookup).select(*CHARACTERISTICS_COLUMNS)
+    return patient_rows(notifications, city_lookup, lookup_rows=lookup_rows).select(*CHARACTERISTICS_COLUMNS)

@@ -10,11 +10,13 @@ run leaves no half-written table and a rerun replaces all four whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from notilake.operators import facts, geography, quality
-from notilake.operators.relational import add_surrogate_id
+from notilake.operators.relational import add_surrogate_id, spread
 from notilake.sources import storage
 from notilake.sources.files import read_parquet_table, write_csv, write_parquet, write_parquet_partitioned
 from notilake.sources.inputs import load_input
@@ -86,7 +88,8 @@ class LakeRun:
         """
         if self._notifications is None:
             path = self.staged(SOURCE_TABLE)
-            write_parquet(add_surrogate_id(load_input(self.spark, self.input_root, "notifications")), path)
+            notes = spread(add_surrogate_id(load_input(self.spark, self.input_root, "notifications")))
+            write_parquet(notes, path)
             self._notifications = self.spark.read.parquet(path)
         return self._notifications
 
@@ -146,10 +149,19 @@ def refresh_tables(spark: SparkSession, input_root: str, output_root: str, names
     run would.
     """
     run = LakeRun(spark, input_root, output_root, match_state)
-    for i, name in enumerate(names):
-        run.stage(name)
-        if stop_after is not None and i + 1 >= stop_after:
-            raise InterruptedError(f"run {run.run_id} stopped after staging {name}")
+    if stop_after is not None:
+        for i, name in enumerate(names):
+            run.stage(name)
+            if i + 1 >= stop_after:
+                raise InterruptedError(f"run {run.run_id} stopped after staging {name}")
+    else:
+        # The shared inputs first, then the independent tables as concurrent jobs.
+        if any(n in names for n in ("health_units", "illness", "characteristics")):
+            run.notifications()
+        if "geographic_info" in names or "characteristics" in names:
+            run.geographic_info()
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(run.stage, names))
     run.publish(names)
     return run
 
