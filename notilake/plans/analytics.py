@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from notilake.functions import age_band
 from notilake.operators.relational import count_true, flagged_summary, ratio
-from notilake.plans.lake_sql import with_lake
+from notilake.plans.lake_sql import FLAGGED_SUMMARY_SQL, with_lake
 from notilake.plans.model import Lake
 
 
@@ -241,10 +241,111 @@ def match_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("kept_share", ratio(F.col("n_kept"), F.col("n_rows")))
 
 
-# Reference SQL (DuckDB) of the flagship count per state, over the raw inputs.
-NOTIFICATIONS_BY_STATE_SQL = with_lake("""
-SELECT nm_fed_unit_not, count(*)::BIGINT AS n_notifications,
-       count_if(fl_covid19)::BIGINT AS n_flagged, count(fl_covid19)::BIGINT AS n_known,
-       CASE WHEN count(fl_covid19) > 0 THEN count_if(fl_covid19) / count(fl_covid19) END AS flagged_rate
-FROM characteristics GROUP BY nm_fed_unit_not
+# Reference SQL (DuckDB) of the jobs above, over the raw inputs.
+NOTIFICATIONS_BY_STATE_SQL = with_lake(f"""
+SELECT nm_fed_unit_not, {FLAGGED_SUMMARY_SQL} FROM characteristics GROUP BY nm_fed_unit_not
+""")
+
+NOTIFICATIONS_BY_CITY_SQL = with_lake(f"""
+SELECT nm_fed_unit_not, nm_city_not, {FLAGGED_SUMMARY_SQL} FROM characteristics GROUP BY ALL
+""")
+
+NOTIFICATIONS_BY_HEALTH_UNIT_SQL = with_lake(f"""
+SELECT c.id_health_unit, (SELECT min(u.nm_health_unit) FROM health_units u WHERE u.id_health_unit = c.id_health_unit)
+       AS nm_health_unit, c.n_notifications, c.n_flagged, c.n_known, c.flagged_rate
+FROM (SELECT id_health_unit, {FLAGGED_SUMMARY_SQL} FROM characteristics GROUP BY id_health_unit) c
+""")
+
+FLAGGED_RATE_BY_PREGNANCY_SQL = with_lake(f"""
+SELECT qrt_pregnant, {FLAGGED_SUMMARY_SQL} FROM characteristics WHERE cod_sex = 'F' GROUP BY qrt_pregnant
+""")
+
+FLAGGED_RATE_BY_SCHOOLING_SQL = with_lake(f"""
+SELECT cod_schooling, {FLAGGED_SUMMARY_SQL} FROM characteristics GROUP BY cod_schooling
+""")
+
+FLAGGED_RATE_BY_PROFESSION_SQL = with_lake(f"""
+SELECT cod_profession, {FLAGGED_SUMMARY_SQL} FROM characteristics GROUP BY cod_profession
+""")
+
+FLAGGED_RATE_BY_AGE_SQL = with_lake(f"""
+SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, {FLAGGED_SUMMARY_SQL}
+FROM characteristics GROUP BY 1
+""")
+
+NOTIFICATION_RATE_BY_CITY_SQL = with_lake("""
+SELECT key_city_not, nm_fed_unit_not, nm_city_not, pop_est, count(*)::BIGINT AS n_notifications,
+       count_if(fl_covid19)::BIGINT AS n_flagged,
+       CASE WHEN pop_est > 0 THEN count(*) * 100000.0 / pop_est END AS per_100k,
+       CASE WHEN pop_est > 0 THEN count_if(fl_covid19) * 100000.0 / pop_est END AS flagged_per_100k
+FROM characteristics GROUP BY key_city_not, nm_fed_unit_not, nm_city_not, pop_est
+""")
+
+NOTIFICATION_RATE_BY_STATE_SQL = with_lake("""
+SELECT coalesce(c.s, p.s) AS nm_fed_unit_not, p.pop_total, coalesce(c.n, 0)::BIGINT AS n_notifications,
+       coalesce(c.f, 0)::BIGINT AS n_flagged,
+       CASE WHEN p.pop_total <> 0 THEN coalesce(c.n, 0) * 100000.0 / p.pop_total END AS per_100k,
+       CASE WHEN p.pop_total <> 0 THEN coalesce(c.f, 0) * 100000.0 / p.pop_total END AS flagged_per_100k
+FROM (SELECT nm_fed_unit_not AS s, count(*) AS n, count_if(fl_covid19) AS f FROM characteristics
+      WHERE nm_fed_unit_not IS NOT NULL GROUP BY 1) c
+FULL OUTER JOIN (SELECT fed_unit AS s, sum(pop_est)::BIGINT AS pop_total FROM city_lookup
+      WHERE fed_unit IS NOT NULL GROUP BY 1) p ON c.s = p.s
+""")
+
+TOP_CITIES_BY_RATE_PER_STATE_SQL = with_lake("""
+SELECT * FROM (
+  SELECT nm_fed_unit_not, key_city_not, nm_city_not, pop_est, per_100k,
+         CAST(rank() OVER (PARTITION BY nm_fed_unit_not ORDER BY per_100k DESC) AS INTEGER) AS rank
+  FROM (SELECT key_city_not, nm_fed_unit_not, nm_city_not, pop_est,
+               count(*) * 100000.0 / pop_est AS per_100k
+        FROM characteristics WHERE pop_est > 0 AND nm_fed_unit_not IS NOT NULL
+        GROUP BY key_city_not, nm_fed_unit_not, nm_city_not, pop_est))
+WHERE rank <= 5
+""")
+
+TOP_HEALTH_UNITS_SQL = with_lake("""
+SELECT * FROM (
+  SELECT id_health_unit,
+         (SELECT min(u.nm_health_unit) FROM health_units u WHERE u.id_health_unit = c.id_health_unit) AS nm_health_unit,
+         n_notifications, CAST(rank() OVER (ORDER BY n_notifications DESC) AS INTEGER) AS rank
+  FROM (SELECT id_health_unit, count(*)::BIGINT AS n_notifications FROM characteristics GROUP BY 1) c)
+WHERE rank <= 10
+""")
+
+STATE_CITY_ROLLUP_SQL = with_lake("""
+SELECT CASE grouping(nm_fed_unit_not, nm_city_not) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'total' END AS level,
+       nm_fed_unit_not, nm_city_not, count(*)::BIGINT AS n_notifications, count_if(fl_covid19)::BIGINT AS n_flagged
+FROM characteristics GROUP BY ROLLUP (nm_fed_unit_not, nm_city_not)
+""")
+
+SPATIAL_GRID_DENSITY_SQL = with_lake("""
+SELECT CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
+       count(*)::BIGINT AS n_notifications, count_if(fl_covid19)::BIGINT AS n_flagged,
+       count(DISTINCT key_city_not)::BIGINT AS n_cities
+FROM characteristics WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
+""")
+
+CITIES_WITHOUT_NOTIFICATIONS_SQL = with_lake("""
+SELECT key_3, fed_unit, city_name, pop_est FROM city_lookup
+WHERE key_3 NOT IN (SELECT key_city_not FROM characteristics WHERE key_city_not IS NOT NULL)
+""")
+
+MATCH_RATE_BY_STATE_SQL = with_lake("""
+SELECT NULLIF(trim(SG_UF_NOT), '') AS state, count(*)::BIGINT AS n_rows,
+       count_if(key_city_not IN (SELECT key_3 FROM city_lookup))::BIGINT AS n_city_matched,
+       count_if(key_city_not IN (SELECT key_3 FROM city_lookup) AND id_health_unit IS NOT NULL)::BIGINT AS n_kept,
+       count_if(key_city_not IN (SELECT key_3 FROM city_lookup) AND id_health_unit IS NOT NULL) / count(*) AS kept_share
+FROM notes GROUP BY 1
+""")
+
+NOTIFICATIONS_VS_GEOGRAPHY_SQL = with_lake("""
+SELECT count(*)::BIGINT AS n_cities,
+       CASE WHEN stddev_samp(n) FILTER (WHERE pop_est IS NOT NULL) > 0 AND stddev_samp(pop_est) > 0
+            THEN corr(n, pop_est) END AS corr_population,
+       CASE WHEN stddev_samp(n) FILTER (WHERE location_area IS NOT NULL) > 0 AND stddev_samp(location_area) > 0
+            THEN corr(n, location_area) END AS corr_area,
+       CASE WHEN stddev_samp(n) FILTER (WHERE location_perimeter IS NOT NULL) > 0 AND stddev_samp(location_perimeter) > 0
+            THEN corr(n, location_perimeter) END AS corr_perimeter
+FROM (SELECT key_city_not, pop_est, location_area, location_perimeter, count(*)::DOUBLE AS n
+      FROM characteristics GROUP BY ALL)
 """)

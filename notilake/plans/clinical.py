@@ -24,6 +24,7 @@ from notilake.functions import (
     parse_day_first_date,
 )
 from notilake.operators.relational import count_true, ratio
+from notilake.plans.lake_sql import with_lake
 from notilake.plans.model import Lake
 
 
@@ -232,3 +233,111 @@ def units_reporting_many_cities(spark: SparkSession, root: str) -> DataFrame:
         "id_health_unit", F.col("n_rows").cast("bigint").alias("n_rows"), "n_cities", "top_city",
         ratio(F.col("top.n"), F.col("n_rows")).alias("top_city_share"),
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over the raw inputs.
+def _flag_union(template: str, names: list[str]) -> str:
+    return "\nUNION ALL\n".join(template.format(f=f) for f in names)
+
+
+SYMPTOM_PREVALENCE_SQL = with_lake(_flag_union(
+    "SELECT '{f}' AS flag_name, count_if({f})::BIGINT AS n_true, count_if(NOT {f})::BIGINT AS n_false, "
+    "count_if({f} IS NULL)::BIGINT AS n_null, "
+    "CASE WHEN count({f}) > 0 THEN count_if({f}) / count({f}) END AS share_true FROM notes",
+    [f for f, _ in FLAG_SOURCES],
+))
+
+SYMPTOM_COOCCURRENCE_SQL = with_lake("\nUNION ALL\n".join(
+    f"SELECT '{a}' AS flag_a, '{b}' AS flag_b, count_if({a} AND {b})::BIGINT AS n_both, "
+    f"count_if(coalesce({a}, FALSE) OR coalesce({b}, FALSE))::BIGINT AS n_either, "
+    f"CASE WHEN count_if(coalesce({a}, FALSE) OR coalesce({b}, FALSE)) > 0 THEN count_if({a} AND {b}) / "
+    f"count_if(coalesce({a}, FALSE) OR coalesce({b}, FALSE)) END AS jaccard FROM notes"
+    for a, b in combinations(sorted(SYMPTOM_FLAGS), 2)
+))
+
+SYMPTOM_PREVALENCE_BY_STATE_SQL = with_lake(
+    "SELECT nm_fed_unit_not, count(*)::BIGINT AS n_notifications, "
+    + ", ".join(f"CASE WHEN count({f}) > 0 THEN count_if({f}) / count({f}) END AS {f[3:]}" for f in SYMPTOM_FLAGS)
+    + " FROM characteristics GROUP BY nm_fed_unit_not"
+)
+
+ICU_RATE_BY_AGE_BAND_SQL = with_lake("""
+SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, count(*)::BIGINT AS n_notifications,
+       count_if(fl_hospitalized)::BIGINT AS n_hospitalized, count_if(fl_icu)::BIGINT AS n_icu,
+       count(fl_icu)::BIGINT AS n_icu_known,
+       CASE WHEN count(fl_icu) > 0 THEN count_if(fl_icu) / count(fl_icu) END AS icu_rate
+FROM characteristics GROUP BY 1
+""")
+
+ICU_BY_SEX_AGE_CUBE_SQL = with_lake("""
+SELECT cod_sex, band AS age_band, grouping(cod_sex) = 1 AS all_sex, grouping(band) = 1 AS all_ages,
+       count(*)::BIGINT AS n_notifications, count_if(fl_icu)::BIGINT AS n_icu
+FROM (SELECT *, CAST(floor(age / 10) * 10 AS INTEGER) AS band FROM characteristics)
+GROUP BY CUBE (cod_sex, band)
+""")
+
+PREGNANCY_OUTCOME_COMPARISON_SQL = with_lake("""
+SELECT qrt_pregnant, count(*)::BIGINT AS n_notifications,
+       CASE WHEN count(fl_icu) > 0 THEN count_if(fl_icu) / count(fl_icu) END AS icu_rate,
+       CASE WHEN count(fl_hospitalized) > 0 THEN count_if(fl_hospitalized) / count(fl_hospitalized) END AS hospital_rate,
+       CASE WHEN count(fl_covid19) > 0 THEN count_if(fl_covid19) / count(fl_covid19) END AS flagged_rate
+FROM characteristics WHERE cod_sex = 'F' AND age BETWEEN 15 AND 49 GROUP BY qrt_pregnant
+""")
+
+FLAGGED_VS_FINAL_CLASSIFICATION_SQL = with_lake("""
+SELECT fl_covid19, classi_fin, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY fl_covid19) AS share_of_flag
+FROM (SELECT fl_covid19, INT_RULE(CLASSI_FIN) AS classi_fin, count(*)::BIGINT AS n_rows FROM notes GROUP BY 1, 2)
+""")
+
+FATALITY_BY_AGE_BAND_SQL = with_lake("""
+SELECT band AS age_band, count(*)::BIGINT AS n_rows, count_if(outcome IN (1, 2, 3))::BIGINT AS n_known,
+       count_if(outcome = 2)::BIGINT AS n_deaths,
+       CASE WHEN count_if(outcome IN (1, 2, 3)) > 0 THEN count_if(outcome = 2) / count_if(outcome IN (1, 2, 3)) END
+         AS fatality
+FROM (SELECT INT_RULE(EVOLUCAO) AS outcome,
+             CASE WHEN d >= 0 THEN CAST(floor(floor(d / 10000) / 10) * 10 AS INTEGER) END AS band
+      FROM (SELECT EVOLUCAO, (year(dt_notification) * 10000 + month(dt_notification) * 100 + day(dt_notification))
+                 - (year(dt_birth) * 10000 + month(dt_birth) * 100 + day(dt_birth)) AS d FROM notes))
+GROUP BY 1
+""")
+
+REPORTING_DELAY_BY_STATE_SQL = with_lake("""
+SELECT state, count(*)::BIGINT AS n_rows, avg(delay) AS mean_delay, CAST(max(delay) AS INTEGER) AS max_delay,
+       count_if(delay > 30)::BIGINT AS n_late, count_if(delay > 30) / count(*) AS share_late,
+       count_if(delay < 0)::BIGINT AS n_negative
+FROM (SELECT upper(NULLIF(trim(SG_UF_NOT), '')) AS state, dt_typed - dt_notification AS delay FROM notes
+      WHERE dt_typed IS NOT NULL AND dt_notification IS NOT NULL)
+GROUP BY state
+""")
+
+LATE_TYPED_NOTIFICATIONS_SQL = with_lake("""
+SELECT upper(NULLIF(trim(SG_UF_NOT), '')) AS state, id_health_unit, dt_notification, dt_typed,
+       CAST(dt_typed - dt_notification AS INTEGER) AS delay_days
+FROM notes WHERE dt_typed - dt_notification > 30
+""")
+
+REGION_STATE_CONSISTENCY_SQL = with_lake("""
+SELECT region, count(*)::BIGINT AS n_rows, count(DISTINCT name)::BIGINT AS n_names,
+       count(DISTINCT state)::BIGINT AS n_states,
+       count(DISTINCT name) <= 1 AND count(DISTINCT state) <= 1 AS consistent
+FROM (SELECT INT_RULE(CO_REGIONA) AS region, NULLIF(trim(ID_REGIONA), '') AS name,
+             upper(NULLIF(trim(SG_UF_NOT), '')) AS state FROM notifications)
+WHERE region IS NOT NULL GROUP BY region
+""")
+
+UNITS_REPORTING_MANY_CITIES_SQL = with_lake("""
+SELECT u.id_health_unit, u.n_rows, u.n_cities, t.city AS top_city, t.n / u.n_rows AS top_city_share
+FROM (SELECT id_health_unit, sum(n)::BIGINT AS n_rows, count(city)::BIGINT AS n_cities FROM pairs
+      GROUP BY 1 HAVING count(city) >= 2) u
+JOIN (SELECT id_health_unit, city, n,
+             row_number() OVER (PARTITION BY id_health_unit ORDER BY n DESC, city) AS r
+      FROM pairs WHERE city IS NOT NULL) t ON t.id_health_unit = u.id_health_unit AND t.r = 1
+""".replace("FROM pairs", "FROM (SELECT INT_RULE(CO_UNI_NOT) AS id_health_unit, INT_RULE(CO_MUN_NOT) AS city, "
+            "count(*) AS n FROM notifications WHERE INT_RULE(CO_UNI_NOT) IS NOT NULL GROUP BY 1, 2)"))
+
+SQL_CASES = [
+    "symptom_prevalence", "symptom_cooccurrence", "symptom_prevalence_by_state", "icu_rate_by_age_band",
+    "icu_by_sex_age_cube", "pregnancy_outcome_comparison", "flagged_vs_final_classification",
+    "fatality_by_age_band", "reporting_delay_by_state", "late_typed_notifications",
+    "region_state_consistency", "units_reporting_many_cities",
+]
