@@ -252,3 +252,119 @@ SELECT sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct,
 
 # Reference SQL (DuckDB) of the city lookup.
 CITY_LOOKUP_SQL = with_lake("SELECT * FROM city_lookup")
+
+# Reference SQL (DuckDB) of the jobs above, over the raw inputs.
+INVALID_DATES_REPORT_SQL = with_lake("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if(NULLIF(trim({c}), '') IS NULL)::BIGINT AS n_blank, "
+    f"count_if(NULLIF(trim({c}), '') IS NOT NULL AND DAY_RULE({c}) IS NULL)::BIGINT AS n_unparseable, "
+    f"count(DAY_RULE({c}))::BIGINT AS n_parsed, min(DAY_RULE({c})) AS min_date, max(DAY_RULE({c})) AS max_date "
+    f"FROM notifications"
+    for c in DATE_COLUMNS
+))
+
+NOTIFICATION_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if(NULLIF(trim({c}), '') IS NULL)::BIGINT AS n_blank, "
+    f"count(DISTINCT NULLIF(trim({c}), ''))::BIGINT AS n_distinct, "
+    f"CAST(max(length(NULLIF(trim({c}), ''))) AS INTEGER) AS max_length FROM notifications"
+    for c in NOTIFICATION_COLUMNS
+)
+
+FLAG_CODE_PROFILE_SQL = with_lake("\nUNION ALL\n".join(
+    f"SELECT '{src}' AS source_column, NULLIF(trim({src}), '') AS raw_value, "
+    f"CASE INT_RULE({src}) WHEN 1 THEN TRUE WHEN 2 THEN FALSE END AS decoded, count(*)::BIGINT AS n_rows "
+    f"FROM notifications GROUP BY 2, 3"
+    for _, src in FLAG_SOURCES
+))
+
+POPULATION_LOAD_ISSUES_SQL = """
+SELECT CAST(sheet_row AS INTEGER) AS sheet_row, uf AS fed_unit, city_name, raw_pop AS raw_population,
+       TRY_CAST(trunc(num) AS INTEGER) AS pop_est,
+       CASE WHEN TRY_CAST(trunc(num) AS INTEGER) IS NULL THEN 'unreadable' ELSE 'truncated' END AS issue
+FROM (SELECT *, TRY_CAST(raw_pop AS DECIMAL(38,18)) AS num FROM (
+        SELECT sheet_row, NULLIF(trim(uf), '') AS uf, NULLIF(trim(cod_uf), '') AS cod_uf,
+               NULLIF(trim(cod_munic), '') AS cod_munic, NULLIF(trim(nome_municipio), '') AS city_name,
+               NULLIF(trim(populacao_estimada), '') AS raw_pop FROM population)
+      WHERE uf IS NOT NULL AND cod_uf IS NOT NULL AND cod_munic IS NOT NULL AND city_name IS NOT NULL
+        AND raw_pop IS NOT NULL)
+WHERE TRY_CAST(trunc(num) AS INTEGER) IS NULL OR num <> trunc(num)
+"""
+
+CITY_MATCH_KEYS_SQL = with_lake("""
+SELECT CAST(p.sheet_row AS INTEGER) AS sheet_row,
+       lower(regexp_replace(p.uf || p.city_name, '[^A-Za-z]', '', 'g')) AS key,
+       lower(regexp_replace(s.uf_name, '[^A-Za-z]', '', 'g') || regexp_replace(p.city_name, '[^A-Za-z]', '', 'g'))
+         AS key_2,
+       lower(p.uf || strip_accents(p.city_name)) AS key_3
+FROM poprows p LEFT JOIN states s ON s.uf = p.uf
+WHERE p.uf IS NOT NULL AND p.cod_uf IS NOT NULL AND p.cod_munic IS NOT NULL AND p.city_name IS NOT NULL
+  AND p.raw_pop IS NOT NULL
+""")
+
+GEOGRAPHIC_COVERAGE_GAPS_SQL = with_lake("""
+SELECT coalesce(g.key, p.key) AS key, g.key IS NOT NULL AS in_geometry, p.key IS NOT NULL AS in_population,
+       g.name AS geometry_name, p.name AS population_name
+FROM (SELECT lower(regexp_replace(trim(NOME_UF) || trim(NOME_MICRO), '[^A-Za-z]', '', 'g')) AS key,
+             min(trim(NOME_MICRO)) AS name
+      FROM coordinates
+      WHERE NULLIF(trim(GRANDES_RE), '') IS NOT NULL AND NULLIF(trim(NOME_UF), '') IS NOT NULL
+        AND NULLIF(trim(NOME_MESOR), '') IS NOT NULL AND NULLIF(trim(NOME_MICRO), '') IS NOT NULL
+        AND NULLIF(trim(NOME_MUNIC), '') IS NOT NULL AND CODIGO_UF IS NOT NULL AND CODIGO_MUN IS NOT NULL
+        AND xcoord IS NOT NULL AND ycoord IS NOT NULL AND area_perimeter_area IS NOT NULL
+        AND area_perimeter_perimeter IS NOT NULL AND TRY_CAST(trunc(CODIGO_UF) AS INTEGER) IS NOT NULL
+      GROUP BY 1) g
+FULL OUTER JOIN (SELECT p.key, min(r.city_name) AS name FROM pop p
+      JOIN poprows r ON lower(regexp_replace(r.uf || r.city_name, '[^A-Za-z]', '', 'g')) = p.key
+       AND r.city_name = p.city_name AND r.uf = p.fed_unit
+      GROUP BY 1) p ON g.key = p.key
+WHERE (g.key IS NULL) <> (p.key IS NULL)
+""")
+
+DISTRICT_JOIN_FANOUT_SQL = with_lake("""
+SELECT c.key, c.fed_unit, c.fu_code, c.city_code,
+       (SELECT count(*) FROM dist d WHERE d.d_uf = c.fu_code AND d.cod_city = c.city_code)::BIGINT
+         AS n_districts_state,
+       (SELECT count(*) FROM dist d WHERE d.cod_city = c.city_code)::BIGINT AS n_districts_code_only
+FROM (SELECT DISTINCT key, fed_unit, fu_code, city_code FROM cities) c
+""")
+
+UNIT_JOIN_FANOUT_SQL = with_lake("""
+SELECT u.id_health_unit, u.n AS n_unit_rows, coalesce(f.n, 0)::BIGINT AS n_facts,
+       (coalesce(f.n, 0) * u.n)::BIGINT AS n_facts_joined
+FROM (SELECT id_health_unit, count(*)::BIGINT AS n FROM health_units GROUP BY 1 HAVING count(*) > 1) u
+LEFT JOIN (SELECT id_health_unit, count(*) AS n FROM characteristics GROUP BY 1) f
+  ON f.id_health_unit = u.id_health_unit
+""")
+
+UNMATCHED_NOTIFICATION_CITIES_SQL = with_lake("""
+SELECT sg, mu AS id_municip, count(*)::BIGINT AS n_notifications,
+       coalesce(lower(sg || strip_accents(mu)) IN (SELECT key_3 FROM city_lookup), FALSE) AS matches_when_folded
+FROM (SELECT NULLIF(trim(SG_UF_NOT), '') AS sg, NULLIF(trim(ID_MUNICIP), '') AS mu, key_city_not FROM notes)
+WHERE key_city_not IS NULL OR key_city_not NOT IN (SELECT key_3 FROM city_lookup)
+GROUP BY sg, mu
+""")
+
+CITY_NAME_HOMONYMS_SQL = with_lake("""
+SELECT name, CAST(count(DISTINCT state) AS INTEGER) AS n_states, list_sort(list(DISTINCT state)) AS states
+FROM (SELECT lower(strip_accents(city_name)) AS name, upper(uf) AS state FROM poprows
+      WHERE uf IS NOT NULL AND cod_uf IS NOT NULL AND cod_munic IS NOT NULL AND city_name IS NOT NULL
+        AND raw_pop IS NOT NULL)
+GROUP BY name HAVING count(DISTINCT state) >= 2
+""")
+
+HEALTH_UNIT_NAME_CONFLICTS_SQL = with_lake("""
+SELECT id_health_unit, CAST(count(DISTINCT nm_health_unit) AS INTEGER) AS n_names,
+       list_sort(list(DISTINCT nm_health_unit)) AS names
+FROM health_units WHERE nm_health_unit IS NOT NULL
+GROUP BY id_health_unit HAVING count(DISTINCT nm_health_unit) >= 2
+""")
+
+BUILD_GEOGRAPHIC_INFO_SQL = with_lake("SELECT * FROM geographic_info")
+
+BUILD_HEALTH_UNITS_SQL = with_lake("SELECT * FROM health_units")
+
+SQL_CASES = [
+    "duplicate_notifications", "invalid_dates_report", "notification_column_profile", "flag_code_profile",
+    "population_load_issues", "city_match_keys", "geographic_coverage_gaps", "district_join_fanout",
+    "unit_join_fanout", "unmatched_notification_cities", "city_name_homonyms", "health_unit_name_conflicts",
+    "city_lookup",
+]

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from notilake.functions import week_start_sunday
 from notilake.operators.relational import count_true, ratio
+from notilake.plans.lake_sql import with_lake
 from notilake.plans.model import Lake
 
 
@@ -98,3 +99,59 @@ def peak_week_by_state(spark: SparkSession, root: str) -> DataFrame:
         F.max_by("week_start", busiest).alias("peak_week"),
         F.max("n").cast("bigint").alias("peak_count"),
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over the raw inputs.  DuckDB's
+# dayofweek counts Sunday as 0.
+WEEKLY_NOTIFICATIONS_BY_STATE_SQL = with_lake("""
+SELECT nm_fed_unit_not, CAST(dt_notification - CAST(dayofweek(dt_notification) AS INTEGER) AS DATE) AS week_start,
+       count(*)::BIGINT AS n_notifications, count_if(fl_covid19)::BIGINT AS n_flagged
+FROM characteristics WHERE dt_notification IS NOT NULL GROUP BY 1, 2
+""")
+
+DAILY_MOVING_AVERAGE_BY_STATE_SQL = with_lake("""
+SELECT s.nm_fed_unit_not, s.day, coalesce(c.n, 0)::BIGINT AS n_day,
+       sum(coalesce(c.n, 0)) OVER (PARTITION BY s.nm_fed_unit_not ORDER BY s.day
+                                   ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM (SELECT nm_fed_unit_not, CAST(unnest(generate_series(min(dt_notification), max(dt_notification),
+             INTERVAL 1 DAY)) AS DATE) AS day
+      FROM characteristics WHERE dt_notification IS NOT NULL AND nm_fed_unit_not IS NOT NULL GROUP BY 1) s
+LEFT JOIN (SELECT nm_fed_unit_not, dt_notification AS day, count(*) AS n FROM characteristics
+           WHERE dt_notification IS NOT NULL AND nm_fed_unit_not IS NOT NULL GROUP BY 1, 2) c
+  ON c.nm_fed_unit_not = s.nm_fed_unit_not AND c.day = s.day
+""")
+
+CUMULATIVE_NOTIFICATIONS_BY_STATE_SQL = with_lake("""
+SELECT nm_fed_unit_not, dt_notification, n_day,
+       sum(n_day) OVER (PARTITION BY nm_fed_unit_not ORDER BY dt_notification)::BIGINT AS n_cumulative
+FROM (SELECT nm_fed_unit_not, dt_notification, count(*)::BIGINT AS n_day FROM characteristics
+      WHERE dt_notification IS NOT NULL GROUP BY 1, 2)
+""")
+
+WEEK_OVER_WEEK_GROWTH_BY_STATE_SQL = with_lake("""
+SELECT nm_fed_unit_not, week_start, n_week, n_prev_week,
+       CASE WHEN n_prev_week <> 0 THEN (n_week - n_prev_week) / n_prev_week END AS growth
+FROM (SELECT s.nm_fed_unit_not, s.week_start, coalesce(c.n, 0)::BIGINT AS n_week,
+             lag(coalesce(c.n, 0)) OVER (PARTITION BY s.nm_fed_unit_not ORDER BY s.week_start)::BIGINT AS n_prev_week
+      FROM (SELECT nm_fed_unit_not, CAST(unnest(generate_series(min(w), max(w), INTERVAL 7 DAY)) AS DATE) AS week_start
+            FROM wk GROUP BY 1) s
+      LEFT JOIN (SELECT nm_fed_unit_not, w AS week_start, count(*) AS n FROM wk GROUP BY 1, 2) c
+        ON c.nm_fed_unit_not = s.nm_fed_unit_not AND c.week_start = s.week_start)
+""".replace("FROM wk", "FROM (SELECT nm_fed_unit_not, CAST(dt_notification - CAST(dayofweek(dt_notification) AS INTEGER) "
+            "AS DATE) AS w FROM characteristics WHERE dt_notification IS NOT NULL AND nm_fed_unit_not IS NOT NULL)"))
+
+PEAK_WEEK_BY_STATE_SQL = with_lake("""
+SELECT t.nm_fed_unit_not, t.first_date, t.last_date, t.n_total, p.w AS peak_week, p.n AS peak_count
+FROM (SELECT nm_fed_unit_not, min(dt_notification) AS first_date, max(dt_notification) AS last_date,
+             count(*)::BIGINT AS n_total FROM wk GROUP BY 1) t
+JOIN (SELECT nm_fed_unit_not, w, n, row_number() OVER (PARTITION BY nm_fed_unit_not ORDER BY n DESC, w) AS r
+      FROM (SELECT nm_fed_unit_not, w, count(*)::BIGINT AS n FROM wk GROUP BY 1, 2)) p
+  ON p.nm_fed_unit_not = t.nm_fed_unit_not AND p.r = 1
+""".replace("FROM wk", "FROM (SELECT nm_fed_unit_not, dt_notification, CAST(dt_notification - "
+            "CAST(dayofweek(dt_notification) AS INTEGER) AS DATE) AS w FROM characteristics "
+            "WHERE dt_notification IS NOT NULL AND nm_fed_unit_not IS NOT NULL)"))
+
+SQL_CASES = [
+    "weekly_notifications_by_state", "daily_moving_average_by_state", "cumulative_notifications_by_state",
+    "week_over_week_growth_by_state", "peak_week_by_state",
+]

@@ -34,7 +34,7 @@ CASES += [(timeseries, n) for n in getattr(timeseries, "SQL_CASES", [])]
 
 
 def _key(row):
-    return tuple((v is None, "" if isinstance(v, float) else str(v)) for v in row)
+    return tuple((v is None, f"{v:.6e}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def _norm(v):
