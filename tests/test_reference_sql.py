@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from conftest import duck
@@ -63,14 +64,16 @@ def same_rows(got, want) -> bool:
     return True
 
 
-@pytest.fixture(scope="module")
-def con(mid_root):
-    return duck(mid_root)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    root = os.path.join(data_dir, request.param)
+    return root, duck(root)
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, mid_root, con, module, name):
-    got = getattr(module, name)(spark, mid_root).collect()
+def test_matches_reference_sql(spark, tables, module, name):
+    root, con = tables
+    got = getattr(module, name)(spark, root).collect()
     want = con.execute(getattr(module, name.upper() + "_SQL")).fetchall()
     assert len(got) == len(want)
     assert same_rows([tuple(r) for r in got], want)
