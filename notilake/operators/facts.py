@@ -42,22 +42,25 @@ PATIENT_SOURCES = ["CO_UNI_NOT", "CS_SEXO", "DT_NASC", "CS_GESTANT", "CS_RACA",
 
 
 def decode_notifications(notifications: DataFrame, flags: list[str] | None = None,
-                         patient: bool = False) -> DataFrame:
+                         patient: bool = False, carry: list[str] | None = None) -> DataFrame:
     """Decode notifications in three projections: clean text, typed codes, flags.
 
     Each source value is trimmed once and each code cast once; Catalyst
     keeps the projections apart because later ones use earlier results
     more than once, and whole-stage code generation runs them together.
     ``flags`` picks flag columns (all fifteen by default); ``patient``
-    adds the unit, patient codes and ``key_city_not``.
+    adds the unit, patient codes and ``key_city_not``; ``carry`` names
+    columns passed through unchanged.
     """
+    carry = list(carry or [])
     wanted = [(n, src) for n, src in FLAG_SOURCES if flags is None or n in flags]
     sources = [src for _, src in wanted] + ["DT_NOTIFIC", "RES_IGG"] + (PATIENT_SOURCES if patient else [])
     text = notifications.select(
-        "notification_id", *[clean_text(c).alias(c) for c in dict.fromkeys(sources)]
+        "notification_id", *carry, *[clean_text(c).alias(c) for c in dict.fromkeys(sources)]
     )
     typed = [
         F.col("notification_id"),
+        *[F.col(c) for c in carry],
         parse_day_first_date("DT_NOTIFIC", cleaned=True).alias("dt_notification"),
         *[lenient_int(src, cleaned=True).alias(f"_{n}") for n, src in wanted],
         lenient_int("RES_IGG", cleaned=True).alias("res_covid19_test"),
@@ -143,7 +146,7 @@ def join_health_unit(facts: DataFrame, units: DataFrame, how: str = "left_semi")
 
 
 def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bool = False,
-                 lookup_rows: int | None = None) -> DataFrame:
+                 lookup_rows: int | None = None, carry: list[str] | None = None) -> DataFrame:
     """Notifications with a known city and unit, with patient and city columns.
 
     ``health_units`` holds every non-null unit code of the same
@@ -153,7 +156,7 @@ def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bo
     analyses that need them.
     """
     flags = None if all_flags else ["fl_covid19"]
-    base = decode_notifications(notifications, flags, patient=True)
+    base = decode_notifications(notifications, flags, patient=True, carry=carry)
     base = base.where(F.col("id_health_unit").isNotNull())
     return join_notification_city(base, city_lookup, lookup_rows)
 

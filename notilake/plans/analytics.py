@@ -349,3 +349,26 @@ SELECT count(*)::BIGINT AS n_cities,
 FROM (SELECT key_city_not, pop_est, location_area, location_perimeter, count(*)::DOUBLE AS n
       FROM characteristics GROUP BY ALL)
 """)
+
+
+def notifications_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Kept notifications and flagged share per health region code.
+
+    The region is the notification's ``CO_REGIONA`` code (decimal text
+    truncated toward zero), the grain between health unit and state.
+    """
+    from notilake.functions import lenient_int
+    from notilake.operators import facts as fact_ops
+
+    lake = Lake(spark, root)
+    notes = lake.notifications.withColumn("id_region", lenient_int("CO_REGIONA"))
+    rows = fact_ops.patient_rows(notes, lake.city_lookup, lookup_rows=lake.lookup_rows, carry=["id_region"])
+    return rows.groupBy("id_region").agg(*flagged_summary())
+
+
+NOTIFICATIONS_BY_REGION_SQL = with_lake(f"""
+SELECT INT_RULE(n.CO_REGIONA) AS id_region, {FLAGGED_SUMMARY_SQL.replace("fl_covid19", "n.fl_covid19")}
+FROM notes n JOIN city_lookup l ON n.key_city_not = l.key_3
+WHERE n.id_health_unit IS NOT NULL
+GROUP BY 1
+""")

@@ -341,3 +341,31 @@ SQL_CASES = [
     "fatality_by_age_band", "reporting_delay_by_state", "late_typed_notifications",
     "region_state_consistency", "units_reporting_many_cities",
 ]
+
+
+def reporting_delay_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Typing delay per health unit: mean, maximum and share later than 30 days.
+
+    Finds the units whose late typing makes periodic refreshes miss rows.
+    Rows with a missing date or unit code are left out.
+    """
+    rows = typing_delays(Lake(spark, root).raw("notifications")).where(F.col("id_health_unit").isNotNull())
+    n_late = F.count_if(F.col("delay_days") > 30)
+    return rows.groupBy("id_health_unit").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("delay_days").alias("mean_delay"),
+        F.max("delay_days").alias("max_delay"),
+        n_late.alias("n_late"),
+        ratio(n_late, F.count(F.lit(1))).alias("share_late"),
+    )
+
+
+REPORTING_DELAY_BY_UNIT_SQL = with_lake("""
+SELECT id_health_unit, count(*)::BIGINT AS n_rows, avg(delay) AS mean_delay, CAST(max(delay) AS INTEGER) AS max_delay,
+       count_if(delay > 30)::BIGINT AS n_late, count_if(delay > 30) / count(*) AS share_late
+FROM (SELECT id_health_unit, dt_typed - dt_notification AS delay FROM notes
+      WHERE dt_typed IS NOT NULL AND dt_notification IS NOT NULL AND id_health_unit IS NOT NULL)
+GROUP BY id_health_unit
+""")
+
+SQL_CASES.append("reporting_delay_by_unit")

@@ -28,6 +28,7 @@ CASES = [
     (analytics, "cities_without_notifications"),
     (analytics, "match_rate_by_state"),
     (analytics, "notifications_vs_geography"),
+    (analytics, "notifications_by_region"),
 ]
 CASES += [(clinical, n) for n in getattr(clinical, "SQL_CASES", [])]
 CASES += [(diagnostics, n) for n in getattr(diagnostics, "SQL_CASES", [])]
