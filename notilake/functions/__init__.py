@@ -5,7 +5,7 @@ compiles to built-in Spark expressions, so it stays inside whole-stage
 code generation.
 """
 
-from notilake.functions.casts import lenient_float, lenient_int
+from notilake.functions.casts import lenient_cast, lenient_float, lenient_int
 from notilake.functions.dates import (
     age_band,
     completed_years,
@@ -20,7 +20,9 @@ from notilake.functions.text import (
     clean_text,
     fold_accents,
     letters_only,
+    lower_null_safe,
     notification_city_key,
+    trim_text,
 )
 
 __all__ = [
@@ -34,10 +36,13 @@ __all__ = [
     "completed_years",
     "decode_yes_no",
     "fold_accents",
+    "lenient_cast",
     "lenient_float",
     "lenient_int",
     "letters_only",
+    "lower_null_safe",
     "notification_city_key",
     "parse_day_first_date",
+    "trim_text",
     "week_start_sunday",
 ]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from notilake.functions.text import clean_text
 
@@ -46,5 +45,10 @@ def lenient_float(col: Column | str, numeric: bool = False) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double").try_cast("float"))
 
 
-def is_numeric_type(dtype) -> bool:
-    return isinstance(dtype, NumericType)
+def lenient_cast(col: Column | str, dtype: str, numeric: bool = False) -> Column:
+    """``lenient_int`` or ``lenient_float`` by target type name (``int`` or ``float``)."""
+    if dtype == "int":
+        return lenient_int(col, numeric=numeric)
+    if dtype == "float":
+        return lenient_float(col, numeric=numeric)
+    raise ValueError(f"lenient casts go to int or float, not {dtype}")

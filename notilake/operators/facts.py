@@ -133,6 +133,16 @@ def join_notification_city(facts: DataFrame, city_lookup: DataFrame, lookup_rows
     return facts.join(lk, facts["key_city_not"] == lk["key_3"], "inner").drop("key_3")
 
 
+def join_illness(facts: DataFrame, illness: DataFrame) -> DataFrame:
+    """Add the clinical columns of each fact's illness row, one to one by id.
+
+    Both sides are large and keyed by ``notification_id``; Spark plans a
+    shuffle join on the id (no key is hot: ids are unique).  Jobs that
+    build both tables in one plan decode the flags in place instead.
+    """
+    return facts.join(illness, "notification_id", "inner")
+
+
 def join_health_unit(facts: DataFrame, units: DataFrame, how: str = "left_semi") -> DataFrame:
     """Keep facts whose unit code is a known unit.
 

@@ -27,7 +27,7 @@ _PLACE_CACHE: dict[tuple, tuple[DataFrame, DataFrame, int]] = {}
 
 def cached_place(spark: SparkSession, root: str, match_state: bool) -> tuple[DataFrame, DataFrame, int]:
     """``geographic_info``, its city lookup and the lookup's row count, once per session."""
-    key = (id(spark), root.rstrip("/"), match_state)
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), match_state)
     if key not in _PLACE_CACHE:
         raw = {n: load_input(spark, root, n) for n in ("coordinates", "population", "states", "districts")}
         geo = geography.build_geographic_info(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -35,14 +37,21 @@ def read_sheet_export(
 ) -> DataFrame:
     """A spreadsheet exported to CSV, every column read as text.
 
-    With ``drop_incomplete`` rows with an empty cell (titles, notes,
-    blank rows) are dropped, and so is a repeated header row.
+    ``columns`` are the sheet's header labels.  Lines are read without
+    assuming where the header is, so titles above it do no harm; the
+    header line itself (its first cell equal to the first label) is
+    dropped.  With ``drop_incomplete`` rows with an empty cell (titles,
+    notes, blank rows) are dropped as well.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    df = spark.read.options(header="true", **_TRIM).schema(schema).csv(path)
-    if drop_incomplete:
-        df = df.dropna().where(F.col(f"`{columns[0]}`") != F.lit(columns[0]))
-    return df
+    df = spark.read.options(header="false", **_TRIM).schema(schema).csv(path)
+    first = F.col(f"`{columns[0]}`")
+    df = df.where(first.isNull() | (first != F.lit(columns[0])))
+    if not drop_incomplete:
+        return df
+    # An explicit filter rather than dropna(): sheet labels may contain dots.
+    complete = reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in columns])
+    return df.where(complete)
 
 
 def read_parquet_table(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
