@@ -29,9 +29,11 @@ def test_delivery_is_folded_in(spark, small_root):
     added = added.unionByName(added.limit(1))
     delivery = revised.unionByName(unchanged).unionByName(added)
 
+    wanted = {tuple(r[c] for c in key) for r in revised.select(*key).collect()}
+
     def ids_of(source):
-        return {tuple(r[c] for c in key): r.notification_id
-                for r in source.join(revised.select(*key), key, "left_semi").collect()}
+        rows = source.select("notification_id", *key).collect()
+        return {k: r.notification_id for r in rows if (k := tuple(r[c] for c in key)) in wanted}
 
     before = ids_of(spark.read.parquet(f"{out}/{lake.SOURCE_TABLE}"))
     summary = {r.action: r.n_rows for r in refresh.apply_delivery(spark, out, delivery).collect()}
