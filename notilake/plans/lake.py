@@ -55,7 +55,8 @@ def read_lake_table(spark: SparkSession, output_root: str, name: str) -> DataFra
     return read_parquet_table(spark, f"{output_root.rstrip('/')}/{name}", table_schema(name))
 
 
-def _write(df: DataFrame, path: str, name: str) -> None:
+def write_table(df: DataFrame, path: str, name: str) -> None:
+    """Write a lake table to ``path`` with its partitioning."""
     by = PARTITION_BY[name]
     if by:
         write_parquet_partitioned(df, path, by)
@@ -101,7 +102,7 @@ class LakeRun:
                 raw["coordinates"], raw["population"], raw["states"], raw["districts"],
                 match_state=self.match_state,
             )
-            _write(geo, self.staged("geographic_info"), "geographic_info")
+            write_table(geo, self.staged("geographic_info"), "geographic_info")
             self._geo = read_parquet_table(self.spark, self.staged("geographic_info"),
                                            table_schema("geographic_info"))
         return self._geo
@@ -119,7 +120,7 @@ class LakeRun:
             df = facts.build_characteristics(self.notifications(), geography.city_lookup(self.geographic_info()))
         else:
             raise ValueError(f"unknown lake table {name}")
-        _write(df, self.staged(name), name)
+        write_table(df, self.staged(name), name)
 
     def publish(self, names: list[str]) -> None:
         """Move the staged tables to their final names, then drop the staging folder."""

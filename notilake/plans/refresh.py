@@ -89,16 +89,16 @@ def apply_delivery(spark: SparkSession, output_root: str, delivery: DataFrame) -
     illness = run.read("illness").join(changed_ids, "notification_id", "left_anti").unionByName(
         facts.build_illness(changed)
     )
-    lake_job._write(illness, run.staged("illness"), "illness")
+    lake_job.write_table(illness, run.staged("illness"), "illness")
 
     lookup = geography.city_lookup(run.read("geographic_info"))
     chars = run.read("characteristics").join(changed_ids, "notification_id", "left_anti").unionByName(
         facts.build_characteristics(changed, lookup)
     )
-    lake_job._write(chars, run.staged("characteristics"), "characteristics")
+    lake_job.write_table(chars, run.staged("characteristics"), "characteristics")
 
     units = run.read("health_units").unionByName(facts.build_health_units(changed)).distinct()
-    lake_job._write(units, run.staged("health_units"), "health_units")
+    lake_job.write_table(units, run.staged("health_units"), "health_units")
 
     summary = classified.groupBy("action").agg(F.count(F.lit(1)).alias("n_rows")).collect()
     run.publish([lake_job.SOURCE_TABLE, "illness", "characteristics", "health_units"])

@@ -78,16 +78,36 @@ def row_fingerprint() -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in NOTIFICATION_COLUMNS])), 256)
 
 
+def _batches_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows written by earlier micro-batches under ``path/batch_id=<n>``."""
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).where(
+        F.col("batch_id") < batch_id
+    ).drop("batch_id")
+
+
 def stream_distinct_notifications(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Emit each distinct notification row once, however often it arrives.
 
-    Seen rows are remembered in the streaming state as 256-bit
-    fingerprints rather than whole rows.
+    Each micro-batch is first deduplicated on its own (an aggregate with a
+    map-side step, so a row repeated many times is reduced before any
+    shuffle), then anti-joined with the fingerprints already written.  A
+    batch writes its own ``batch_id=<n>`` folder and reads only earlier
+    ones, so a replay after a restart rewrites the same rows.
     """
-    stream = read_stream(spark, source, NOTIFICATION_SCHEMA).withColumn("_fp", row_fingerprint())
-    distinct = stream.dropDuplicates(["_fp"]).select(*NOTIFICATION_COLUMNS)
-    run_until_caught_up(_start(distinct.writeStream.format("parquet").option("path", out), checkpoint))
-    return spark.read.schema(NOTIFICATION_SCHEMA).parquet(out)
+    stream = read_stream(spark, source, NOTIFICATION_SCHEMA)
+    rows_schema = ", ".join(f"`{c}` string" for c in NOTIFICATION_COLUMNS) + ", _fp string"
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.withColumn("_fp", row_fingerprint()).dropDuplicates(["_fp"])
+        seen = _batches_before(spark, out, rows_schema, batch_id).select("_fp")
+        fresh.join(seen, "_fp", "left_anti").select(*NOTIFICATION_COLUMNS, "_fp").write.mode(
+            "overwrite"
+        ).parquet(f"{out}/batch_id={batch_id}")
+
+    run_until_caught_up(_start(stream.writeStream.foreachBatch(emit), checkpoint))
+    return spark.read.schema(rows_schema).parquet(out).select(*NOTIFICATION_COLUMNS)
 
 
 # --- late-typed rows ---------------------------------------------------------------
@@ -150,69 +170,58 @@ def stream_illness_append(spark: SparkSession, source: str, out: str, checkpoint
 
 # --- delivered lines ------------------------------------------------------------------------
 
-def _pair_with_headers(key, pdfs, state):
-    """Per file: remember the header; hold data lines until it has arrived."""
-    import pandas as pd
-
-    header = state.get[0] if state.exists else None
-    held = []
-    if state.exists and state.get[1] is not None:
-        held = list(state.get[1])
-    frames = list(pdfs)
-    batch = pd.concat(frames) if frames else pd.DataFrame(columns=["file_name", "line_no", "line"])
-    heads = batch[batch["line_no"] == 1]
-    if header is None and len(heads):
-        header = heads["line"].iloc[0]
-    data = batch[batch["line_no"] != 1]
-    pending = held + [(int(n), ln) for n, ln in zip(data["line_no"], data["line"])]
-    if header is None:
-        state.update((None, pending))
-        return
-    state.update((header, None))
-    if pending:
-        yield pd.DataFrame({
-            "file_name": [key[0]] * len(pending),
-            "line_no": [n for n, _ in pending],
-            "line": [ln for _, ln in pending],
-            "header": [header] * len(pending),
-        })
-
-
 def stream_ingest_notification_files(spark: SparkSession, source: str, out: str, checkpoint: str,
                                      sep: str = ",") -> DataFrame:
     """Parse delivered lines as they arrive, in any order, by their file's header.
 
-    A grouped state per file keeps only its header line and the data lines
-    that came before it, so state stays small; parsing is the same set of
-    Spark expressions as the batch ingest.  Well-formed rows are written to
-    ``out/rows`` and malformed lines to ``out/quarantine``.
+    Per micro-batch: header lines are added to a header table (one row per
+    file); data lines of the batch, with the lines still waiting from
+    earlier batches, are joined to the known headers (a size-checked
+    broadcast, so a large file is spread over many tasks); parsed rows go to
+    ``out/rows``, malformed lines to ``out/quarantine``, and lines whose
+    header has not arrived to a new ``out/pending`` snapshot.  Each batch
+    writes its own ``batch_id=<n>`` folders and reads only earlier ones, so
+    a replay after a restart rewrites the same output.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    from notilake.operators.relational import bounded_broadcast
 
     stream = read_stream(spark, source, LINE_SCHEMA)
-    paired = stream.groupBy("file_name").applyInPandasWithState(
-        _pair_with_headers,
-        "file_name string, line_no bigint, line string, header string",
-        "header string, held array<struct<line_no: bigint, line: string>>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    body = paired.where(F.btrim(F.col("line"), F.lit(line_parser.WHITESPACE)) != F.lit(""))
-    parsed = line_parser.parse_with_headers(
-        body.withColumn("names", line_parser.header_names(F.col("header"), sep)), sep
-    )
+    line_cols = "file_name string, line_no bigint, line string"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = batch.where("well_formed").select("file_name", "line_no", *line_parser.fields_by_name(batch))
-        rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-        bad = batch.where(~F.col("well_formed")).select("file_name", "line_no", "line")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        line_parser.headers_of(batch, sep).write.mode("overwrite").parquet(f"{out}/headers/batch_id={batch_id}")
+        heads = spark.read.schema("file_name string, names array<string>, batch_id bigint").parquet(
+            f"{out}/headers"
+        ).where(F.col("batch_id") <= batch_id).groupBy("file_name").agg(F.first("names").alias("names"))
+        pending = _latest_pending(spark, f"{out}/pending", line_cols, batch_id)
+        body = line_parser.data_lines(batch).select("file_name", "line_no", "line").unionByName(pending)
+        joined = body.join(bounded_broadcast(heads), "file_name", "left")
+        parsed = line_parser.parse_with_headers(joined.where(F.col("names").isNotNull()), sep)
+        parsed.where("well_formed").select("file_name", "line_no", *line_parser.fields_by_name(parsed)).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/rows/batch_id={batch_id}")
+        parsed.where(~F.col("well_formed")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(
+            f"{out}/quarantine/batch_id={batch_id}"
+        )
+        joined.where(F.col("names").isNull()).select("file_name", "line_no", "line").write.mode(
+            "overwrite"
+        ).parquet(f"{out}/pending/batch_id={batch_id}")
         batch.unpersist()
 
-    run_until_caught_up(_start(parsed.writeStream.foreachBatch(write), checkpoint))
+    run_until_caught_up(_start(stream.writeStream.foreachBatch(process), checkpoint))
     cols = ["file_name", "line_no"] + NOTIFICATION_COLUMNS
-    return spark.read.parquet(f"{out}/rows").select(*cols)
+    schema = "file_name string, line_no bigint, " + ", ".join(f"`{c}` string" for c in NOTIFICATION_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{out}/rows").select(*cols)
+
+
+def _latest_pending(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The waiting lines left by the latest earlier batch (each batch writes a full snapshot)."""
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    snaps = spark.read.schema(f"{schema}, batch_id bigint").parquet(path).where(F.col("batch_id") < batch_id)
+    last = snaps.agg(F.max("batch_id").alias("last"))
+    return snaps.join(F.broadcast(last), snaps["batch_id"] == last["last"], "left_semi").drop("batch_id")
 
 
 def scratch(spark: SparkSession, job: str) -> tuple[str, str]:
