@@ -2,11 +2,11 @@
 
 Notifications carry no id of their own, so a delivered row is matched to
 a loaded one by a natural key (unit, notification, onset and birth dates,
-sex, city) and, among rows sharing that key, by occurrence number in
-fingerprint order; identical rows typed twice thus stay two rows.  A
-matched row whose cleaned values differ is a revision and keeps its
-``notification_id``; an unmatched row is new and gets an id above every
-existing one.  Only revised and new rows are decoded again: the clinical
+sex, city).  Identical rows match copy by copy, so a row typed twice stays
+two rows; a delivered row left over pairs with a loaded row of the same
+key that it does not copy, as a revision that keeps its
+``notification_id``; any other delivered row is new and gets an id above
+every existing one.  Only revised and new rows are decoded again: the clinical
 and patient facts drop the affected ids and append their new versions,
 the unit dimension adds new spellings, and everything is published with
 the same staged, all-or-nothing switch as a full build.
@@ -34,38 +34,64 @@ def _fingerprint(cols: list[str]) -> F.Column:
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    """Cleaned values plus natural key, fingerprint and occurrence number.
+    """Cleaned values plus natural-key and whole-row fingerprints."""
+    cleaned = rows.withColumns({c: clean_text(c) for c in NOTIFICATION_COLUMNS})
+    return cleaned.withColumn("_nk", _fingerprint(NATURAL_KEY)).withColumn("_fp", _fingerprint(NOTIFICATION_COLUMNS))
+
+
+def touched_keys(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Natural keys for which the delivery holds rows not already in the lake.
 
-    The window is partitioned by the natural key, whose groups hold the
-    few rows of one case.
+    Copies are counted per (key, fingerprint) with partially aggregated
+    group-bys, so a case typed very many times is reduced map-side; a key
+    whose delivered copies all exist already needs no further work.
     """
-    cleaned = rows.withColumns({c: clean_text(c) for c in NOTIFICATION_COLUMNS})
-    keyed = cleaned.withColumn("_nk", _fingerprint(NATURAL_KEY)).withColumn("_fp", _fingerprint(NOTIFICATION_COLUMNS))
-    return keyed.withColumn("_occ", F.row_number().over(Window.partitionBy("_nk").orderBy("_fp")))
+    old_c = old.groupBy("_nk", "_fp").agg(F.count(F.lit(1)).alias("n_old"))
+    new_c = new.groupBy("_nk", "_fp").agg(F.count(F.lit(1)).alias("n_new"))
+    more = new_c.join(old_c, ["_nk", "_fp"], "left").where(F.col("n_new") > F.coalesce("n_old", F.lit(0)))
+    return more.select("_nk").distinct()
 
 
 def classify_delivery(source: DataFrame, delivery: DataFrame) -> DataFrame:
     """Delivered rows with their action (unchanged, revised, added) and id.
 
-    ``source`` is the lake's ``notification_source`` (with ids).  New ids
-    start above the largest existing id.
+    ``source`` is the lake's ``notification_source`` (with ids).  Within
+    touched keys, identical rows match first (copy by copy); leftover
+    delivered rows then pair with leftover loaded rows of the same key, in
+    fingerprint order, as revisions; the rest are new and get ids above the
+    largest existing one.  Windows run only over touched keys.
     """
-    old = _keyed(source).select("notification_id", "_nk", "_occ", F.col("_fp").alias("_old_fp"))
+    old = _keyed(source)
     new = _keyed(delivery.select(*NOTIFICATION_COLUMNS))
-    joined = new.join(old, ["_nk", "_occ"], "left")
-    action = (
-        F.when(F.col("notification_id").isNull(), "added")
-        .when(F.col("_fp") == F.col("_old_fp"), "unchanged")
-        .otherwise("revised")
+    keys = touched_keys(old, new)
+    untouched = new.join(keys, "_nk", "left_anti").select(
+        F.lit(None).cast("bigint").alias("notification_id"), F.lit("unchanged").alias("action"), *NOTIFICATION_COLUMNS
+    )
+    copy = Window.partitionBy("_nk", "_fp")
+    old_t = old.join(keys, "_nk", "left_semi").withColumn("_r", F.row_number().over(copy.orderBy("notification_id")))
+    new_t = new.join(keys, "_nk", "left_semi").withColumn("_r", F.row_number().over(copy.orderBy("_fp")))
+    same = ["_nk", "_fp", "_r"]
+    matched = new_t.join(old_t.select(*same), same, "left_semi")
+    new_left = new_t.join(old_t.select(*same), same, "left_anti")
+    old_left = old_t.join(new_t.select(*same), same, "left_anti")
+    by_key = Window.partitionBy("_nk")
+    new_left = new_left.withColumn("_k", F.row_number().over(by_key.orderBy("_fp", "_r")))
+    old_left = old_left.select("_nk", "notification_id").withColumn(
+        "_k", F.row_number().over(by_key.orderBy("notification_id"))
     )
-    top = source.agg(F.coalesce(F.max("notification_id"), F.lit(-1)).alias("_top")).withColumn("_k", F.lit(1))
-    with_top = joined.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k")
+    paired = new_left.join(old_left, ["_nk", "_k"], "left")
+    top = source.agg(F.coalesce(F.max("notification_id"), F.lit(-1)).alias("_top")).withColumn("_j", F.lit(1))
+    with_top = paired.withColumn("_j", F.lit(1)).join(F.broadcast(top), "_j")
     fresh = F.col("_top") + F.lit(1) + F.monotonically_increasing_id()
-    return with_top.select(
+    changed = with_top.select(
         F.coalesce("notification_id", fresh).alias("notification_id"),
-        action.alias("action"),
+        F.when(F.col("notification_id").isNull(), "added").otherwise("revised").alias("action"),
         *NOTIFICATION_COLUMNS,
     )
+    same_rows = matched.select(
+        F.lit(None).cast("bigint").alias("notification_id"), F.lit("unchanged").alias("action"), *NOTIFICATION_COLUMNS
+    )
+    return changed.unionByName(same_rows).unionByName(untouched)
 
 
 def apply_delivery(spark: SparkSession, output_root: str, delivery: DataFrame) -> DataFrame:
