@@ -62,14 +62,17 @@ def classify_delivery(source: DataFrame, delivery: DataFrame) -> DataFrame:
     largest existing one.  Windows run only over touched keys.
     """
     old = _keyed(source)
-    new = _keyed(delivery.select(*NOTIFICATION_COLUMNS))
-    keys = touched_keys(old, new)
+    # Reused several times below: each is written once to the checkpoint folder.
+    new = _keyed(delivery.select(*NOTIFICATION_COLUMNS)).checkpoint()
+    keys = touched_keys(old, new).checkpoint()
     untouched = new.join(keys, "_nk", "left_anti").select(
         F.lit(None).cast("bigint").alias("notification_id"), F.lit("unchanged").alias("action"), *NOTIFICATION_COLUMNS
     )
     copy = Window.partitionBy("_nk", "_fp")
-    old_t = old.join(keys, "_nk", "left_semi").withColumn("_r", F.row_number().over(copy.orderBy("notification_id")))
-    new_t = new.join(keys, "_nk", "left_semi").withColumn("_r", F.row_number().over(copy.orderBy("_fp")))
+    old_t = old.join(keys, "_nk", "left_semi").withColumn(
+        "_r", F.row_number().over(copy.orderBy("notification_id"))
+    ).checkpoint()
+    new_t = new.join(keys, "_nk", "left_semi").withColumn("_r", F.row_number().over(copy.orderBy("_fp"))).checkpoint()
     same = ["_nk", "_fp", "_r"]
     matched = new_t.join(old_t.select(*same), same, "left_semi")
     new_left = new_t.join(old_t.select(*same), same, "left_anti")
