@@ -6,6 +6,7 @@ from notilake.sources.files import (
     read_parquet_leaves,
     read_parquet_table,
     read_sheet_export,
+    stage_csv_files,
     write_csv,
     write_parquet,
     write_parquet_partitioned,
@@ -23,6 +24,7 @@ __all__ = [
     "read_parquet_table",
     "read_sheet_export",
     "scratch_dir",
+    "stage_csv_files",
     "write_csv",
     "write_parquet",
     "write_parquet_partitioned",

@@ -20,18 +20,38 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(header="true", inferSchema="true", **_TRIM).csv(path)
 
 
+_CSV_PRUNING = "spark.sql.csv.parser.columnPruning.enabled"
+
+
 def read_csv_drop_malformed(spark: SparkSession, glob: str, sep: str = ",") -> DataFrame:
     """Many CSV files as one table of text columns, bad records dropped.
 
-    Column pruning of the CSV parser is switched off for this read so that
-    which lines count as malformed does not depend on the columns a later
-    query selects.  The caller should materialise the result (for example
-    to Parquet) while this setting holds.
+    Which lines count as malformed depends on the columns a query selects
+    while the CSV parser prunes columns; :func:`stage_csv_files` reads once
+    with pruning off and writes the kept rows, so every later query sees
+    the same rows.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     return spark.read.options(header="true", sep=sep, mode="DROPMALFORMED", **_TRIM).csv(glob)
 
 
+def stage_csv_files(spark: SparkSession, glob: str, out: str, sep: str = ",") -> DataFrame:
+    """Read CSV files once, malformed lines dropped, and write the rows as Parquet.
+
+    Column pruning of the CSV parser is off during the write, then set back
+    to its previous value; the written table is returned.
+    """
+    previous = spark.conf.get(_CSV_PRUNING, None)
+    spark.conf.set(_CSV_PRUNING, "false")
+    try:
+        read_csv_drop_malformed(spark, glob, sep).write.mode("overwrite").parquet(out)
+    finally:
+        if previous is None:
+            spark.conf.unset(_CSV_PRUNING)
+        else:
+            spark.conf.set(_CSV_PRUNING, previous)
+    return spark.read.parquet(out)
+
+
 def read_sheet_export(
     spark: SparkSession, path: str, columns: list[str], drop_incomplete: bool = True
 ) -> DataFrame:

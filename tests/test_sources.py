@@ -30,7 +30,9 @@ def test_csv_inferred_trims_and_types(spark):
 def test_drop_malformed_same_rows_for_any_selection(spark):
     d = scratch("malformed")
     write_text(os.path.join(d, "n.csv"), ["a,b,c", "1,2,3", "4,5", "6,7,8,9", "10,11,12"])
-    df = files.read_csv_drop_malformed(spark, d)
+    before = spark.conf.get("spark.sql.csv.parser.columnPruning.enabled", None)
+    df = files.stage_csv_files(spark, d, os.path.join(scratch("staged"), "t"))
+    assert spark.conf.get("spark.sql.csv.parser.columnPruning.enabled", None) == before
     assert df.count() == 2
     assert df.select("a").count() == 2
     assert sorted(r.a for r in df.select("a").collect()) == ["1", "10"]
