@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notilake.sources import storage
+
 CHECKPOINT_EVERY = 4
 
 
@@ -21,6 +23,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     ``edges`` holds (left, right) pairs, both non-null; duplicates are
     removed first.  Returns (left node, component).
     """
+    storage.checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
     labels = e.groupBy("l").agg(F.col("l").alias("label")).select("l", "label")
     for i in range(max_rounds):

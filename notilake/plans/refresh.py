@@ -61,6 +61,7 @@ def classify_delivery(source: DataFrame, delivery: DataFrame) -> DataFrame:
     fingerprint order, as revisions; the rest are new and get ids above the
     largest existing one.  Windows run only over touched keys.
     """
+    storage.checkpoint_root(source.sparkSession)
     old = _keyed(source)
     # Reused several times below: each is written once to the checkpoint folder.
     new = _keyed(delivery.select(*NOTIFICATION_COLUMNS)).checkpoint()
