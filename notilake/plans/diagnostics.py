@@ -32,9 +32,13 @@ DATE_COLUMNS = ["DT_NOTIFIC", "DT_SIN_PRI", "DT_NASC", "DT_INTERNA", "DT_EVOLUCA
 
 
 def _long(notes: DataFrame, columns: list[str], value) -> DataFrame:
-    """Unpivot to (column_name, value) rows with ``value(col)`` per column."""
-    pairs = [F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in columns]
-    return notes.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    """Unpivot to (column_name, value) rows with ``value(col)`` per column.
+
+    Spark's ``unpivot`` plans a code-generated ``Expand``, cheaper than
+    exploding an array of structs.
+    """
+    wide = notes.select(*[value(c).alias(c) for c in columns])
+    return wide.unpivot([], columns, "column_name", "value")
 
 
 def duplicate_notifications(spark: SparkSession, root: str) -> DataFrame:
