@@ -369,3 +369,45 @@ GROUP BY id_health_unit
 """)
 
 SQL_CASES.append("reporting_delay_by_unit")
+
+
+def lab_confirmation_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Suspected, laboratory-confirmed and finally classified rows per state.
+
+    The lake's flag records suspicion only. This job sets it beside the
+    laboratory finding (``PCR_SARS2`` code 1) and the final classification
+    (``CLASSI_FIN`` code 5), and gives the share of suspected rows that a
+    laboratory confirmed. One pass with partial aggregation, so a state that
+    holds a large share of the rows is reduced before the shuffle.
+    """
+    notes = Lake(spark, root).raw("notifications")
+    rows = notes.select(
+        F.upper(clean_text("SG_UF_NOT")).alias("state"),
+        F.coalesce(decode_yes_no("SURTO_SG"), F.lit(False)).alias("flagged"),
+        F.coalesce(lenient_int("PCR_SARS2") == 1, F.lit(False)).alias("lab_positive"),
+        F.coalesce(lenient_int("CLASSI_FIN") == 5, F.lit(False)).alias("final_illness"),
+    )
+    n_flagged = F.count_if("flagged")
+    n_both = F.count_if(F.col("flagged") & F.col("lab_positive"))
+    return rows.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        n_flagged.alias("n_flagged"),
+        F.count_if("lab_positive").alias("n_lab_positive"),
+        F.count_if("final_illness").alias("n_final_illness"),
+        n_both.alias("n_flagged_lab_positive"),
+        ratio(n_both, n_flagged).alias("lab_share_of_flagged"),
+    )
+
+
+LAB_CONFIRMATION_BY_STATE_SQL = with_lake("""
+SELECT state, count(*)::BIGINT AS n_rows, count_if(flagged)::BIGINT AS n_flagged,
+       count_if(lab)::BIGINT AS n_lab_positive, count_if(final)::BIGINT AS n_final_illness,
+       count_if(flagged AND lab)::BIGINT AS n_flagged_lab_positive,
+       CASE WHEN count_if(flagged) > 0 THEN count_if(flagged AND lab) / count_if(flagged) END AS lab_share_of_flagged
+FROM (SELECT upper(NULLIF(trim(SG_UF_NOT), '')) AS state, coalesce(fl_covid19, false) AS flagged,
+             coalesce(INT_RULE(PCR_SARS2) = 1, false) AS lab, coalesce(INT_RULE(CLASSI_FIN) = 5, false) AS final
+      FROM notes)
+GROUP BY state
+""")
+
+SQL_CASES.append("lab_confirmation_by_state")
