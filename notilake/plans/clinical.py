@@ -411,3 +411,60 @@ GROUP BY state
 """)
 
 SQL_CASES.append("lab_confirmation_by_state")
+
+
+def symptom_prevalence_by_lab_result(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each symptom among laboratory-confirmed rows and among the rest.
+
+    Shows which symptoms mark confirmed cases: ``lift`` is the share among
+    confirmed rows (``PCR_SARS2`` code 1) over the share among all other rows,
+    each share taken over rows where the symptom is known. One global
+    aggregation pass (partial counts per task, one small final merge), then
+    reshaped to a row per symptom.
+    """
+    notes = Lake(spark, root).raw("notifications")
+    sources = dict(FLAG_SOURCES)
+    rows = notes.select(
+        F.coalesce(lenient_int("PCR_SARS2") == 1, F.lit(False)).alias("lab"),
+        *[decode_yes_no(sources[f]).alias(f) for f in SYMPTOM_FLAGS],
+    )
+    lab = F.col("lab")
+    aggs = []
+    for i, f in enumerate(SYMPTOM_FLAGS):
+        c = F.col(f)
+        aggs += [
+            F.count_if(lab & c).alias(f"tl{i}"),
+            F.count_if(lab & c.isNotNull()).alias(f"kl{i}"),
+            F.count_if(~lab & c).alias(f"to{i}"),
+            F.count_if(~lab & c.isNotNull()).alias(f"ko{i}"),
+        ]
+    one = rows.agg(*aggs)
+    structs = []
+    for i, f in enumerate(SYMPTOM_FLAGS):
+        share_lab = ratio(F.col(f"tl{i}"), F.col(f"kl{i}"))
+        share_other = ratio(F.col(f"to{i}"), F.col(f"ko{i}"))
+        structs.append(F.struct(
+            F.lit(f).alias("flag_name"),
+            F.col(f"tl{i}").alias("n_true_lab_positive"),
+            F.col(f"kl{i}").alias("n_known_lab_positive"),
+            share_lab.alias("share_lab_positive"),
+            F.col(f"to{i}").alias("n_true_other"),
+            F.col(f"ko{i}").alias("n_known_other"),
+            share_other.alias("share_other"),
+            F.try_divide(share_lab, share_other).alias("lift"),
+        ))
+    return _rows_from_struct_array(one, structs)
+
+
+SYMPTOM_PREVALENCE_BY_LAB_RESULT_SQL = with_lake(_flag_union(
+    "SELECT '{f}' AS flag_name, tl AS n_true_lab_positive, kl AS n_known_lab_positive, "
+    "CASE WHEN kl > 0 THEN tl / kl END AS share_lab_positive, to_ AS n_true_other, ko AS n_known_other, "
+    "CASE WHEN ko > 0 THEN to_ / ko END AS share_other, "
+    "CASE WHEN kl > 0 AND ko > 0 AND to_ > 0 THEN (tl / kl) / (to_ / ko) END AS lift "
+    "FROM (SELECT count_if(lab AND {f})::BIGINT AS tl, count_if(lab AND {f} IS NOT NULL)::BIGINT AS kl, "
+    "count_if(NOT lab AND {f})::BIGINT AS to_, count_if(NOT lab AND {f} IS NOT NULL)::BIGINT AS ko "
+    "FROM (SELECT coalesce(INT_RULE(PCR_SARS2) = 1, false) AS lab, {f} FROM notes))",
+    SYMPTOM_FLAGS,
+))
+
+SQL_CASES.append("symptom_prevalence_by_lab_result")
