@@ -1,10 +1,11 @@
-"""Connected components of a bipartite graph, by iterated minimum labels.
-
-Each round moves the least label across every edge in both directions
-with two grouped aggregates over the edge list; rounds stop when no label
-changes.  Lineage is cut every few rounds with ``checkpoint()`` into the
-session's checkpoint folder, so long runs neither grow their plans nor
-depend on executors that may be lost.
+"""Connected components by alternating stars.
+
+Each pass rewires every node to the least node it can see, first from its
+larger neighbours and then from its smaller ones, so that any component,
+a long chain included, collapses into a star within a number of passes
+that grows with the logarithm of its size.  Passes go on until the edges
+no longer change; there is no cap on them.  Every pass cuts its lineage with
+``checkpoint()`` into the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,28 +15,49 @@ from pyspark.sql import functions as F
 
 from notilake.sources import storage
 
-CHECKPOINT_EVERY = 4
 
+def _signature(edges: DataFrame) -> tuple:
+    """Count and hash sum of an edge set, equal for equal sets."""
+    hashed = F.xxhash64("hi", "lo").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(hashed)).first())
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 10_000) -> DataFrame:
-    """Label each ``left`` node with the least ``left`` node of its component.
 
-    ``edges`` holds (left, right) pairs, both non-null; duplicates are
-    removed first.  Returns (left node, component).
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Label each node that has an edge with the least node it is connected to.
+
+    ``edges`` holds undirected links between columns ``a`` and ``b`` of one
+    orderable type.  Repeated links count once; links from a node to itself
+    or to NULL are ignored.  Returns (node, component).
     """
     storage.checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = e.groupBy("l").agg(F.col("l").alias("label")).select("l", "label")
-    for i in range(max_rounds):
-        via_right = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
-        new = e.join(via_right, "r").groupBy("l").agg(F.min("rl").alias("label"))
-        new = new.join(labels.withColumnRenamed("label", "old"), "l").select(
-            "l", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("changed")
-        )
-        new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where("changed").limit(1).count()
-        labels.unpersist()
-        labels = new.select("l", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
+    ends = edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"), (F.col(a) != F.col(b)).alias("link"))
+    pairs = ends.where("link").select("hi", "lo").distinct().checkpoint()
+    before = None
+    while (now := _signature(pairs)) != before:
+        before = now
+        seen = pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(pairs.select("lo", "hi"))
+        least = seen.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = seen.join(least, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        roots = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = large.join(roots, "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        pairs = small.union(roots).distinct().checkpoint()
+    children = pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    tops = pairs.select("lo").distinct().select(F.col("lo").alias("node"), F.col("lo").alias("component"))
+    return children.union(tops)
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Label each ``left`` node with the least ``left`` node of its component.
+
+    ``edges`` holds (left, right) pairs, both non-null.  Left nodes that
+    share a right node are linked through the least of them, so a right node
+    with many left nodes adds one link each, not all pairs.  Returns
+    (left node, component).
+    """
+    pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
+    hubs = pairs.groupBy("r").agg(F.min("l").alias("hub"))
+    found = connected_components(pairs.join(hubs, "r"), "l", "hub")
+    nodes = pairs.select("l").distinct()
+    return nodes.join(found, nodes.l == found.node, "left").select(
+        F.col("l").alias(left), F.coalesce("component", "l").alias("component")
+    )
