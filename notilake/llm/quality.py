@@ -45,11 +45,6 @@ def measure(docs: DataFrame) -> DataFrame:
         F.expr(f"filter(split(text, '\\n', -1), x -> x rlike '[^{WHITE_SPACE}]')".replace("\\x", "\\\\x")).alias("lines"),
         F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
     )
-    # Each window of three words becomes one number, its hash above its position, so that a plain sort
-    # brings equal windows together and still tells where they are.
-    windows = F.expr("""
-      CASE WHEN size(words) >= 3 THEN sort_array(transform(sequence(0, size(words) - 3),
-        i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), length(bin(size(words)))) | i)) END""")
     counted = split.select(
         "doc_id", "host", "row_key", "n_symbols",
         F.size("words").alias("n_words"),
@@ -57,8 +52,17 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.length(F.bin(F.size("words"))).alias("bits"),
-        windows.alias("windows"),
+        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
+    # Each window of three words becomes one number, its hash above its position, so that a plain sort
+    # brings equal windows together and still tells where they are.
+    windows = F.expr("""
+      sort_array(transform(
+        zip_with(zip_with(slice(hashes, 1, greatest(n_words - 2, 0)), slice(hashes, 2, greatest(n_words - 2, 0)),
+                          (a, b) -> shiftleft(a, 1) ^ b),
+                 slice(hashes, 3, greatest(n_words - 2, 0)), (ab, c) -> shiftleft(ab, 1) ^ c),
+        (x, i) -> shiftleft(coalesce(x, 0L), bits) | i))""")
+    counted = counted.withColumn("windows", windows)
     repeats = F.expr("""
       sort_array(transform(
         filter(windows, (x, i) -> shiftright(x, bits) = shiftright(get(windows, i + 1), bits)
