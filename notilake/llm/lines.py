@@ -69,6 +69,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated passages, and without the documents of which no word is left."""
+    cut = remove_repeated_lines(docs)
+    return cut.where(f"n_removed_lines = 0 OR text rlike '{HAS_WORD}'").select(docs.columns)
+
+
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its repeated passages removed."""
     docs = load(spark, root, "documents").select("doc_id", "text")
