@@ -95,9 +95,11 @@ def anchored_windows(found: np.ndarray, seed: int) -> Iterator[tuple[int, int, i
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(MIX)
     for first, center, last in compact_windows(hashes):
-        for side, near in enumerate((center - REACH, center + REACH)):
+        for near in (center - REACH, center + REACH):
             if first <= near <= last:
-                yield xxhash.xxh64_intdigest(found[[center, near]].tobytes(), side) - (1 << 63), first, last
+                # The order of the two tells on which side the second lies.
+                ends = found[[center, near]] if near > center else ~found[[center, near]]
+                yield xxhash.xxh64_intdigest(ends.tobytes(), seed) - (1 << 63), first, last
 
 
 WINDOWS = "anchor long, function int, doc_id long, first int, last int"
@@ -125,10 +127,10 @@ def document_windows(docs: DataFrame) -> DataFrame:
 
 def candidate_pairs(windows: DataFrame) -> DataFrame:
     """Pairs of a document and an earlier one that share anchors under enough functions: (doc_id, origin_id, shared)."""
-    origins = windows.groupBy("anchor", "function").agg(
+    origins = windows.groupBy("anchor").agg(
         F.min("doc_id").alias("origin_id"), F.max("doc_id").alias("latest")
     ).where("origin_id < latest").drop("latest")
-    links = windows.join(origins, ["anchor", "function"]).where("doc_id > origin_id")
+    links = windows.join(origins, "anchor").where("doc_id > origin_id")
     return links.groupBy("doc_id", "origin_id").agg(
         F.collect_list(F.struct("function", "first", "last")).alias("shared"),
         F.expr("bit_or(shiftleft(1, function))").alias("functions"),
@@ -184,10 +186,12 @@ def find_passages(docs: DataFrame) -> DataFrame:
     Texts under fifty words, null texts and rows without id have none.  Rows
     that repeat an id count as one document and aren't compared.
     """
-    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    pairs = candidate_pairs(document_windows(known))
-    origins = known.withColumnsRenamed({"doc_id": "origin_id", "text": "origin_text"})
-    both = pairs.join(known, "doc_id").join(origins, "origin_id").select("doc_id", "origin_id", "text", "origin_text", "shared")
+    known = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    pairs = candidate_pairs(document_windows(known)).alias("pair")
+    # Both joins read the texts in one and the same partitioning, so they are shuffled once.
+    both = pairs.join(known.alias("later"), F.expr("pair.doc_id = later.doc_id")).join(
+        known.alias("origin"), F.expr("pair.origin_id = origin.doc_id")
+    ).select("pair.doc_id", "pair.origin_id", F.col("later.text"), F.col("origin.text").alias("origin_text"), "pair.shared")
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, origin = None, np.empty(0, dtype=np.uint64)
