@@ -101,7 +101,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of each document row: (doc_id, base, random), arrays of (start, stop, kind, found).
 
     ``base`` holds matches of the known formats, ``random`` the high-entropy
-    spans that touch none of them.  A null or empty text has none.  Repeated
+    spans that lie in none of them.  A null or empty text has none.  Repeated
     rows each give a row.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -116,7 +116,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     )
     candidates = known.withColumn("runs", F.filter("runs", lambda c: c["found"].rlike("[0-9]") & ~c["found"].rlike(ALLOWED)))
     scored = candidates.withColumn("random", random_spans("runs"))
-    apart = F.expr("filter(random, r -> NOT exists(base, b -> b.start < r.stop AND b.stop > r.start))")
+    apart = F.expr("filter(random, r -> NOT exists(base, b -> b.start <= r.start AND b.stop >= r.stop))")
     return scored.select("doc_id", "base", apart.alias("random"))
 
 
