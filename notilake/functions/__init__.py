@@ -20,9 +20,7 @@ from notilake.functions.text import (
     clean_text,
     fold_accents,
     letters_only,
-    lower_null_safe,
     notification_city_key,
-    trim_text,
 )
 
 __all__ = [
@@ -40,9 +38,7 @@ __all__ = [
     "lenient_float",
     "lenient_int",
     "letters_only",
-    "lower_null_safe",
     "notification_city_key",
     "parse_day_first_date",
-    "trim_text",
     "week_start_sunday",
 ]

@@ -32,17 +32,6 @@ def clean_text(col: Column | str) -> Column:
     return F.nullif(F.btrim(c, F.lit(WHITESPACE)), F.lit(""))
 
 
-def lower_null_safe(col: Column | str) -> Column:
-    """Lower-case text; NULL stays NULL (the built-in, no Python function)."""
-    return F.lower(F.col(col) if isinstance(col, str) else col)
-
-
-def trim_text(col: Column | str) -> Column:
-    """Strip outer white space, keeping empty text as it is."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(WHITESPACE))
-
-
 def letters_only(col: Column | str) -> Column:
     """Keep only the ASCII letters A-Z and a-z (``São Paulo`` -> ``SoPaulo``)."""
     c = F.col(col) if isinstance(col, str) else col

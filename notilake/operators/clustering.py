@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notilake.sources import storage
+
 
 def _nearest(centres: list[tuple[float, float]], x: Column, y: Column) -> Column:
     """Index of the nearest centre (lowest index on ties), as a JVM expression."""
@@ -39,17 +41,18 @@ def _farthest(assigned: DataFrame, centres: list[tuple[float, float]], n: int) -
     return [(r["x"], r["y"]) for r in far.orderBy(F.col("d").desc(), "x", "y").limit(n).collect()]
 
 
-def kmeans(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 1000, tol: float = 1e-12) -> DataFrame:
+def kmeans(points: DataFrame, k: int, seed: int = 7, tol: float = 1e-12) -> DataFrame:
     """Assign each (x, y) point a cluster in 0..k-1 with the cluster's centre.
 
     With at least ``k`` distinct positions all ``k`` clusters are
     non-empty.  Returns the input columns plus ``cluster``, ``centre_x``
     and ``centre_y``.
     """
-    pts = points.cache()
+    storage.checkpoint_root(points.sparkSession)
+    pts = points.checkpoint()
     target = pts.select("x", "y").distinct().limit(k).count()
     centres = _seed(pts.select("x", "y"), target, seed)[:target] if target else []
-    for _ in range(max_rounds):
+    while True:
         if len(centres) < target:
             assigned = pts.withColumn("cluster", _nearest(centres, F.col("x"), F.col("y")))
             centres = centres + _farthest(assigned, centres, target - len(centres))

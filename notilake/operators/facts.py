@@ -20,7 +20,6 @@ from notilake.functions import (
 )
 from notilake.functions.flags import flag_from_code
 from notilake.operators.geography import CITY_LOOKUP_COLUMNS
-from notilake.operators.relational import bounded_broadcast
 
 ILLNESS_COLUMNS = (
     ["notification_id", "dt_notification"] + [f for f, _ in FLAG_SOURCES] + ["res_covid19_test"]
@@ -123,13 +122,13 @@ def lookup_for_facts(city_lookup: DataFrame) -> DataFrame:
     )
 
 
-def join_notification_city(facts: DataFrame, city_lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+def join_notification_city(facts: DataFrame, city_lookup: DataFrame) -> DataFrame:
     """Add city attributes where ``key_city_not = key_3``; unmatched rows drop.
 
-    The lookup is bounded by the number of cities; it is broadcast after
-    its size is checked, so the large fact side is never shuffled here.
+    Spark ships the lookup to every task where its measured size allows it,
+    and otherwise shuffles both sides and splits keys with many facts.
     """
-    lk = bounded_broadcast(lookup_for_facts(city_lookup), known_rows=lookup_rows)
+    lk = lookup_for_facts(city_lookup)
     return facts.join(lk, facts["key_city_not"] == lk["key_3"], "inner").drop("key_3")
 
 
@@ -156,7 +155,7 @@ def join_health_unit(facts: DataFrame, units: DataFrame, how: str = "left_semi")
 
 
 def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bool = False,
-                 lookup_rows: int | None = None, carry: list[str] | None = None) -> DataFrame:
+                 carry: list[str] | None = None) -> DataFrame:
     """Notifications with a known city and unit, with patient and city columns.
 
     ``health_units`` holds every non-null unit code of the same
@@ -168,10 +167,9 @@ def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bo
     flags = None if all_flags else ["fl_covid19"]
     base = decode_notifications(notifications, flags, patient=True, carry=carry)
     base = base.where(F.col("id_health_unit").isNotNull())
-    return join_notification_city(base, city_lookup, lookup_rows)
+    return join_notification_city(base, city_lookup)
 
 
-def build_characteristics(notifications: DataFrame, city_lookup: DataFrame,
-                          lookup_rows: int | None = None) -> DataFrame:
+def build_characteristics(notifications: DataFrame, city_lookup: DataFrame) -> DataFrame:
     """The patient fact, 21 columns."""
-    return patient_rows(notifications, city_lookup, lookup_rows=lookup_rows).select(*CHARACTERISTICS_COLUMNS)
+    return patient_rows(notifications, city_lookup).select(*CHARACTERISTICS_COLUMNS)

@@ -25,10 +25,13 @@ from notilake.functions import (
     parse_day_first_date,
 )
 from notilake.functions.flags import FLAG_SOURCES
+from notilake.sources import storage
 
 _SOURCE = dict(FLAG_SOURCES)
 MAX_AGE = 110
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
+# Optimiser steps of the first fit; a fit that uses them all is repeated with twice as many.
+FIRST_STEPS = 100
 
 
 def _flag_features(flags: list[str]) -> dict[str, Column]:
@@ -74,6 +77,7 @@ def fit_and_score(rows: DataFrame, label: Column, features: dict[str, Column], r
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    storage.checkpoint_root(rows.sparkSession)
     names = list(features)
     bucket = F.pmod(F.xxhash64("notification_id"), F.lit(HOLDOUT_BUCKETS))
     data = rows.select(
@@ -81,9 +85,11 @@ def fit_and_score(rows: DataFrame, label: Column, features: dict[str, Column], r
     ).withColumn(
         "split", F.when(F.col("label").isNull(), "unlabelled").when(bucket == 0, "holdout").otherwise("train")
     )
-    vec = VectorAssembler(inputCols=names, outputCol="features").transform(data).persist()
+    vec = VectorAssembler(inputCols=names, outputCol="features").transform(data).checkpoint()
     train = vec.where(F.col("split") == "train")
-    model = LogisticRegression(regParam=reg, maxIter=100).fit(train)
+    steps = FIRST_STEPS
+    while (model := LogisticRegression(regParam=reg, maxIter=steps).fit(train)).summary.totalIterations >= steps:
+        steps *= 2
     scored = model.transform(vec).select(
         "notification_id", "label", "split",
         vector_to_array("probability")[1].alias("probability"), "prediction",
@@ -91,7 +97,7 @@ def fit_and_score(rows: DataFrame, label: Column, features: dict[str, Column], r
     hold = model.transform(vec.where(F.col("split") == "holdout"))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(hold)
     acc = hold.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    return RiskModel(scored, float(auc), float(acc or 0.0), int(model.summary.totalIterations))
+    return RiskModel(scored, float(auc), float(acc or 0.0), train.count())
 
 
 def case_classifier(notifications: DataFrame) -> RiskModel:

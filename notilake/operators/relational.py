@@ -5,55 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup may have to be shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking its size.
-
-    The lookup is cached and its rows counted (so the check and the join
-    compute it once); beyond ``max_rows`` it is uncached and returned
-    unmarked, and Spark plans a shuffle join, with adaptive execution
-    splitting skewed keys.  A lost cached block is recomputed from lineage.
-    ``known_rows`` is a row count the caller has already measured.
-    """
-    if known_rows is not None:
-        return F.broadcast(df) if known_rows <= max_rows else df
-    already = df.storageLevel.useMemory or df.storageLevel.useDisk
-    cached = df if already else df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    if not already:
-        cached.unpersist()
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer tasks than cores.
-
-    A large table arrives in many files and keeps its scan partitioning
-    (no shuffle); a table held in a few large row groups would otherwise
-    be processed by a handful of tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove whole-row duplicates, nulls equal to nulls."""
-    return df.dropDuplicates()
-
-
-def drop_incomplete_rows(df: DataFrame) -> DataFrame:
-    """Remove rows with a NULL (or NaN) in any column."""
-    return df.dropna()
-
-
-def drop_null_key(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Remove rows whose key columns hold a NULL."""
-    return df.dropna(subset=cols)
-
 
 def add_surrogate_id(df: DataFrame, name: str = "notification_id") -> DataFrame:
     """A unique 64-bit id per row, with gaps; identical rows get different ids.

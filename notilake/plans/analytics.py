@@ -209,7 +209,7 @@ def spatial_grid_density(spark: SparkSession, root: str) -> DataFrame:
 def cities_without_notifications(spark: SparkSession, root: str) -> DataFrame:
     """Cities of the place dimension that no kept notification refers to."""
     lake = Lake(spark, root)
-    keys = lake.characteristics.select(F.col("key_city_not").alias("key_3")).where(F.col("key_3").isNotNull())
+    keys = lake.characteristics.select(F.col("key_city_not").alias("key_3")).where(F.col("key_3").isNotNull()).distinct()
     return lake.city_lookup.join(keys, "key_3", "left_anti").select("key_3", "fed_unit", "city_name", "pop_est")
 
 
@@ -229,9 +229,7 @@ def match_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
         notification_city_key(clean_text("SG_UF_NOT"), clean_text("ID_MUNICIP")).alias("key_city_not"),
         lenient_int("CO_UNI_NOT").alias("unit"),
     )
-    from notilake.operators.relational import bounded_broadcast
-
-    flagged = rows.join(bounded_broadcast(known), rows["key_city_not"] == known["key_3"], "left")
+    flagged = rows.join(known, rows["key_city_not"] == known["key_3"], "left")
     matched = F.coalesce(F.col("matched"), F.lit(False))
     agg = flagged.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -362,7 +360,7 @@ def notifications_by_region(spark: SparkSession, root: str) -> DataFrame:
 
     lake = Lake(spark, root)
     notes = lake.notifications.withColumn("id_region", lenient_int("CO_REGIONA"))
-    rows = fact_ops.patient_rows(notes, lake.city_lookup, lookup_rows=lake.lookup_rows, carry=["id_region"])
+    rows = fact_ops.patient_rows(notes, lake.city_lookup, carry=["id_region"])
     return rows.groupBy("id_region").agg(*flagged_summary())
 
 

@@ -23,7 +23,7 @@ from notilake.functions import (
 )
 from notilake.operators import geography
 from notilake.operators.quality import table_shape
-from notilake.operators.relational import bounded_broadcast, preview_rows as take_first
+from notilake.operators.relational import preview_rows as take_first
 from notilake.plans.lake_sql import with_lake
 from notilake.plans.model import Lake
 from notilake.sources.inputs import INPUT_TABLES, NOTIFICATION_COLUMNS
@@ -100,7 +100,7 @@ def city_match_keys(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     rows = geography.population_rows(lake.raw("population"))
     states = lake.raw("states").select(F.col("uf").alias("st_uf"), "uf_name")
-    joined = rows.join(F.broadcast(states), rows["uf"] == F.col("st_uf"), "left")
+    joined = rows.join(states, rows["uf"] == F.col("st_uf"), "left")
     return joined.select(
         F.col("sheet_row").cast("int").alias("sheet_row"),
         city_key_letters("uf", "nome_municipio").alias("key"),
@@ -198,7 +198,7 @@ def unmatched_notification_cities(spark: SparkSession, root: str) -> DataFrame:
         notification_city_key("sg_uf_not", "id_municip").alias("k"),
         F.lower(F.concat("sg_uf_not", fold_accents("id_municip"))).alias("kf"),
     )
-    kb = bounded_broadcast(known)
+    kb = known
     exact = kb.select(F.col("key_3").alias("k"), F.lit(True).alias("hit"))
     folded = kb.select(F.col("key_3").alias("kf"), F.lit(True).alias("fold_hit"))
     out = pairs.join(exact, "k", "left").join(folded, "kf", "left")

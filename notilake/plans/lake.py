@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from notilake.operators import facts, geography, quality
-from notilake.operators.relational import add_surrogate_id, spread
+from notilake.operators.relational import add_surrogate_id
 from notilake.sources import storage
 from notilake.sources.files import read_parquet_table, write_csv, write_parquet, write_parquet_partitioned
 from notilake.sources.inputs import load_input
@@ -89,7 +89,7 @@ class LakeRun:
         """
         if self._notifications is None:
             path = self.staged(SOURCE_TABLE)
-            notes = spread(add_surrogate_id(load_input(self.spark, self.input_root, "notifications")))
+            notes = add_surrogate_id(load_input(self.spark, self.input_root, "notifications"))
             write_parquet(notes, path)
             self._notifications = self.spark.read.parquet(path)
         return self._notifications

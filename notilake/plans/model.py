@@ -13,31 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from notilake.operators import facts, geography
-from notilake.operators.relational import add_surrogate_id, spread
+from notilake.operators.relational import add_surrogate_id
 from notilake.sources.inputs import input_path, load_input
 
 
-# Inputs that grow with the data (the others are reference tables).
-GROWING_TABLES = {"notifications", "notification_lines"}
-
-# The place dimension and city lookup per session and input, cached once
-# built: they are small reference tables that most jobs join against.
-_PLACE_CACHE: dict[tuple, tuple[DataFrame, DataFrame, int]] = {}
-
-
-def cached_place(spark: SparkSession, root: str, match_state: bool) -> tuple[DataFrame, DataFrame, int]:
-    """``geographic_info``, its city lookup and the lookup's row count, once per session."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), match_state)
-    if key not in _PLACE_CACHE:
-        raw = {n: load_input(spark, root, n) for n in ("coordinates", "population", "states", "districts")}
-        geo = geography.build_geographic_info(
-            raw["coordinates"], raw["population"], raw["states"], raw["districts"], match_state=match_state
-        ).cache()
-        lookup = geography.city_lookup(geo).cache()
-        _PLACE_CACHE[key] = (geo, lookup, lookup.count())
-    return _PLACE_CACHE[key]
-
-
 @dataclass
 class Lake:
     """Lazily defined lake tables over one input root."""
@@ -47,9 +26,8 @@ class Lake:
     match_state: bool = True
 
     def raw(self, name: str) -> DataFrame:
-        """An input table; the growing tables are spread over the cluster's cores."""
-        df = load_input(self.spark, self.root, name)
-        return spread(df) if name in GROWING_TABLES else df
+        """An input table."""
+        return load_input(self.spark, self.root, name)
 
     def raw_whole(self, name: str) -> DataFrame:
         """An input table with every column it stores."""
@@ -58,15 +36,16 @@ class Lake:
     @cached_property
     def notifications(self) -> DataFrame:
         """Notifications with their id; ids are stable for one read of the files."""
-        return spread(add_surrogate_id(load_input(self.spark, self.root, "notifications")))
+        return add_surrogate_id(load_input(self.spark, self.root, "notifications"))
 
     @cached_property
     def geographic_info(self) -> DataFrame:
-        return cached_place(self.spark, self.root, self.match_state)[0]
+        raw = [self.raw(n) for n in ("coordinates", "population", "states", "districts")]
+        return geography.build_geographic_info(*raw, match_state=self.match_state)
 
     @cached_property
     def city_lookup(self) -> DataFrame:
-        return cached_place(self.spark, self.root, self.match_state)[1]
+        return geography.city_lookup(self.geographic_info)
 
     @cached_property
     def health_units(self) -> DataFrame:
@@ -76,16 +55,11 @@ class Lake:
     def illness(self) -> DataFrame:
         return facts.build_illness(self.notifications)
 
-    @property
-    def lookup_rows(self) -> int:
-        return cached_place(self.spark, self.root, self.match_state)[2]
-
     @cached_property
     def characteristics(self) -> DataFrame:
-        return facts.build_characteristics(self.notifications, self.city_lookup, self.lookup_rows)
+        return facts.build_characteristics(self.notifications, self.city_lookup)
 
     @cached_property
     def patients(self) -> DataFrame:
         """Characteristics rows with all fifteen clinical flags of their illness row."""
-        return facts.patient_rows(self.notifications, self.city_lookup, all_flags=True,
-                                  lookup_rows=self.lookup_rows)
+        return facts.patient_rows(self.notifications, self.city_lookup, all_flags=True)

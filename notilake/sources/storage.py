@@ -32,8 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not found:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if not conf:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-            conf = f"{warehouse}/_checkpoints"
+            # The warehouse's path on the cluster's default file system, never a bare local path.
+            jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+            shared = jvm.org.apache.hadoop.fs.FileSystem.get(hadoop)
+            warehouse = jvm.org.apache.hadoop.fs.Path(spark.conf.get("spark.sql.warehouse.dir"))
+            path = jvm.org.apache.hadoop.fs.Path(warehouse.toUri().getPath().rstrip("/") + "/_checkpoints")
+            conf = shared.makeQualified(path).toString()
         spark.sparkContext.setCheckpointDir(conf)
         found = spark.sparkContext.getCheckpointDir()
     return str(found).rstrip("/")

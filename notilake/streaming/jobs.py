@@ -9,7 +9,7 @@ continuously running query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -22,18 +22,16 @@ from notilake.sources import lines as line_parser
 from notilake.sources.inputs import NOTIFICATION_COLUMNS
 
 NOTIFICATION_SCHEMA = StructType([StructField(c, StringType()) for c in NOTIFICATION_COLUMNS])
+SECONDS_PER_DAY = 86_400
 LINE_SCHEMA = StructType([
     StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType()),
 ])
 
-# Largest number of micro-batch partitions; keeps room in the id layout of
-# the streamed illness table (see ``append_illness``).
-MAX_BATCH_PARTITIONS = 1024
-_ID_BATCH_SHIFT = 43
 
-
-def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """New files of ``source`` as a stream: all there are in each batch, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -134,13 +132,13 @@ def stream_weekly_counts_watermark(spark: SparkSession, source: str, out: str, c
 
     rows = read_stream(spark, source, NOTIFICATION_SCHEMA).select(
         F.upper(clean_text("SG_UF_NOT")).alias("state"),
-        parse_day_first_date("DT_DIGITA").cast("timestamp").alias("typed_at"),
+        F.timestamp_seconds(F.unix_date(parse_day_first_date("DT_DIGITA")) * F.lit(SECONDS_PER_DAY)).alias("typed_at"),
     ).where(F.col("typed_at").isNotNull())
-    # Windows are aligned to the epoch (a Thursday); three days on is a Sunday.
+    # Days count from the epoch (a Thursday) whatever the session's time zone; three days on is a Sunday.
     weekly = rows.withWatermark("typed_at", f"{lateness_days} days").groupBy(
         "state", F.window("typed_at", "7 days", "7 days", "3 days").alias("w")
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-    result = weekly.select("state", F.to_date("w.start").alias("week_start"), "n_rows")
+    result = weekly.select("state", F.date_from_unix_date((F.unix_seconds("w.start") / SECONDS_PER_DAY).cast("int")).alias("week_start"), "n_rows")
     run_until_caught_up(_start(result.writeStream.outputMode("append").format("parquet").option("path", out),
                                checkpoint))
     return spark.read.parquet(out)
@@ -153,16 +151,24 @@ def stream_illness_append(spark: SparkSession, source: str, out: str, checkpoint
 
     Each micro-batch is written to its own ``batch_id=<n>`` folder with
     overwrite, so a batch replayed after a restart replaces its own output.
-    Ids are ``(batch id << 43) + monotonically_increasing_id()`` over at
-    most 1024 partitions, hence unique across batches and restarts.
+    Ids count on without gaps from the last batch, whose end is kept beside
+    the table, so they stay unique over any number of batches and restarts.
     """
     stream = read_stream(spark, source, NOTIFICATION_SCHEMA)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with_id = batch.coalesce(MAX_BATCH_PARTITIONS).withColumn(
-            "notification_id", F.lit(batch_id << _ID_BATCH_SHIFT) + F.monotonically_increasing_id()
+        ends = f"{checkpoint}-ids"
+        start = spark.read.parquet(f"{ends}/{batch_id - 1}").first()["next_id"] if batch_id else 0
+        placed = batch.withColumn("_at", F.monotonically_increasing_id()).withColumn("_part", F.spark_partition_id())
+        parts = placed.groupBy("_part").agg(F.min("_at").alias("_low"), F.count("*").alias("_n")).persist()
+        before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+        numbered = placed.join(parts.withColumn("_before", before), "_part").withColumn(
+            "notification_id", F.lit(start) + F.col("_before") + F.col("_at") - F.col("_low")
         )
-        facts.build_illness(with_id).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        facts.build_illness(numbered).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        parts.agg((F.lit(start) + F.coalesce(F.sum("_n"), F.lit(0))).alias("next_id")).write.mode("overwrite").parquet(
+            f"{ends}/{batch_id}")
+        parts.unpersist()
 
     run_until_caught_up(_start(stream.writeStream.foreachBatch(append), checkpoint))
     return spark.read.parquet(out).select(*facts.ILLNESS_COLUMNS)
@@ -176,15 +182,12 @@ def stream_ingest_notification_files(spark: SparkSession, source: str, out: str,
 
     Per micro-batch: header lines are added to a header table (one row per
     file); data lines of the batch, with the lines still waiting from
-    earlier batches, are joined to the known headers (a size-checked
-    broadcast, so a large file is spread over many tasks); parsed rows go to
+    earlier batches, are joined to the known headers; parsed rows go to
     ``out/rows``, malformed lines to ``out/quarantine``, and lines whose
     header has not arrived to a new ``out/pending`` snapshot.  Each batch
     writes its own ``batch_id=<n>`` folders and reads only earlier ones, so
     a replay after a restart rewrites the same output.
     """
-    from notilake.operators.relational import bounded_broadcast
-
     stream = read_stream(spark, source, LINE_SCHEMA)
     line_cols = "file_name string, line_no bigint, line string"
 
@@ -196,7 +199,7 @@ def stream_ingest_notification_files(spark: SparkSession, source: str, out: str,
         ).where(F.col("batch_id") <= batch_id).groupBy("file_name").agg(F.first("names").alias("names"))
         pending = _latest_pending(spark, f"{out}/pending", line_cols, batch_id)
         body = line_parser.data_lines(batch).select("file_name", "line_no", "line").unionByName(pending)
-        joined = body.join(bounded_broadcast(heads), "file_name", "left")
+        joined = body.join(heads, "file_name", "left")
         parsed = line_parser.parse_with_headers(joined.where(F.col("names").isNotNull()), sep)
         parsed.where("well_formed").select("file_name", "line_no", *line_parser.fields_by_name(parsed)).write.mode(
             "overwrite"
