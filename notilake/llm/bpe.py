@@ -51,7 +51,7 @@ class BytePairVocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         words = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         # White space as Unicode defines it, without the separators U+001C to U+001F.
-        space = r"\t-\r \x85\xa0  -     　"
+        space = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
         self.words = regex.compile(words.replace(r"\s", space))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         symbols = byte_symbols()
