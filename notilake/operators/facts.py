@@ -41,7 +41,8 @@ PATIENT_SOURCES = ["CO_UNI_NOT", "CS_SEXO", "DT_NASC", "CS_GESTANT", "CS_RACA",
 
 
 def decode_notifications(notifications: DataFrame, flags: list[str] | None = None,
-                         patient: bool = False, carry: list[str] | None = None) -> DataFrame:
+                         patient: bool = False, carry: list[str] | None = None,
+                         fold: bool = False) -> DataFrame:
     """Decode notifications in three projections: clean text, typed codes, flags.
 
     Each source value is trimmed once and each code cast once; Catalyst
@@ -49,7 +50,8 @@ def decode_notifications(notifications: DataFrame, flags: list[str] | None = Non
     more than once, and whole-stage code generation runs them together.
     ``flags`` picks flag columns (all fifteen by default); ``patient``
     adds the unit, patient codes and ``key_city_not``; ``carry`` names
-    columns passed through unchanged.
+    columns passed through unchanged; ``fold`` drops accents from
+    ``key_city_not``.
     """
     carry = list(carry or [])
     wanted = [(n, src) for n, src in FLAG_SOURCES if flags is None or n in flags]
@@ -74,7 +76,7 @@ def decode_notifications(notifications: DataFrame, flags: list[str] | None = Non
             lenient_int("CS_ESCOL_N", cleaned=True).alias("cod_schooling"),
             F.col("PAC_DSCBO").alias("cod_profession"),
             lenient_int("CO_PAIS", cleaned=True).alias("cod_country_hab"),
-            notification_city_key("SG_UF_NOT", "ID_MUNICIP").alias("key_city_not"),
+            notification_city_key("SG_UF_NOT", "ID_MUNICIP", fold).alias("key_city_not"),
         ]
     coded = text.select(*typed)
     keep = [c for c in coded.columns if not c.startswith("_")]
@@ -111,10 +113,10 @@ def build_health_units(notifications: DataFrame) -> DataFrame:
     )
 
 
-def lookup_for_facts(city_lookup: DataFrame) -> DataFrame:
-    """The city lookup renamed to the fact's column names."""
+def lookup_for_facts(city_lookup: DataFrame, key: str = "key_3") -> DataFrame:
+    """The city lookup renamed to the fact's column names, with the column to join on."""
     return city_lookup.select(
-        F.col("key_3"),
+        F.col(key),
         F.col("fed_unit").alias("nm_fed_unit_not"),
         F.col("fu_code").alias("fu_code_not"),
         F.col("city_name").alias("nm_city_not"),
@@ -132,30 +134,8 @@ def join_notification_city(facts: DataFrame, city_lookup: DataFrame) -> DataFram
     return facts.join(lk, facts["key_city_not"] == lk["key_3"], "inner").drop("key_3")
 
 
-def join_illness(facts: DataFrame, illness: DataFrame) -> DataFrame:
-    """Add the clinical columns of each fact's illness row, one to one by id.
-
-    Both sides are large and keyed by ``notification_id``; Spark plans a
-    shuffle join on the id (no key is hot: ids are unique).  Jobs that
-    build both tables in one plan decode the flags in place instead.
-    """
-    return facts.join(illness, "notification_id", "inner")
-
-
-def join_health_unit(facts: DataFrame, units: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep facts whose unit code is a known unit.
-
-    The default semi join never repeats a fact for a unit with several
-    spellings; ``how="inner"`` gives that fan-out.
-    """
-    if how == "left_semi":
-        ids = units.select("id_health_unit").distinct()
-        return facts.join(ids, "id_health_unit", "left_semi")
-    return facts.join(units.withColumnRenamed("nm_city", "nm_city_unit"), "id_health_unit", how)
-
-
 def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bool = False,
-                 carry: list[str] | None = None) -> DataFrame:
+                 carry: list[str] | None = None, fold: bool = False) -> DataFrame:
     """Notifications with a known city and unit, with patient and city columns.
 
     ``health_units`` holds every non-null unit code of the same
@@ -165,11 +145,11 @@ def patient_rows(notifications: DataFrame, city_lookup: DataFrame, all_flags: bo
     analyses that need them.
     """
     flags = None if all_flags else ["fl_covid19"]
-    base = decode_notifications(notifications, flags, patient=True, carry=carry)
+    base = decode_notifications(notifications, flags, patient=True, carry=carry, fold=fold)
     base = base.where(F.col("id_health_unit").isNotNull())
     return join_notification_city(base, city_lookup)
 
 
-def build_characteristics(notifications: DataFrame, city_lookup: DataFrame) -> DataFrame:
+def build_characteristics(notifications: DataFrame, city_lookup: DataFrame, fold: bool = False) -> DataFrame:
     """The patient fact, 21 columns."""
-    return patient_rows(notifications, city_lookup).select(*CHARACTERISTICS_COLUMNS)
+    return patient_rows(notifications, city_lookup, fold=fold).select(*CHARACTERISTICS_COLUMNS)

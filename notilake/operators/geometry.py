@@ -7,9 +7,13 @@ its points, and shapes are summed with an ordinary grouped aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notilake.sources import storage
+
 
 def _sum(arr: Column, field: str) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, s: acc + s[field])
@@ -99,3 +103,54 @@ def pairs_within(points: DataFrame, d: float, id_col: str = "id", x: str = "x",
     joined = cells.join(probes, ["cx", "cy"]).where(F.col("a_id") < F.col("b_id"))
     dist = F.sqrt((F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2)
     return joined.select("a_id", "b_id", dist.alias("distance")).where(F.col("distance") <= d)
+
+
+EARTH_RADIUS_KM = 6371.0
+FIRST_REACH = 1 / 64  # of the earth's radius, about 100 km
+
+
+def _on_unit_sphere(points: DataFrame) -> DataFrame:
+    lat, lon = F.radians(F.col("latitude").cast("double")), F.radians(F.col("longitude").cast("double"))
+    return points.withColumns({"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)})
+
+
+def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Distance on a sphere between two points in degrees."""
+    a, b = F.radians(lat_a.cast("double")), F.radians(lat_b.cast("double"))
+    half = F.sin((b - a) / 2) ** 2 + F.cos(a) * F.cos(b) * (
+        F.sin(F.radians(lon_b.cast("double") - lon_a.cast("double")) / 2) ** 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def nearest_on_sphere(points: DataFrame, targets: DataFrame, id_col: str) -> DataFrame:
+    """Each point's nearest target (``nearest``, the least id if equally near) and its ``distance_km``.
+
+    Both frames have ``id_col``, ``latitude`` and ``longitude``.  Points look
+    for targets in the cubes around them; those that find none within the
+    cubes' side look again with the side doubled, until it spans the sphere.
+    Both results are NULL when there are no targets.
+    """
+    storage.checkpoint_root(points.sparkSession)
+    targets = _on_unit_sphere(targets).select(
+        F.col(id_col).alias("t_id"), F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"),
+        *[F.col(c).alias(f"t{c}") for c in ("_x", "_y", "_z")]).checkpoint()
+    left = _on_unit_sphere(points).checkpoint()
+    axes, around = ("_x", "_y", "_z"), F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    found, reach = [], FIRST_REACH
+    while reach <= 4 and not left.isEmpty():
+        probes = left
+        for c in axes:
+            probes = probes.withColumn("_step", F.explode(around)).withColumn(
+                f"cell{c}", F.floor(F.col(c) / reach) + F.col("_step"))
+        cells = targets.withColumns({f"cell{c}": F.floor(F.col(f"t{c}") / reach) for c in axes})
+        apart = sum((F.col(c) - F.col(f"t{c}")) ** 2 for c in axes)
+        km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("t_lat"), F.col("t_lon"))
+        keys = [id_col, "latitude", "longitude"]
+        hits = probes.join(cells, [f"cell{c}" for c in axes]).where(apart <= reach ** 2).groupBy(*keys).agg(
+            F.min(F.struct(km.alias("km"), "t_id")).alias("best")).checkpoint()
+        found.append(hits.select(*keys, F.col("best.t_id").alias("nearest"), F.col("best.km").alias("distance_km")))
+        left = left.join(hits, keys, "left_anti").checkpoint()
+        reach *= 2
+    none = left.select(id_col, "latitude", "longitude", F.lit(None).cast("string").alias("nearest"),
+                       F.lit(None).cast("double").alias("distance_km"))
+    return reduce(DataFrame.unionByName, found, none)

@@ -73,8 +73,10 @@ def quality_report(tables: dict[str, DataFrame], child: str = "characteristics",
                    parent: str = "illness", min_columns: int = 3) -> DataFrame:
     """All checks of the lake's tables as one report (one row per table and check).
 
+    Each table is counted once; the checks work on those few counts.
     """
-    shapes = table_shape(tables)
+    counted = table_shape(tables)
+    shapes = counted.sparkSession.createDataFrame(counted.collect(), counted.schema)
     parts = [check_not_empty(shapes), check_min_columns(shapes, min_columns)]
     if child in tables and parent in tables:
         parts.append(check_row_count_bound(shapes, child, parent))

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notilake.plans.model import Lake
+from notilake.plans.lake import LakeRun
 from notilake.sources import lines as line_parser
 from notilake.sources import storage
+from notilake.sources.inputs import input_path, load_input
 
 
-def ingest_notification_files(spark: SparkSession, root: str, sep: str = ",", out: str | None = None) -> DataFrame:
+def ingest_notification_files(spark: SparkSession, root: str, sep: str = ",",
+                              output_root: str | None = None) -> DataFrame:
     """Parse delivered lines by header name; malformed lines go to quarantine.
 
-    The parsed rows, the quarantine (file name, line number, line, reason)
-    and the list of files whose header has fewer than three columns are
-    written under ``out`` (by default a fresh folder under the session's
-    checkpoint folder); the parsed rows are returned as written.
+    The lake gets three tables, to be read with ``lake.read_lake_table``:
+    ``delivered_notifications`` (the parsed rows, returned as written),
+    ``quarantine`` (file name, line number, line, reason) and
+    ``separator_failures`` (files whose header has fewer than three columns).
     """
-    result = line_parser.ingest_lines(Lake(spark, root).raw("notification_lines"), sep)
-    target = out or storage.scratch_dir(spark, "ingest")
-    line_parser.write_ingest(result, target)
-    return spark.read.parquet(f"{target}/rows")
+    run = LakeRun(spark, output_root or storage.lake_root(spark))
+    inputs = f"{storage.files_digest(spark, [input_path(root, 'notification_lines')])} {sep}"
+    result = line_parser.ingest_lines(load_input(spark, root, "notification_lines"), sep)
+    # Split once for the two tables taken from it; a lost block is computed again.
+    result.parsed.persist()
+    run.write("delivered_notifications", result.rows, inputs)
+    run.write("quarantine", result.quarantine, inputs)
+    result.parsed.unpersist()
+    run.write("separator_failures", result.separator_failures, inputs)
+    run.publish()
+    return run.read("delivered_notifications")

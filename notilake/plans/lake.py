@@ -1,37 +1,40 @@
 """The lake job: raw inputs in, four checked Parquet tables out.
 
 A run reads the notifications once, gives each row its
-``notification_id`` and writes that staged copy, so every table of the
-run describes the same rows with the same ids.  Each table is written
-under a run-specific staging folder and published under its final name
-only when complete (see :mod:`notilake.sources.storage`), so a stopped
-run leaves no half-written table and a rerun replaces all four whole.
+``notification_id`` and writes them as ``notification_source``, so every
+table of the run describes the same rows with the same ids.  The new tables
+are checked first and then published together (see
+:mod:`notilake.sources.storage`): a stopped or failed run leaves the lake
+as it was, and a rerun replaces all four tables whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from notilake.functions.text import WHITESPACE
 from notilake.operators import facts, geography, quality
 from notilake.operators.relational import add_surrogate_id
+from notilake.sources import lines as line_parser
 from notilake.sources import storage
 from notilake.sources.files import read_parquet_table, write_csv, write_parquet, write_parquet_partitioned
-from notilake.sources.inputs import load_input
+from notilake.sources.inputs import input_path, load_input
 
 LAKE_TABLES = ["geographic_info", "health_units", "illness", "characteristics"]
 # The id-stamped notifications a run loaded, kept beside the tables.
 SOURCE_TABLE = "notification_source"
 
-# Partition column of each lake table, None for an unpartitioned table.
-PARTITION_BY = {
-    "geographic_info": None,
-    "health_units": None,
-    "illness": None,
-    "characteristics": "nm_fed_unit_not",
-}
+PLACE_INPUTS = ["coordinates", "population", "states", "districts"]
+
+# Partition column of the tables that have one.
+PARTITION_BY = {"characteristics": "nm_fed_unit_not"}
 
 _TYPES = {
     "geographic_info": geography.GEOGRAPHIC_INFO_COLUMNS,
@@ -52,154 +55,187 @@ def table_schema(name: str) -> StructType:
 
 def read_lake_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     """A published lake table, read whole, partition column included."""
-    return read_parquet_table(spark, f"{output_root.rstrip('/')}/{name}", table_schema(name))
+    return LakeRun(spark, output_root).read(name)
+
+
+def read_source(spark: SparkSession, output_root: str) -> DataFrame:
+    """The notifications that the published lake was built from, with their ids."""
+    return LakeRun(spark, output_root).read(SOURCE_TABLE)
+
+
+@dataclass(frozen=True)
+class Matching:
+    """How places and notifications are matched.
 
+    ``match_state`` joins districts on state and city code, not on the
+    partial city code alone; ``name_col`` is the map export's column with
+    the city's name; ``fold`` drops accents from reported city names.
+    """
 
-def write_table(df: DataFrame, path: str, name: str) -> None:
-    """Write a lake table to ``path`` with its partitioning."""
-    by = PARTITION_BY[name]
-    if by:
-        write_parquet_partitioned(df, path, by)
-    else:
-        write_parquet(df, path)
+    match_state: bool = True
+    name_col: str = "NOME_MICRO"
+    fold: bool = False
 
 
 class LakeRun:
-    """One refresh of the lake into ``output_root``."""
+    """One run over the lake at ``output_root``.
+
+    It starts from the published tables, writes new versions of some and
+    ends with :meth:`publish`; until then readers see the lake unchanged.
+    """
 
-    def __init__(self, spark: SparkSession, input_root: str, output_root: str, match_state: bool = True):
+    def __init__(self, spark: SparkSession, output_root: str):
         self.spark = spark
-        self.input_root = input_root
-        self.output_root = output_root.rstrip("/")
-        self.match_state = match_state
+        self.root = output_root.rstrip("/")
         self.run_id = storage.new_run_id()
-        self.staging = f"{self.output_root}/_staging/{self.run_id}"
-        self._notifications: DataFrame | None = None
-        self._geo: DataFrame | None = None
-
-    def staged(self, name: str) -> str:
-        return f"{self.staging}/{name}"
-
-    def notifications(self) -> DataFrame:
-        """The run's single read of the notifications, ids assigned and written.
-
-        The id-stamped rows are published as ``notification_source`` with
-        the tables, the lake's record of what it loaded (used by
-        incremental refreshes).
-        """
-        if self._notifications is None:
-            path = self.staged(SOURCE_TABLE)
-            notes = add_surrogate_id(load_input(self.spark, self.input_root, "notifications"))
-            write_parquet(notes, path)
-            self._notifications = self.spark.read.parquet(path)
-        return self._notifications
-
-    def geographic_info(self) -> DataFrame:
-        if self._geo is None:
-            raw = {n: load_input(self.spark, self.input_root, n)
-                   for n in ("coordinates", "population", "states", "districts")}
-            geo = geography.build_geographic_info(
-                raw["coordinates"], raw["population"], raw["states"], raw["districts"],
-                match_state=self.match_state,
-            )
-            write_table(geo, self.staged("geographic_info"), "geographic_info")
-            self._geo = read_parquet_table(self.spark, self.staged("geographic_info"),
-                                           table_schema("geographic_info"))
-        return self._geo
-
-    def stage(self, name: str) -> None:
-        """Write one lake table to the run's staging folder."""
-        if name == "geographic_info":
-            self.geographic_info()
-            return
-        if name == "health_units":
-            df = facts.build_health_units(self.notifications())
-        elif name == "illness":
-            df = facts.build_illness(self.notifications())
-        elif name == "characteristics":
-            df = facts.build_characteristics(self.notifications(), geography.city_lookup(self.geographic_info()))
+        self.base = storage.read_manifest(spark, self.root)
+        self.tables = dict(self.base.tables)
+
+    def folder(self, name: str) -> str:
+        """This run's own folder for a table."""
+        return f"{self.root}/versions/{self.run_id}/{name}"
+
+    def holds(self, name: str, inputs: str) -> bool:
+        return name in self.tables and self.tables[name]["inputs"] == inputs
+
+    def write(self, name: str, df: DataFrame, inputs: str, keep_folders: bool = False) -> None:
+        """Write a new version of a table, or with ``keep_folders`` rows to add to the present one."""
+        by = PARTITION_BY.get(name)
+        if by:
+            write_parquet_partitioned(df, self.folder(name), by)
         else:
-            raise ValueError(f"unknown lake table {name}")
-        write_table(df, self.staged(name), name)
-
-    def publish(self, names: list[str]) -> None:
-        """Move the staged tables to their final names, then drop the staging folder."""
-        if self._notifications is not None and SOURCE_TABLE not in names:
-            names = [SOURCE_TABLE] + list(names)
-        for name in names:
-            storage.publish(
-                self.spark, self.staged(name), f"{self.output_root}/{name}",
-                f"{self.output_root}/_replaced/{self.run_id}/{name}",
-            )
-        storage.remove_run_dir(self.spark, self.staging)
+            write_parquet(df, self.folder(name))
+        kept = self.tables[name]["folders"] if keep_folders else []
+        self.tables[name] = {"folders": [*kept, f"versions/{self.run_id}/{name}"], "inputs": inputs}
 
     def read(self, name: str) -> DataFrame:
-        return read_lake_table(self.spark, self.output_root, name)
+        """A table as this run would publish it."""
+        if name not in self.tables:
+            raise ValueError(f"the lake at {self.root} has no table {name}")
+        schema = table_schema(name) if name in _TYPES else None
+        parts = [read_parquet_table(self.spark, f"{self.root}/{f}", schema) for f in self.tables[name]["folders"]]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def check(self) -> DataFrame:
+        """The quality report of the four tables; raises an error that names each failing table."""
+        return quality.enforce(self.spark, quality.quality_report({n: self.read(n) for n in LAKE_TABLES}))
+
+    def publish(self) -> None:
+        """Switch readers to this run's tables, all at once."""
+        storage.commit_manifest(self.spark, self.root, self.base, self.tables)
+
+
+def _no_step(name: str) -> None:
+    pass
 
-    def read_source(self) -> DataFrame:
-        """The id-stamped notifications the lake was built from."""
-        return self.spark.read.parquet(f"{self.output_root}/{SOURCE_TABLE}")
 
+def notes_digest(spark: SparkSession, input_root: str) -> str:
+    return storage.files_digest(spark, [input_path(input_root, "notifications")])
 
-def refresh_tables(spark: SparkSession, input_root: str, output_root: str, names: list[str],
-                   match_state: bool = True, stop_after: int | None = None) -> LakeRun:
-    """Stage and publish the named lake tables of one run.
 
-    ``stop_after`` ends the run (raising ``InterruptedError``) once that
-    many tables are staged and before anything is published, as a stopped
-    run would.
+def places_digest(spark: SparkSession, input_root: str, matching: Matching) -> str:
+    return f"{storage.files_digest(spark, [input_path(input_root, n) for n in PLACE_INPUTS])} {matching}"
+
+
+def write_tables(run: LakeRun, input_root: str, names: list[str], matching: Matching = Matching(),
+                 on_step: Callable[[str], None] = _no_step) -> None:
+    """Write the named lake tables from the run's ``notification_source`` and the place inputs.
+
+    ``on_step`` is told the name of each table once it is written.
     """
-    run = LakeRun(spark, input_root, output_root, match_state)
-    if stop_after is not None:
-        for i, name in enumerate(names):
-            run.stage(name)
-            if i + 1 >= stop_after:
-                raise InterruptedError(f"run {run.run_id} stopped after staging {name}")
-    else:
-        # The shared inputs first, then the independent tables as concurrent jobs.
-        if any(n in names for n in ("health_units", "illness", "characteristics")):
-            run.notifications()
-        if "geographic_info" in names or "characteristics" in names:
-            run.geographic_info()
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            list(pool.map(run.stage, names))
-    run.publish(names)
-    return run
-
-
-def lake_quality_report(spark: SparkSession, output_root: str) -> DataFrame:
-    """Quality checks over the four published tables; fails on any failed check."""
-    tables = {n: read_lake_table(spark, output_root, n) for n in LAKE_TABLES}
-    return quality.enforce(spark, quality.quality_report(tables))
+    places = places_digest(run.spark, input_root, matching)
+    if "characteristics" in names and not run.holds("geographic_info", places):
+        names = [*names, "geographic_info"]
+    if "geographic_info" in names:
+        raw = [load_input(run.spark, input_root, n) for n in PLACE_INPUTS]
+        geo = geography.build_geographic_info(*raw, match_state=matching.match_state, name_col=matching.name_col)
+        run.write("geographic_info", geo, places)
+        on_step("geographic_info")
+
+    def write(name: str) -> None:
+        source, notes = run.read(SOURCE_TABLE), run.tables[SOURCE_TABLE]["inputs"]
+        if name == "health_units":
+            run.write(name, facts.build_health_units(source), notes)
+        elif name == "illness":
+            run.write(name, facts.build_illness(source), notes)
+        else:
+            lookup = geography.city_lookup(run.read("geographic_info"))
+            run.write(name, facts.build_characteristics(source, lookup, matching.fold), f"{notes} {places}")
+        on_step(name)
+
+    # Independent of each other, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(LAKE_TABLES)) as pool:
+        list(pool.map(write, [n for n in LAKE_TABLES if n in names and n != "geographic_info"]))
+
+
+def write_source(run: LakeRun, input_root: str) -> None:
+    """Give every notification its id and write them, the one source of all tables that carry ids."""
+    notes = add_surrogate_id(load_input(run.spark, input_root, "notifications"))
+    run.write(SOURCE_TABLE, notes, notes_digest(run.spark, input_root))
 
 
 def build_lake(spark: SparkSession, input_root: str, output_root: str | None = None,
-               match_state: bool = True) -> DataFrame:
-    """Refresh all four tables from the raw inputs and return the quality report."""
-    out = output_root or storage.lake_root(spark)
-    refresh_tables(spark, input_root, out, LAKE_TABLES, match_state)
-    return lake_quality_report(spark, out)
+               matching: Matching = Matching(), on_step: Callable[[str], None] = _no_step) -> DataFrame:
+    """Build all four tables from the raw inputs, check them, publish them and return the quality report."""
+    run = LakeRun(spark, output_root or storage.lake_root(spark))
+    write_source(run, input_root)
+    on_step(SOURCE_TABLE)
+    write_tables(run, input_root, LAKE_TABLES, matching, on_step)
+    report = run.check()
+    on_step("checks")
+    run.publish()
+    return report
 
 
 def rerun_lake_after_stop(spark: SparkSession, input_root: str, output_root: str | None = None,
-                          stop_after: int = 2) -> DataFrame:
-    """A refresh stopped part way, then run again; returns the rerun's report.
+                          stop_after: str = "illness") -> DataFrame:
+    """A build that stops once it has written ``stop_after``, then a whole one; returns the second one's report.
 
-    The stopped run leaves only staging files behind; the rerun publishes
-    all four tables whole, so the result equals one clean run.
+    The stopped run publishes nothing, so the result equals one clean run.
     """
     out = output_root or storage.lake_root(spark)
+
+    def stop(name: str) -> None:
+        if name == stop_after:
+            raise InterruptedError(f"stopped after {name}")
+
     try:
-        refresh_tables(spark, input_root, out, LAKE_TABLES, stop_after=stop_after)
+        build_lake(spark, input_root, out, on_step=stop)
     except InterruptedError:
         pass
     return build_lake(spark, input_root, out)
 
 
+def refresh_tables(spark: SparkSession, input_root: str, output_root: str | None, names: list[str],
+                   matching: Matching = Matching(), only_outdated: bool = False) -> str:
+    """Write and publish some of the lake's tables; returns the lake's root.
+
+    If the lake was built from the same notification files, its ids stay.
+    Otherwise ids are given anew and every published table that carries or
+    derives from them is written again, so that all tables keep agreeing.
+    With ``only_outdated``, tables that already hold these inputs are left.
+    """
+    run = LakeRun(spark, output_root or storage.lake_root(spark))
+    notes, places = notes_digest(spark, input_root), places_digest(spark, input_root, matching)
+    wanted = {"geographic_info": places, "health_units": notes, "illness": notes,
+              "characteristics": f"{notes} {places}"}
+    if only_outdated:
+        names = [n for n in names if not run.holds(n, wanted[n])]
+    if not names:
+        return run.root
+    names = set(names)
+    if "geographic_info" in names and not run.holds("geographic_info", places):
+        names |= {"characteristics"} & set(run.tables)
+    if names != {"geographic_info"} and not run.holds(SOURCE_TABLE, notes):
+        write_source(run, input_root)
+        names |= {"health_units", "illness", "characteristics"} & set(run.tables)
+    write_tables(run, input_root, sorted(names), matching)
+    run.publish()
+    return run.root
+
+
 def _single(spark: SparkSession, input_root: str, output_root: str | None, name: str) -> DataFrame:
-    out = output_root or storage.lake_root(spark)
-    refresh_tables(spark, input_root, out, [name])
-    return read_lake_table(spark, out, name)
+    return read_lake_table(spark, refresh_tables(spark, input_root, output_root, [name]), name)
 
 
 def build_geographic_info(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
@@ -222,6 +258,51 @@ def build_characteristics(spark: SparkSession, input_root: str, output_root: str
     return _single(spark, input_root, output_root, "characteristics")
 
 
+def quality_checks(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Check the published tables; those missing or built from other inputs are built first."""
+    root = refresh_tables(spark, input_root, output_root, LAKE_TABLES, only_outdated=True)
+    return LakeRun(spark, root).check()
+
+
+def build_lake_from_files(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Build the lake from delivered CSV lines and account for every line of every file.
+
+    Each file is read with its own separator.  Malformed lines and refused
+    files (no header, or one of fewer than three columns) are published with
+    the lake, as the tables ``quarantine`` and ``refused_files``.
+    """
+    run = LakeRun(spark, output_root or storage.lake_root(spark))
+    inputs = storage.files_digest(spark, [input_path(input_root, "notification_lines")])
+    lines = load_input(spark, input_root, "notification_lines")
+    delivery = line_parser.ingest_lines(lines, sep=None)
+    accepted = line_parser.headers_of(lines, None).where(F.size("names") >= line_parser.MIN_HEADER_COLUMNS)
+    run.write(SOURCE_TABLE, add_surrogate_id(delivery.rows), inputs)
+    run.write("quarantine", delivery.quarantine, inputs)
+    run.write("refused_files", lines.select("file_name").distinct().join(accepted, "file_name", "left_anti"), inputs)
+    write_tables(run, input_root, LAKE_TABLES)
+    run.check()
+    run.publish()
+
+    def per_file(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("file_name").agg(F.count(F.lit(1)).alias(name))
+
+    file_of = run.read(SOURCE_TABLE).select("notification_id", "file_name")
+    blank = F.btrim("line", F.lit(WHITESPACE)) == ""
+    report = lines.groupBy("file_name").agg(
+        F.count_if(F.col("line_no") != 1).alias("n_lines"),
+        F.count_if((F.col("line_no") != 1) & blank).alias("n_blank"),
+    )
+    parts = {"n_malformed": run.read("quarantine")}
+    parts |= {f"n_{t}": run.read(t).select("notification_id").join(file_of, "notification_id")
+              for t in ("illness", "characteristics")}
+    for name, rows in parts.items():
+        report = report.join(per_file(rows, name), "file_name", "left")
+    return report.join(accepted, "file_name", "left").select(
+        "file_name", F.col("sep").alias("separator"), "n_lines", "n_blank",
+        *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in parts],
+    )
+
+
 def stage_geodata(spark: SparkSession, input_root: str, out: str | None = None) -> DataFrame:
     """Export the staged map rows and population rows as CSV with headers.
 
@@ -234,8 +315,3 @@ def stage_geodata(spark: SparkSession, input_root: str, out: str | None = None)
     write_csv(coords, f"{target}/geo_info")
     write_csv(pop, f"{target}/demographic_info")
     return coords
-
-
-def quality_checks(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
-    """Build the lake's tables and report their checks (same as :func:`build_lake`)."""
-    return build_lake(spark, input_root, output_root)

@@ -1,149 +1,118 @@
 """Incremental refresh: fold a newer delivery into an existing lake.
 
-Notifications carry no id of their own, so a delivered row is matched to
-a loaded one by a natural key (unit, notification, onset and birth dates,
-sex, city).  Identical rows match copy by copy, so a row typed twice stays
-two rows; a delivered row left over pairs with a loaded row of the same
-key that it does not copy, as a revision that keeps its
-``notification_id``; any other delivered row is new and gets an id above
-every existing one.  Only revised and new rows are decoded again: the clinical
-and patient facts drop the affected ids and append their new versions,
-the unit dimension adds new spellings, and everything is published with
-the same staged, all-or-nothing switch as a full build.
+Notifications carry no id of their own.  A delivered row that copies a
+loaded one is already there, copy by copy, so a row typed twice stays two
+rows.  Any other delivered row revises a loaded row, which keeps its
+``notification_id``, when both have the same natural key (unit,
+notification, onset and birth dates, sex, city), no part of the key is
+missing and neither side has a second row with it.  All remaining rows are
+new and get ids above every existing one.
+
+Only revised and new rows are decoded.  Without revisions their tables just
+gain files; with revisions the old rows are dropped as the tables are copied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from notilake.functions import clean_text
 from notilake.operators import facts, geography
-from notilake.plans import lake as lake_job
-from notilake.sources import storage
+from notilake.plans.lake import LAKE_TABLES, SOURCE_TABLE, LakeRun, refresh_tables
 from notilake.sources import lines as line_parser
-from notilake.sources.files import write_parquet
+from notilake.sources import storage
 from notilake.sources.inputs import NOTIFICATION_COLUMNS, load_input
 
 NATURAL_KEY = ["CO_UNI_NOT", "DT_NOTIFIC", "DT_SIN_PRI", "DT_NASC", "CS_SEXO", "CO_MUN_NOT"]
 
 
-def _fingerprint(cols: list[str]) -> F.Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+def _fingerprint(cols: list[str]) -> Column:
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    """Cleaned values plus natural-key and whole-row fingerprints."""
+    """Cleaned values, a whole-row fingerprint ``_fp`` and the natural key ``_nk``, NULL if incomplete."""
     cleaned = rows.withColumns({c: clean_text(c) for c in NOTIFICATION_COLUMNS})
-    return cleaned.withColumn("_nk", _fingerprint(NATURAL_KEY)).withColumn("_fp", _fingerprint(NOTIFICATION_COLUMNS))
-
-
-def touched_keys(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Natural keys for which the delivery holds rows not already in the lake.
-
-    Copies are counted per (key, fingerprint) with partially aggregated
-    group-bys, so a case typed very many times is reduced map-side; a key
-    whose delivered copies all exist already needs no further work.
-    """
-    old_c = old.groupBy("_nk", "_fp").agg(F.count(F.lit(1)).alias("n_old"))
-    new_c = new.groupBy("_nk", "_fp").agg(F.count(F.lit(1)).alias("n_new"))
-    more = new_c.join(old_c, ["_nk", "_fp"], "left").where(F.col("n_new") > F.coalesce("n_old", F.lit(0)))
-    return more.select("_nk").distinct()
+    whole = F.forall(F.array(*NATURAL_KEY), lambda v: v.isNotNull())
+    return cleaned.withColumns({
+        "_fp": _fingerprint(NOTIFICATION_COLUMNS), "_nk": F.when(whole, _fingerprint(NATURAL_KEY))})
 
 
 def classify_delivery(source: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Delivered rows with their action (unchanged, revised, added) and id.
+    """Each distinct delivered row with what becomes of its copies.
 
-    ``source`` is the lake's ``notification_source`` (with ids).  Within
-    touched keys, identical rows match first (copy by copy); leftover
-    delivered rows then pair with leftover loaded rows of the same key, in
-    fingerprint order, as revisions; the rest are new and get ids above the
-    largest existing one.  Windows run only over touched keys.
+    ``source`` holds the loaded notifications with their ids.  ``n_same``
+    copies are loaded already; ``n_changed`` are not: they revise the row
+    ``revised_id``, or are new where that is NULL.  Copies are counted with
+    partial aggregates, so a row typed very often is reduced in each task.
     """
     storage.checkpoint_root(source.sparkSession)
-    old = _keyed(source)
-    # Reused several times below: each is written once to the checkpoint folder.
-    new = _keyed(delivery.select(*NOTIFICATION_COLUMNS)).checkpoint()
-    keys = touched_keys(old, new).checkpoint()
-    untouched = new.join(keys, "_nk", "left_anti").select(
-        F.lit(None).cast("bigint").alias("notification_id"), F.lit("unchanged").alias("action"), *NOTIFICATION_COLUMNS
-    )
-    copy = Window.partitionBy("_nk", "_fp")
-    old_t = old.join(keys, "_nk", "left_semi").withColumn(
-        "_r", F.row_number().over(copy.orderBy("notification_id"))
+    loaded = _keyed(source)
+    rows = _keyed(delivery).groupBy("_fp").agg(
+        F.first("_nk").alias("_nk"), F.count(F.lit(1)).alias("n"),
+        *[F.first(c).alias(c) for c in NOTIFICATION_COLUMNS],
     ).checkpoint()
-    new_t = new.join(keys, "_nk", "left_semi").withColumn("_r", F.row_number().over(copy.orderBy("_fp"))).checkpoint()
-    same = ["_nk", "_fp", "_r"]
-    matched = new_t.join(old_t.select(*same), same, "left_semi")
-    new_left = new_t.join(old_t.select(*same), same, "left_anti")
-    old_left = old_t.join(new_t.select(*same), same, "left_anti")
-    by_key = Window.partitionBy("_nk")
-    new_left = new_left.withColumn("_k", F.row_number().over(by_key.orderBy("_fp", "_r")))
-    old_left = old_left.select("_nk", "notification_id").withColumn(
-        "_k", F.row_number().over(by_key.orderBy("notification_id"))
-    )
-    paired = new_left.join(old_left, ["_nk", "_k"], "left")
-    top = source.agg(F.coalesce(F.max("notification_id"), F.lit(-1)).alias("_top")).withColumn("_j", F.lit(1))
-    with_top = paired.withColumn("_j", F.lit(1)).join(F.broadcast(top), "_j")
-    fresh = F.col("_top") + F.lit(1) + F.monotonically_increasing_id()
-    changed = with_top.select(
-        F.coalesce("notification_id", fresh).alias("notification_id"),
-        F.when(F.col("notification_id").isNull(), "added").otherwise("revised").alias("action"),
-        *NOTIFICATION_COLUMNS,
-    )
-    same_rows = matched.select(
-        F.lit(None).cast("bigint").alias("notification_id"), F.lit("unchanged").alias("action"), *NOTIFICATION_COLUMNS
-    )
-    return changed.unionByName(same_rows).unionByName(untouched)
+    copies = loaded.join(rows.select("_fp"), "_fp", "left_semi").groupBy("_fp").agg(F.count(F.lit(1)).alias("n_old"))
+    n_same = F.least("n", F.coalesce("n_old", F.lit(0)))
+    counted = rows.join(copies, "_fp", "left").withColumn("n_same", n_same).withColumn("n_changed", F.col("n") - n_same)
+
+    single = rows.where("_nk IS NOT NULL").groupBy("_nk").agg(F.sum("n").alias("k")).where("k = 1").select("_nk")
+    revised = loaded.join(single, "_nk", "left_semi").groupBy("_nk").agg(
+        F.count(F.lit(1)).alias("k"), F.max("notification_id").alias("revised_id")
+    ).where("k = 1").drop("k")
+    return counted.join(revised, "_nk", "left").withColumn(
+        "revised_id", F.when(F.col("n_changed") > 0, F.col("revised_id"))
+    ).select("n_same", "n_changed", "revised_id", *NOTIFICATION_COLUMNS)
 
 
 def apply_delivery(spark: SparkSession, output_root: str, delivery: DataFrame) -> DataFrame:
     """Fold ``delivery`` (rows with the notification columns) into the lake at ``output_root``.
 
-    Returns one row per action with its row count.
+    Returns one row per action (unchanged, revised, added) with its row count.
     """
-    run = lake_job.LakeRun(spark, "", output_root)
-    source = run.read_source()
-    classified_path = run.staged("_classified")
-    write_parquet(classify_delivery(source, delivery), classified_path)
-    classified = spark.read.parquet(classified_path)
-    changed = classified.where(F.col("action") != "unchanged").drop("action")
-    changed_ids = changed.select("notification_id")
-
-    merged_source = source.join(changed_ids, "notification_id", "left_anti").unionByName(
-        changed.select(*source.columns)
-    )
-    write_parquet(merged_source, run.staged(lake_job.SOURCE_TABLE))
-
-    illness = run.read("illness").join(changed_ids, "notification_id", "left_anti").unionByName(
-        facts.build_illness(changed)
-    )
-    lake_job.write_table(illness, run.staged("illness"), "illness")
+    run = LakeRun(spark, output_root)
+    source = run.read(SOURCE_TABLE)
+    classified = classify_delivery(source, delivery.select(*NOTIFICATION_COLUMNS)).checkpoint()
+    top = source.agg(F.coalesce(F.max("notification_id"), F.lit(-1))).first()[0]
+    copies = classified.where("n_changed > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "n_changed")))
+    new_id = F.lit(top + 1) + F.monotonically_increasing_id()
+    # Written out, since ids made here must be the same in every table.
+    changed = copies.select(
+        F.coalesce("revised_id", new_id).alias("notification_id"), *NOTIFICATION_COLUMNS).checkpoint()
+    revised_ids = classified.where("revised_id IS NOT NULL").select(F.col("revised_id").alias("notification_id"))
+    counts = classified.agg(
+        F.coalesce(F.sum("n_same"), F.lit(0)).alias("unchanged"), F.count("revised_id").alias("revised"),
+        F.coalesce(F.sum(F.when(F.col("revised_id").isNull(), F.col("n_changed"))), F.lit(0)).alias("added"),
+    ).first()
 
     lookup = geography.city_lookup(run.read("geographic_info"))
-    chars = run.read("characteristics").join(changed_ids, "notification_id", "left_anti").unionByName(
-        facts.build_characteristics(changed, lookup)
-    )
-    lake_job.write_table(chars, run.staged("characteristics"), "characteristics")
-
-    units = run.read("health_units").unionByName(facts.build_health_units(changed)).distinct()
-    lake_job.write_table(units, run.staged("health_units"), "health_units")
-
-    summary = classified.groupBy("action").agg(F.count(F.lit(1)).alias("n_rows")).collect()
-    run.publish([lake_job.SOURCE_TABLE, "illness", "characteristics", "health_units"])
-    lake_job.lake_quality_report(spark, output_root)
-    return spark.createDataFrame([(r.action, r.n_rows) for r in summary], "action string, n_rows bigint")
-
-
-def incremental_refresh(spark: SparkSession, root: str, output_root: str | None = None, sep: str = ",") -> DataFrame:
-    """Build the lake from ``notifications``, then fold in the delivered files.
-
-    Delivered lines are parsed by header name; files read with the wrong
-    separator are left out of the refresh.
+    new_rows = {
+        SOURCE_TABLE: changed,
+        "illness": facts.build_illness(changed),
+        "characteristics": facts.build_characteristics(changed, lookup),
+    }
+    # No build from the raw inputs gives these tables, so none may take them for its own.
+    inputs = f"delivery {run.run_id}"
+    for name, rows in new_rows.items():
+        if counts.revised:
+            kept = run.read(name).join(revised_ids, "notification_id", "left_anti")
+            run.write(name, kept.unionByName(rows, allowMissingColumns=True), inputs)
+        else:
+            run.write(name, rows, inputs, keep_folders=True)
+    # Spellings that only revised rows had are gone, so the units come from the merged source.
+    run.write("health_units", facts.build_health_units(run.read(SOURCE_TABLE)), inputs)
+    run.check()
+    run.publish()
+    return spark.createDataFrame(list(counts.asDict().items()), "action string, n_rows bigint")
+
+
+def incremental_refresh(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Fold the delivered files into the lake of ``notifications``.
+
+    The lake is built first only where it doesn't hold these notifications
+    yet.  Each file is read with its own separator.
     """
-    out = output_root or storage.scratch_dir(spark, "refresh-lake")
-    lake_job.build_lake(spark, root, out)
-    parsed = line_parser.ingest_lines(load_input(spark, root, "notification_lines"), sep)
-    good = parsed.rows.join(parsed.separator_failures, "file_name", "left_anti")
-    return apply_delivery(spark, out, good)
+    out = refresh_tables(spark, root, output_root, LAKE_TABLES, only_outdated=True)
+    delivery = line_parser.ingest_lines(load_input(spark, root, "notification_lines"), sep=None)
+    return apply_delivery(spark, out, delivery.rows)

@@ -1,22 +1,27 @@
-"""Where jobs write, and how a table is replaced without half-written states.
-
-Lake tables are first written under ``<root>/_staging/<run id>/<table>``
-and moved to ``<root>/<table>`` only once written completely, with a
-Hadoop file-system rename, so a stopped run never leaves a partial table
-under its final name and readers see the old or the new version.  A
-replaced version is moved aside to ``<root>/_replaced/<run id>/<table>``
-rather than deleted; pruning old versions is left to the operator.
-
-Scratch space (stream checkpoints, staging) is always taken from the
+"""Where jobs write, and how the lake switches from one version to the next.
+
+Every run writes its tables to folders of its own,
+``<root>/versions/<run id>/<table>``, which are never changed afterwards.
+A manifest, one small numbered file under ``<root>/manifests``, says which
+folders make up each table; readers follow the newest one.  A run ends by
+adding the next manifest, so all its tables change together, and a run
+that stops earlier changes nothing.  This needs no atomic folder rename and
+so works on object stores too.  Old versions are never deleted here; prune
+them as your retention rules say.
+
+Scratch space (stream checkpoints, job output) is always taken from the
 shared folder named by the session's ``spark.checkpoint.dir``, never from
 a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 LAKE_ROOT_CONF = "notilake.lake.root"
 
@@ -70,26 +75,58 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish(spark: SparkSession, staged: str, final: str, aside: str) -> None:
-    """Move a completely written table from ``staged`` to ``final``.
+@dataclass
+class Manifest:
+    """The tables of one version of a lake.
 
-    An existing table at ``final`` is first moved to ``aside``.  Both steps
-    are directory renames, atomic on HDFS and cheap on most stores.
+    ``tables`` maps a table's name to its ``folders`` (relative to the
+    lake's root) and to ``inputs``, a digest of the files it was built from.
     """
-    fs, final_p, jvm = _fs(spark, final)
-    staged_p = jvm.org.apache.hadoop.fs.Path(staged)
-    if fs.exists(final_p):
-        aside_p = jvm.org.apache.hadoop.fs.Path(aside)
-        fs.mkdirs(aside_p.getParent())
-        if not fs.rename(final_p, aside_p):
-            raise RuntimeError(f"could not move {final} aside to {aside}")
-    fs.mkdirs(final_p.getParent())
-    if not fs.rename(staged_p, final_p):
-        raise RuntimeError(f"could not publish {staged} as {final}")
-
-
-def remove_run_dir(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that the current run created, with its contents."""
-    fs, p, _ = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+
+    number: int = 0
+    tables: dict[str, dict] = field(default_factory=dict)
+
+
+def read_manifest(spark: SparkSession, root: str) -> Manifest:
+    """The newest manifest of the lake at ``root``; one without tables if there is none."""
+    fs, folder, jvm = _fs(spark, f"{root}/manifests")
+    if not fs.exists(folder):
+        return Manifest()
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+    if not numbers:
+        return Manifest()
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, f"{max(numbers):012d}.json"))
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return Manifest(max(numbers), json.loads(text))
+
+
+def commit_manifest(spark: SparkSession, root: str, after: Manifest, tables: dict[str, dict]) -> None:
+    """Make ``tables`` the lake's next version.
+
+    Fails, leaving the lake as it is, if another run has published since
+    ``after`` was read.
+    """
+    fs, folder, jvm = _fs(spark, f"{root}/manifests")
+    fs.mkdirs(folder)
+    written = jvm.org.apache.hadoop.fs.Path(folder, f"{uuid.uuid4().hex}.tmp")
+    stream = fs.create(written, False)
+    try:
+        stream.writeBytes(json.dumps(tables))
+    finally:
+        stream.close()
+    final = jvm.org.apache.hadoop.fs.Path(folder, f"{after.number + 1:012d}.json")
+    if fs.exists(final) or not fs.rename(written, final):
+        raise RuntimeError(f"the lake at {root} was changed by another run; run again")
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and change times of all files under ``paths``; contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")
+    ).first()
+    return f"{row.n}:{row.h}"

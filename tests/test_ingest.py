@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import io
 
-from notilake.sources.inputs import NOTIFICATION_COLUMNS
+from notilake.plans import lake
+from notilake.sources.inputs import NOTIFICATION_COLUMNS, load_input
 from notilake.sources.lines import ingest_lines
 
 # Made-up delivery lines for the test: a comma file with a byte-order mark,
@@ -43,6 +44,9 @@ def expected(sep_for):
         for n, line in lines.items():
             if n == 1 or not line.strip():
                 continue
+            if len(names) < 3:
+                bad.add((f, n))
+                continue
             fields = next(csv.reader(io.StringIO(line.rstrip("\r")), delimiter=sep))
             if len(fields) != len(names):
                 bad.add((f, n))
@@ -89,3 +93,28 @@ def test_semicolon_file(spark):
 def test_rows_do_not_depend_on_selected_columns(spark):
     result = run(spark, ",")
     assert result.rows.select("file_name").count() == result.rows.count()
+
+
+def test_each_file_with_its_own_separator(spark):
+    rows = {(r.file_name, r.line_no): r for r in run(spark, None).rows.collect()}
+    assert set(rows) == {("a.csv", 2), ("a.csv", 3), ("a.csv", 7), ("b.csv", 2)}
+    assert rows[("b.csv", 2)].CO_UNI_NOT == "2000003" and rows[("a.csv", 2)].OUTRO_DES == "tosse, febre"
+
+
+def test_lake_from_files_accounts_for_every_line(spark, small_root, tmp_path):
+    inputs, out = str(tmp_path / "in"), str(tmp_path / "out")
+    note = load_input(spark, small_root, "notifications").where(
+        "CO_UNI_NOT IS NOT NULL AND SG_UF_NOT IS NOT NULL AND ID_MUNICIP IS NOT NULL").first()
+    # Made-up file with one real city, one unknown city, a short line and a blank one; and one without a header.
+    row = f"{note.CO_UNI_NOT};{note.SG_UF_NOT};{note.ID_MUNICIP}"
+    lines = [("x.csv", 1, "CO_UNI_NOT;SG_UF_NOT;ID_MUNICIP"), ("x.csv", 2, row), ("x.csv", 3, "1;??;NENHUMA"),
+             ("x.csv", 4, "1;2"), ("x.csv", 5, " "), ("y.csv", 2, row), ("z.csv", 1, "A;B"), ("z.csv", 2, "1;2")]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(
+        f"{inputs}/notification_lines.parquet")
+    for name in lake.PLACE_INPUTS:
+        spark.read.parquet(f"{small_root}/{name}.parquet").write.parquet(f"{inputs}/{name}.parquet")
+    report = {r.file_name: tuple(r)[1:] for r in lake.build_lake_from_files(spark, inputs, out).collect()}
+    n_known = lake.read_lake_table(spark, out, "characteristics").count()
+    assert n_known >= 1
+    assert report == {"x.csv": (";", 4, 1, 1, 2, n_known), "y.csv": (None, 1, 0, 1, 0, 0), "z.csv": (None, 1, 0, 1, 0, 0)}
+    assert {r.file_name for r in lake.read_lake_table(spark, out, "refused_files").collect()} == {"y.csv", "z.csv"}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from notilake.operators import quality
 from notilake.plans import lake
 from notilake.plans.lake_sql import with_lake
+from notilake.sources import storage
 
 EXPECTED_COLUMNS = {"geographic_info": 18, "health_units": 6, "illness": 18, "characteristics": 21}
 
@@ -55,16 +55,20 @@ def test_ids_unique_and_shared(spark, built):
     assert same_date.where(~F.col("dt_notification").eqNullSafe(F.col("d"))).count() == 0
 
 
-def test_characteristics_partitioned_by_state(built):
+def test_one_state_reads_its_partition_only(spark, built):
     out, _ = built
-    parts = os.listdir(os.path.join(out, "characteristics"))
-    assert any(p.startswith("nm_fed_unit_not=") for p in parts)
+    facts = lake.read_lake_table(spark, out, "characteristics")
+    state = facts.select("nm_fed_unit_not").first()[0]
+    files = facts.where(F.col("nm_fed_unit_not") == state).select(F.input_file_name()).distinct().collect()
+    assert files and all(f"nm_fed_unit_not={state}/" in f[0] for f in files)
+    plan = facts.where(F.col("nm_fed_unit_not") == state)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(nm_fed_unit_not" in plan
 
 
 def test_rerun_after_stop_equals_clean_run(spark, small_root, built):
     clean_out, clean_report = built
     out = tempfile.mkdtemp(prefix="lake-rerun-", dir="/tmp")
-    report = lake.rerun_lake_after_stop(spark, small_root, out, stop_after=3)
+    report = lake.rerun_lake_after_stop(spark, small_root, out)
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, clean_report.collect()))
     for table in ("geographic_info", "health_units"):
         a = lake.read_lake_table(spark, out, table)
@@ -76,11 +80,52 @@ def test_rerun_after_stop_equals_clean_run(spark, small_root, built):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_stopped_run_leaves_no_final_tables(spark, small_root):
-    out = tempfile.mkdtemp(prefix="lake-stop-", dir="/tmp")
-    with pytest.raises(InterruptedError):
-        lake.refresh_tables(spark, small_root, out, lake.LAKE_TABLES, stop_after=2)
-    assert not any(os.path.exists(os.path.join(out, t)) for t in lake.LAKE_TABLES)
+STEPS = [lake.SOURCE_TABLE, "geographic_info", "health_units", "illness", "characteristics", "checks"]
+
+
+def test_stop_after_any_step_leaves_the_old_lake(spark, small_root, built):
+    out, _ = built
+    before = storage.read_manifest(spark, out)
+    for step in STEPS:
+        def stop(name, step=step):
+            if name == step:
+                raise InterruptedError(name)
+        with pytest.raises(InterruptedError):
+            lake.build_lake(spark, small_root, out, on_step=stop)
+        assert storage.read_manifest(spark, out) == before
+    assert all(lake.read_lake_table(spark, out, t).count() > 0 for t in lake.LAKE_TABLES)
+
+
+def test_failed_checks_publish_nothing(spark, small_root, tmp_path):
+    empty = str(tmp_path / "in")
+    for name in ["notifications", *lake.PLACE_INPUTS]:
+        rows = spark.read.parquet(f"{small_root}/{name}.parquet")
+        (rows.limit(0) if name == "notifications" else rows).write.parquet(f"{empty}/{name}.parquet")
+    out = str(tmp_path / "out")
+    with pytest.raises(ValueError, match="illness"):
+        lake.build_lake(spark, empty, out)
+    assert storage.read_manifest(spark, out).tables == {}
+
+
+def test_two_runs_at_once_do_not_mix(spark, small_root, tmp_path):
+    first, second = lake.LakeRun(spark, str(tmp_path)), lake.LakeRun(spark, str(tmp_path))
+    first.publish()
+    with pytest.raises(RuntimeError, match="another run"):
+        second.publish()
+
+
+def test_single_build_keeps_published_ids(spark, small_root, mid_root, tmp_path):
+    out = str(tmp_path)
+    lake.build_lake(spark, small_root, out)
+    source = storage.read_manifest(spark, out).tables[lake.SOURCE_TABLE]
+    lake.build_illness(spark, small_root, out)
+    assert storage.read_manifest(spark, out).tables[lake.SOURCE_TABLE] == source
+    # Other notifications: everything that carries ids follows.
+    n = lake.build_illness(spark, mid_root, out).count()
+    assert n == spark.read.parquet(f"{mid_root}/notifications.parquet").count()
+    chars, ill = (lake.read_lake_table(spark, out, t) for t in ("characteristics", "illness"))
+    same = chars.join(ill, ["notification_id", "dt_notification"], "left_anti").where("dt_notification IS NOT NULL")
+    assert same.count() == 0 and chars.count() > n / 2
 
 
 def test_checks_fail_on_bad_tables(spark):
