@@ -40,6 +40,8 @@ REACH = MIN_RUN // 2 - 1
 # takes two equal shingles at one distance, so one function is enough to have a stretch verified.
 SEEDS = [0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
 MIN_AGREEING = 1
+# Bits of a shingle's place: a text holds at most 2 GB and a word with its space takes two bytes.
+PLACE_BITS = 30
 MIX = 0x9E3779B97F4A7C15
 # One changed word changes five shingles, so matches this far apart still belong together.
 MAX_GAP = 2 * SHINGLE_WORDS
@@ -84,25 +86,39 @@ def compact_windows(hashes: np.ndarray, least: int = MIN_RUN) -> Iterator[tuple[
         path.append((node, (path[-1][0] & 0xFFFFFFFF) + 1 if path else 0))
 
 
-def anchored_windows(found: np.ndarray, seed: int) -> Iterator[tuple[int, int, int]]:
-    """(anchor, first, last) of the compact windows under one hash function.
+def mixed_keys(left: np.ndarray, right: np.ndarray, seed: int) -> np.ndarray:
+    """One 64-bit key for each pair of hashes; the order within a pair matters."""
+    keys = (left ^ np.uint64(seed)) * np.uint64(MIX)
+    keys ^= keys >> np.uint64(32)
+    keys = (keys ^ right) * np.uint64(MIX)
+    return keys ^ (keys >> np.uint64(29))
+
+
+def anchored_windows(found: np.ndarray, function: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors and spans of the compact windows under one hash function.
 
     An anchor is a window's minimum together with the shingle ``REACH`` before
     or after it.  One of the two lies in every passage around the minimum, and
     both together set a passage apart from short phrases that many texts share.
+    A span packs the function and the window's first and last shingle into one number.
     """
+    seed = SEEDS[function]
     hashes = (found ^ np.uint64(seed)) * np.uint64(MIX)
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(MIX)
-    for first, center, last in compact_windows(hashes):
-        for near in (center - REACH, center + REACH):
-            if first <= near <= last:
-                # The order of the two tells on which side the second lies.
-                ends = found[[center, near]] if near > center else ~found[[center, near]]
-                yield xxhash.xxh64_intdigest(ends.tobytes(), seed) - (1 << 63), first, last
+    first, center, last = np.array(list(compact_windows(hashes)), dtype=np.int64).reshape(-1, 3).T
+    spans = (function << 2 * PLACE_BITS) | (first << PLACE_BITS) | last
+    anchors, kept = [], []
+    for step in (-REACH, REACH):
+        inside = (first <= center + step) & (center + step <= last)
+        ends = found[center[inside]], found[center[inside] + step]
+        # The order of the two tells on which side the second lies.
+        anchors.append(mixed_keys(*ends[::1 if step > 0 else -1], seed ^ (step > 0)))
+        kept.append(spans[inside])
+    return np.concatenate(anchors).view(np.int64), np.concatenate(kept)
 
 
-WINDOWS = "anchor long, function int, doc_id long, first int, last int"
+WINDOWS = "anchor long, doc_id long, span long"
 
 
 def document_windows(docs: DataFrame) -> DataFrame:
@@ -111,38 +127,37 @@ def document_windows(docs: DataFrame) -> DataFrame:
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                rows = []
+                parts = [np.empty((3, 0), dtype=np.int64)]
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(start, 500).columns)):
                     found = shingles(text)
-                    for f, seed in enumerate(SEEDS):
-                        rows += [(key, f, doc_id, a, b) for key, a, b in anchored_windows(found, seed)]
-                columns = list(zip(*rows)) or [()] * 5
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
+                    if len(found) < MIN_RUN:
+                        continue
+                    for function in range(len(SEEDS)):
+                        anchors, spans = anchored_windows(found, function)
+                        parts.append(np.stack([anchors, np.full(len(anchors), doc_id), spans]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)],
-                    names=["anchor", "function", "doc_id", "first", "last"])
+                    [pa.array(c) for c in np.concatenate(parts, axis=1)], names=["anchor", "doc_id", "span"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(made, WINDOWS)
 
 
 def candidate_pairs(windows: DataFrame) -> DataFrame:
     """Pairs of a document and an earlier one that share anchors under enough functions: (doc_id, origin_id, shared)."""
-    origins = windows.groupBy("anchor").agg(
-        F.min("doc_id").alias("origin_id"), F.max("doc_id").alias("latest")
-    ).where("origin_id < latest").drop("latest")
+    origins = windows.groupBy("anchor").agg(F.min("doc_id").alias("origin_id"))
     links = windows.join(origins, "anchor").where("doc_id > origin_id")
     return links.groupBy("doc_id", "origin_id").agg(
-        F.collect_list(F.struct("function", "first", "last")).alias("shared"),
-        F.expr("bit_or(shiftleft(1, function))").alias("functions"),
+        F.collect_list("span").alias("shared"),
+        F.expr(f"bit_or(shiftleft(1, CAST(shiftright(span, {2 * PLACE_BITS}) AS INT)))").alias("functions"),
     ).where(F.bit_count("functions") >= MIN_AGREEING).drop("functions")
 
 
-def agreed(shared: Iterable[dict], size: int) -> np.ndarray:
+def agreed(shared: Iterable[int], size: int) -> np.ndarray:
     """Which shingles of a document lie in shared windows of enough hash functions."""
+    spans = np.array(shared, dtype=np.int64)
+    function, place = spans >> 2 * PLACE_BITS, (1 << PLACE_BITS) - 1
     covered = np.zeros((len(SEEDS), size + 1), dtype=np.int32)
-    for window in shared:
-        covered[window["function"], window["first"]] += 1
-        covered[window["function"], window["last"] + 1] -= 1
+    np.add.at(covered, (function, (spans >> PLACE_BITS) & place), 1)
+    np.add.at(covered, (function, (spans & place) + 1), -1)
     return (np.cumsum(covered, axis=1)[:, :-1] > 0).sum(axis=0) >= MIN_AGREEING
 
 
@@ -151,7 +166,7 @@ def runs(at: np.ndarray, gap: int) -> Iterator[np.ndarray]:
     return (part for part in np.split(at, np.flatnonzero(np.diff(at) > gap) + 1) if len(part))
 
 
-def shared_passages(text: np.ndarray, origin: np.ndarray, shared: Iterable[dict]) -> list[tuple[int, int, int, int]]:
+def shared_passages(text: np.ndarray, origin: np.ndarray, shared: Iterable[int]) -> list[tuple[int, int, int, int]]:
     """Verified passages as word ranges, ends exclusive: (first, stop) in the text and (first, stop) in the origin.
 
     A passage is a run of shingles that all occur in the origin, or one with
