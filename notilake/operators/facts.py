@@ -8,18 +8,20 @@ on ``key_city_not = key_3``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notilake.functions import (
     FLAG_SOURCES,
     clean_text,
+    decode_yes_no,
     lenient_int,
     notification_city_key,
     parse_day_first_date,
 )
 from notilake.functions.flags import flag_from_code
 from notilake.operators.geography import CITY_LOOKUP_COLUMNS
+from notilake.operators.relational import count_true
 
 ILLNESS_COLUMNS = (
     ["notification_id", "dt_notification"] + [f for f, _ in FLAG_SOURCES] + ["res_covid19_test"]
@@ -99,18 +101,35 @@ def build_health_units(notifications: DataFrame) -> DataFrame:
     with a map-side partial step, so a unit holding a large share of the
     rows is reduced before the shuffle.
     """
-    return (
-        notifications.select(
-            lenient_int("CO_UNI_NOT").alias("id_health_unit"),
-            clean_text("ID_UNIDADE").alias("nm_health_unit"),
-            clean_text("ID_MUNICIP").alias("nm_city"),
-            lenient_int("CO_MUN_NOT").alias("id_city"),
-            lenient_int("CO_REGIONA").alias("id_region"),
-            clean_text("ID_REGIONA").alias("nm_region"),
-        )
-        .where(F.col("id_health_unit").isNotNull())
-        .distinct()
-    )
+    return notifications.select(*_unit_columns()).where(F.col("id_health_unit").isNotNull()).distinct()
+
+
+def _unit_columns() -> list[Column]:
+    return [
+        lenient_int("CO_UNI_NOT").alias("id_health_unit"),
+        clean_text("ID_UNIDADE").alias("nm_health_unit"),
+        clean_text("ID_MUNICIP").alias("nm_city"),
+        lenient_int("CO_MUN_NOT").alias("id_city"),
+        lenient_int("CO_REGIONA").alias("id_region"),
+        clean_text("ID_REGIONA").alias("nm_region"),
+    ]
+
+
+def unit_activity(notifications: DataFrame, city_lookup: DataFrame) -> DataFrame:
+    """Each row of ``health_units`` with its rows of the patient fact: n_notifications, n_flagged, n_known.
+
+    Notifications are counted per unit and reported place first, so they are
+    read once and the join sees few rows.
+    """
+    place = notification_city_key(clean_text("SG_UF_NOT"), clean_text("ID_MUNICIP"))
+    reported = notifications.select(
+        *_unit_columns(), place.alias("key_3"), decode_yes_no("SURTO_SG").alias("flag")
+    ).where(F.col("id_health_unit").isNotNull()).groupBy(*HEALTH_UNIT_COLUMNS, "key_3").agg(
+        F.count(F.lit(1)).alias("n_notifications"), count_true("flag").alias("n_flagged"), F.count("flag").alias("n_known"))
+    known = city_lookup.select("key_3", F.lit(1).alias("known"))
+    kept = reported.join(known, "key_3", "left")
+    return kept.groupBy(*HEALTH_UNIT_COLUMNS).agg(*[
+        F.sum(F.col(c) * F.coalesce("known", F.lit(0))).alias(c) for c in ("n_notifications", "n_flagged", "n_known")])
 
 
 def lookup_for_facts(city_lookup: DataFrame, key: str = "key_3") -> DataFrame:

@@ -4,6 +4,10 @@ Every grouped job aggregates with a map-side partial step, so a state or
 city holding a large share of the rows is reduced inside each task before
 the shuffle.  "Flagged" means the outbreak-suspicion flag ``fl_covid19``,
 a suspected case, never a confirmed one.
+
+The functions of ``facts`` take the patient fact of a written lake
+(``lake.read_lake_table``), where a filter on state reads that state's files
+only; the jobs below them define the same fact over the raw inputs.
 """
 
 from __future__ import annotations
@@ -17,56 +21,44 @@ from notilake.plans.lake_sql import FLAGGED_SUMMARY_SQL, with_lake
 from notilake.plans.model import Lake
 
 
-def notifications_by_state(spark: SparkSession, root: str) -> DataFrame:
+BY_UNIT_COLUMNS = ["id_health_unit", "nm_health_unit", "n_notifications", "n_flagged", "n_known", "flagged_rate"]
+
+
+def by_state(facts: DataFrame) -> DataFrame:
     """Notifications, flagged count and flagged share per state."""
-    facts = Lake(spark, root).characteristics
     return facts.groupBy("nm_fed_unit_not").agg(*flagged_summary())
 
 
-def notifications_by_city(spark: SparkSession, root: str) -> DataFrame:
+def by_city(facts: DataFrame) -> DataFrame:
     """Per state and city (city names repeat across states)."""
-    facts = Lake(spark, root).characteristics
     return facts.groupBy("nm_fed_unit_not", "nm_city_not").agg(*flagged_summary())
 
 
-def notifications_by_health_unit(spark: SparkSession, root: str) -> DataFrame:
-    """Per health unit, labelled with the least of its spellings.
-
-    Counts come from the facts alone and names from the unit dimension
-    reduced to one row per id, so several spellings never multiply counts.
-    """
-    lake = Lake(spark, root)
-    counts = lake.characteristics.groupBy("id_health_unit").agg(*flagged_summary())
-    names = lake.health_units.groupBy("id_health_unit").agg(F.min("nm_health_unit").alias("nm_health_unit"))
-    return counts.join(names, "id_health_unit", "left").select(
-        "id_health_unit", "nm_health_unit", "n_notifications", "n_flagged", "n_known", "flagged_rate"
-    )
+def by_health_unit(facts: DataFrame, health_units: DataFrame) -> DataFrame:
+    """Per health unit, labelled with the least of its spellings in ``health_units``."""
+    names = health_units.groupBy("id_health_unit").agg(F.min("nm_health_unit").alias("nm_health_unit"))
+    counts = facts.groupBy("id_health_unit").agg(*flagged_summary())
+    return counts.join(names, "id_health_unit", "left").select(*BY_UNIT_COLUMNS)
 
 
-def flagged_rate_by_pregnancy(spark: SparkSession, root: str) -> DataFrame:
+def by_pregnancy(facts: DataFrame) -> DataFrame:
     """Flagged share among women (``cod_sex`` exactly ``F``) by pregnancy code."""
-    facts = Lake(spark, root).characteristics
     return facts.where(F.col("cod_sex") == "F").groupBy("qrt_pregnant").agg(*flagged_summary())
 
 
-def flagged_rate_by_schooling(spark: SparkSession, root: str) -> DataFrame:
+def by_schooling(facts: DataFrame) -> DataFrame:
     """Flagged share per raw schooling code."""
-    return Lake(spark, root).characteristics.groupBy("cod_schooling").agg(*flagged_summary())
+    return facts.groupBy("cod_schooling").agg(*flagged_summary())
 
 
-def flagged_rate_by_profession(spark: SparkSession, root: str) -> DataFrame:
+def by_profession(facts: DataFrame) -> DataFrame:
     """Flagged share per profession as reported (each spelling its own group)."""
-    return Lake(spark, root).characteristics.groupBy("cod_profession").agg(*flagged_summary())
+    return facts.groupBy("cod_profession").agg(*flagged_summary())
 
 
-def flagged_rate_by_age(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
+def by_age(facts: DataFrame, width: int = 10) -> DataFrame:
     """Flagged share per band of completed years of age at notification."""
-    facts = Lake(spark, root).characteristics
-    return (
-        facts.withColumn("age_band", age_band("dt_birth", "dt_notification", width))
-        .groupBy("age_band")
-        .agg(*flagged_summary())
-    )
+    return facts.groupBy(age_band("dt_birth", "dt_notification", width).alias("age_band")).agg(*flagged_summary())
 
 
 def _sample_corr(x, y):
@@ -77,9 +69,8 @@ def _sample_corr(x, y):
     return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
 
 
-def notifications_vs_geography(spark: SparkSession, root: str) -> DataFrame:
+def against_geography(facts: DataFrame) -> DataFrame:
     """Correlation of notifications per city with population, area and perimeter."""
-    facts = Lake(spark, root).characteristics
     cities = facts.groupBy("key_city_not", "pop_est", "location_area", "location_perimeter").agg(
         F.count(F.lit(1)).cast("double").alias("n")
     )
@@ -91,6 +82,50 @@ def notifications_vs_geography(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def notifications_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`by_state` over the raw inputs."""
+    return by_state(Lake(spark, root).characteristics)
+
+
+def notifications_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`by_city` over the raw inputs."""
+    return by_city(Lake(spark, root).characteristics)
+
+
+def notifications_by_health_unit(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`by_health_unit` over the raw inputs, read once for counts and names."""
+    totals = [F.sum(c).alias(c) for c in ("n_notifications", "n_flagged", "n_known")]
+    units = Lake(spark, root).unit_activity.groupBy("id_health_unit").agg(
+        F.min("nm_health_unit").alias("nm_health_unit"), *totals)
+    return units.where("n_notifications > 0").withColumn(
+        "flagged_rate", ratio(F.col("n_flagged"), F.col("n_known"))).select(*BY_UNIT_COLUMNS)
+
+
+def flagged_rate_by_pregnancy(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`by_pregnancy` over the raw inputs."""
+    return by_pregnancy(Lake(spark, root).characteristics)
+
+
+def flagged_rate_by_schooling(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`by_schooling` over the raw inputs."""
+    return by_schooling(Lake(spark, root).characteristics)
+
+
+def flagged_rate_by_profession(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`by_profession` over the raw inputs."""
+    return by_profession(Lake(spark, root).characteristics)
+
+
+def flagged_rate_by_age(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
+    """:func:`by_age` over the raw inputs."""
+    return by_age(Lake(spark, root).characteristics, width)
+
+
+def notifications_vs_geography(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`against_geography` over the raw inputs."""
+    return against_geography(Lake(spark, root).characteristics)
+
+
 def notification_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Notifications per 100,000 estimated inhabitants of each notified city."""
     facts = Lake(spark, root).characteristics

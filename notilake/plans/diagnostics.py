@@ -172,17 +172,9 @@ def district_join_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def unit_join_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Units with several spellings and the rows a plain join on them would repeat."""
-    lake = Lake(spark, root)
-    multi = lake.health_units.groupBy("id_health_unit").agg(F.count(F.lit(1)).alias("n_unit_rows")).where(
-        F.col("n_unit_rows") > 1
-    )
-    facts = lake.characteristics.groupBy("id_health_unit").agg(F.count(F.lit(1)).alias("n_facts"))
-    out = multi.join(facts, "id_health_unit", "left")
-    n_facts = F.coalesce("n_facts", F.lit(0)).cast("bigint")
-    return out.select(
-        "id_health_unit", "n_unit_rows", n_facts.alias("n_facts"),
-        (n_facts * F.col("n_unit_rows")).cast("bigint").alias("n_facts_joined"),
-    )
+    units = Lake(spark, root).unit_activity.groupBy("id_health_unit").agg(
+        F.count(F.lit(1)).alias("n_unit_rows"), F.sum("n_notifications").alias("n_facts"))
+    return units.where("n_unit_rows > 1").withColumn("n_facts_joined", F.col("n_facts") * F.col("n_unit_rows"))
 
 
 def unmatched_notification_cities(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,11 @@ class Lake:
     def health_units(self) -> DataFrame:
         return facts.build_health_units(self.raw("notifications"))
 
+    @cached_property
+    def unit_activity(self) -> DataFrame:
+        """Health units with their counts in the patient fact."""
+        return facts.unit_activity(self.raw("notifications"), self.city_lookup)
+
     @cached_property
     def illness(self) -> DataFrame:
         return facts.build_illness(self.notifications)

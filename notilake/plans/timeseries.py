@@ -2,9 +2,9 @@
 
 Facts are first reduced to one row per (state, day) or (state, week);
 windows then run partitioned by state over those few hundred rows per
-state, never over individual notifications.  Calendars of missing days
-or weeks are generated per state with ``sequence`` between the state's
-first and last date, so zero days cost one row each.
+state, never over individual notifications.  Missing days or
+weeks are generated with ``sequence`` from one that is present to the next,
+so a day without notifications costs one row and no second pass.
 """
 
 from __future__ import annotations
@@ -40,21 +40,19 @@ def _daily(facts: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(counts: DataFrame, time_col: str, step_days: int) -> DataFrame:
-    """Every day (or week) from each state's first to last period."""
-    span = counts.groupBy("nm_fed_unit_not").agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
-    step = F.expr(f"INTERVAL {step_days} DAYS")
-    return span.select(
-        "nm_fed_unit_not", F.explode(F.sequence("lo", "hi", step)).alias(time_col)
-    )
+def _fill_gaps(counts: DataFrame, time_col: str, step_days: int, count_col: str) -> DataFrame:
+    """``counts`` with a row of 0 for each missing day (or week) between a state's first and last."""
+    following = F.lead(time_col).over(Window.partitionBy("nm_fed_unit_not").orderBy(time_col))
+    gap = counts.withColumn("_until", F.coalesce(F.date_sub(following, step_days), time_col))
+    days = F.sequence(time_col, "_until", F.expr(f"INTERVAL {step_days} DAYS"))
+    return gap.select("nm_fed_unit_not", count_col, F.posexplode(days).alias("_after", time_col)).select(
+        "nm_fed_unit_not", time_col, F.when(F.col("_after") == 0, F.col(count_col)).otherwise(0).alias(count_col))
 
 
 def daily_moving_average_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts per state, zero days included, with a trailing 7-day average."""
     daily = _daily(_dated_facts(spark, root, require_state=True))
-    filled = _calendar(daily, "day", 1).join(daily, ["nm_fed_unit_not", "day"], "left").select(
-        "nm_fed_unit_not", "day", F.coalesce("n_day", F.lit(0)).cast("bigint").alias("n_day")
-    )
+    filled = _fill_gaps(daily, "day", 1, "n_day")
     w = Window.partitionBy("nm_fed_unit_not").orderBy("day").rowsBetween(-6, 0)
     return filled.withColumn("avg_7d", F.sum("n_day").over(w) / F.lit(7.0))
 
@@ -74,9 +72,7 @@ def week_over_week_growth_by_state(spark: SparkSession, root: str) -> DataFrame:
     weekly = facts.groupBy("nm_fed_unit_not", week_start_sunday("dt_notification").alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_week")
     )
-    filled = _calendar(weekly, "week_start", 7).join(weekly, ["nm_fed_unit_not", "week_start"], "left").select(
-        "nm_fed_unit_not", "week_start", F.coalesce("n_week", F.lit(0)).cast("bigint").alias("n_week")
-    )
+    filled = _fill_gaps(weekly, "week_start", 7, "n_week")
     w = Window.partitionBy("nm_fed_unit_not").orderBy("week_start")
     prev = F.lag("n_week").over(w)
     return filled.withColumn("n_prev_week", prev).withColumn(

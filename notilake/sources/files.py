@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from notilake.sources.storage import setting
+
 _TRIM = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
 
@@ -40,15 +42,8 @@ def stage_csv_files(spark: SparkSession, glob: str, out: str, sep: str = ",") ->
     Column pruning of the CSV parser is off during the write, then set back
     to its previous value; the written table is returned.
     """
-    previous = spark.conf.get(_CSV_PRUNING, None)
-    spark.conf.set(_CSV_PRUNING, "false")
-    try:
+    with setting(spark, _CSV_PRUNING, "false"):
         read_csv_drop_malformed(spark, glob, sep).write.mode("overwrite").parquet(out)
-    finally:
-        if previous is None:
-            spark.conf.unset(_CSV_PRUNING)
-        else:
-            spark.conf.set(_CSV_PRUNING, previous)
     return spark.read.parquet(out)
 
 

@@ -23,6 +23,9 @@ from notilake.sources.inputs import NOTIFICATION_COLUMNS
 
 NOTIFICATION_SCHEMA = StructType([StructField(c, StringType()) for c in NOTIFICATION_COLUMNS])
 SECONDS_PER_DAY = 86_400
+# State that grows with the distinct rows seen belongs on disk; Spark's default store holds it in memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LINE_SCHEMA = StructType([
     StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType()),
 ])
@@ -71,41 +74,35 @@ def stream_notifications_by_state(spark: SparkSession, source: str, out: str, ch
 
 # --- distinct rows --------------------------------------------------------------
 
-def row_fingerprint() -> F.Column:
-    """SHA-256 of the whole row as JSON (NULL fields omitted, so NULL differs from empty)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in NOTIFICATION_COLUMNS])), 256)
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Rows that no earlier micro-batch held, each once.
 
-
-def _batches_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows written by earlier micro-batches under ``path/batch_id=<n>``."""
-    if not storage.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).where(
-        F.col("batch_id") < batch_id
-    ).drop("batch_id")
+    All rows of a micro-batch share its timestamp, so a row is new when its
+    first and last arrival are the same.  Copies are reduced in each task before
+    the shuffle, and the state looks up only the rows that arrive.
+    """
+    arrived = F.current_timestamp()
+    return stream.withColumn("_at", arrived).groupBy(*NOTIFICATION_COLUMNS).agg(
+        F.min("_at").alias("_first"), F.max("_at").alias("_last")
+    ).where("_first = _last").select(*NOTIFICATION_COLUMNS)
 
 
 def stream_distinct_notifications(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Emit each distinct notification row once, however often it arrives.
 
-    Each micro-batch is first deduplicated on its own (an aggregate with a
-    map-side step, so a row repeated many times is reduced before any
-    shuffle), then anti-joined with the fingerprints already written.  A
-    batch writes its own ``batch_id=<n>`` folder and reads only earlier
-    ones, so a replay after a restart rewrites the same rows.
+    The rows seen so far are kept in the query's state, on the executors'
+    disks and in the checkpoint.  A batch writes its own ``batch_id=<n>``
+    folder, so a replay after a restart rewrites the same rows.
     """
-    stream = read_stream(spark, source, NOTIFICATION_SCHEMA)
-    rows_schema = ", ".join(f"`{c}` string" for c in NOTIFICATION_COLUMNS) + ", _fp string"
+    fresh = first_seen(read_stream(spark, source, NOTIFICATION_SCHEMA))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("_fp", row_fingerprint()).dropDuplicates(["_fp"])
-        seen = _batches_before(spark, out, rows_schema, batch_id).select("_fp")
-        fresh.join(seen, "_fp", "left_anti").select(*NOTIFICATION_COLUMNS, "_fp").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    run_until_caught_up(_start(stream.writeStream.foreachBatch(emit), checkpoint))
-    return spark.read.schema(rows_schema).parquet(out).select(*NOTIFICATION_COLUMNS)
+    with storage.setting(spark, STATE_STORE, DISK_STATE):
+        query = _start(fresh.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    run_until_caught_up(query)
+    return spark.read.schema(NOTIFICATION_SCHEMA).parquet(out).select(*NOTIFICATION_COLUMNS)
 
 
 # --- late-typed rows ---------------------------------------------------------------

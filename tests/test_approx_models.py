@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+from conftest import duck
 from pyspark.sql import functions as F
 
 from notilake.functions import clean_text, lenient_int
 from notilake.operators import models
 from notilake.operators.relational import add_surrogate_id
 from notilake.plans import approx, clinical
+from notilake.plans.lake_sql import with_lake
 from notilake.plans.model import Lake
 from notilake.sources.inputs import NOTIFICATION_COLUMNS
 
@@ -36,6 +38,20 @@ def test_delay_quantiles_within_rank_error(spark, mid_root):
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
 
 
+def test_age_quantiles_within_rank_error(spark, mid_root):
+    ages = {}
+    for state, age in duck(mid_root).execute(with_lake(
+            "SELECT nm_fed_unit_not, age FROM characteristics WHERE age >= 0 AND nm_fed_unit_not IS NOT NULL")).fetchall():
+        ages.setdefault(state, []).append(age)
+    got = approx.approx_age_quantiles_by_state(spark, mid_root).collect()
+    assert {r.nm_fed_unit_not: r.n_rows for r in got} == {s: len(v) for s, v in ages.items()}
+    for r in got:
+        values = sorted(ages[r.nm_fed_unit_not])
+        for q, age in ((0.25, r.age_p25), (0.5, r.age_p50), (0.75, r.age_p75)):
+            ranks = [i for i, v in enumerate(values, 1) if v == age]
+            assert ranks and min(abs(k - q * r.n_rows) for k in ranks) <= 0.01 * r.n_rows + 1
+
+
 def test_top_cities_exact_threshold(spark, small_root):
     facts = Lake(spark, small_root).characteristics
     total = facts.count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 import pytest
 from conftest import duck
@@ -34,14 +35,13 @@ def test_report_passes_with_expected_shapes(built):
     assert bound.observed <= bound.bound
 
 
-def test_tables_match_reference_counts(spark, small_root, built):
+@pytest.mark.parametrize("table", lake.LAKE_TABLES)
+def test_tables_match_reference_sql(spark, small_root, built, table):
     out, _ = built
-    con = duck(small_root)
-    for table in ("geographic_info", "health_units", "characteristics"):
-        want = con.execute(with_lake(f"SELECT count(*) FROM {table}")).fetchone()[0]
-        assert lake.read_lake_table(spark, out, table).count() == want
-    want_ill = con.execute("SELECT count(*) FROM notifications").fetchone()[0]
-    assert lake.read_lake_table(spark, out, "illness").count() == want_ill
+    got = lake.read_lake_table(spark, out, table).drop("notification_id")
+    source = "notes" if table == "illness" else table
+    want = duck(small_root).execute(with_lake(f"SELECT {', '.join(got.columns)} FROM {source}")).fetchall()
+    assert Counter(map(tuple, got.collect())) == Counter(want)
 
 
 def test_ids_unique_and_shared(spark, built):
@@ -149,9 +149,17 @@ def test_equal_counts_pass_bound(spark):
 def test_stage_geodata_round_trip(spark, small_root):
     out = tempfile.mkdtemp(prefix="geodata-", dir="/tmp")
     staged = lake.stage_geodata(spark, small_root, out)
-    back = spark.read.option("header", "true").option("inferSchema", "true").csv(f"{out}/geo_info")
-    assert back.columns == staged.columns
-    assert back.count() == staged.count()
+    clean = {c: f"lower(regexp_replace({c}, '[^A-Za-z]', '', 'g'))" for c in
+             ("GRANDES_RE", "NOME_UF", "NOME_MESOR", "NOME_MICRO", "NOME_MUNIC")}
+    numbers = ["CODIGO_UF", "xcoord", "ycoord", "area_perimeter_area", "area_perimeter_perimeter"]
+    con = duck(small_root)
+    want = con.execute(
+        f"SELECT {clean['NOME_UF']} || {clean['NOME_MICRO']}, {clean['NOME_UF']}, {', '.join(numbers)} FROM coordinates WHERE "
+        + " AND ".join([f"{c} <> ''" for c in clean.values()] + [f"{c} IS NOT NULL" for c in [*numbers, "CODIGO_MUN"]])).fetchall()
+    assert Counter(map(tuple, staged.collect())) == Counter(want)
+    back = spark.read.schema(staged.schema).option("header", "true").csv(f"{out}/geo_info")
+    assert Counter(map(tuple, back.collect())) == Counter(want)
     pop = spark.read.option("header", "true").csv(f"{out}/demographic_info")
     assert pop.columns == ["fed_unit", "fu_code", "city_code", "city_name", "pop_est"]
-    assert staged.where(F.col("key").rlike("[^a-z]")).count() == 0
+    rows = con.execute(with_lake("SELECT uf, cod_uf, cod_munic, city_name, raw_pop FROM poprows")).fetchall()
+    assert Counter(map(tuple, pop.collect())) == Counter(r for r in rows if None not in r)

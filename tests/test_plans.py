@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from notilake.plans import analytics, clinical, timeseries
+from notilake.plans import analytics, clinical, diagnostics, timeseries
 from notilake.plans.model import Lake
 
 
@@ -41,3 +41,11 @@ def test_windows_are_partitioned(spark, small_root):
         plan = plan_of(job(spark, small_root))
         windows = [line for line in plan.splitlines() if "Window [" in line]
         assert windows and all("nm_fed_unit_not" in line for line in windows)
+
+
+@pytest.mark.parametrize("job", [
+    analytics.notifications_by_health_unit, diagnostics.unit_join_fanout,
+    timeseries.week_over_week_growth_by_state, timeseries.daily_moving_average_by_state,
+], ids=lambda j: j.__name__)
+def test_notifications_are_read_once(spark, small_root, job):
+    assert plan_of(job(spark, small_root)).count("notifications.parquet") == 1

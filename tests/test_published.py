@@ -38,6 +38,26 @@ def test_bulletins_agree_with_the_single_questions(spark, small_root, lake_root)
     assert rows_of(alone) == rows_of(got.where(F.col("state") == state))
 
 
+QUESTIONS = [
+    (analytics.by_state, analytics.notifications_by_state), (analytics.by_city, analytics.notifications_by_city),
+    (analytics.by_pregnancy, analytics.flagged_rate_by_pregnancy),
+    (analytics.by_schooling, analytics.flagged_rate_by_schooling),
+    (analytics.by_profession, analytics.flagged_rate_by_profession), (analytics.by_age, analytics.flagged_rate_by_age),
+    (analytics.against_geography, analytics.notifications_vs_geography),
+]
+
+
+@pytest.mark.parametrize("question,job", QUESTIONS, ids=[q.__name__ for q, _ in QUESTIONS])
+def test_written_lake_answers_like_the_raw_inputs(spark, small_root, lake_root, question, job):
+    assert rows_of(question(facts_of(spark, lake_root))) == rows_of(job(spark, small_root))
+
+
+def test_written_lake_answers_per_unit(spark, small_root, lake_root):
+    units = lake.read_lake_table(spark, lake_root, "health_units")
+    got = analytics.by_health_unit(facts_of(spark, lake_root), units)
+    assert rows_of(got) == rows_of(analytics.notifications_by_health_unit(spark, small_root))
+
+
 def test_audit_counts_broken_rules(spark):
     t = {
         "illness": spark.createDataFrame([(1,), (2,), (2,), (None,)], "notification_id bigint"),

@@ -41,6 +41,19 @@ def test_zero_area_gives_null_centroid(spark):
     assert r.area == 0 and r.perimeter == pytest.approx(4) and r.centroid_x is None
 
 
+def test_centroid_consistency(spark, tmp_path):
+    # Made-up shapes: a 2 x 2 square whose exported centre is off by (3, 4), a code without shape, a repeated row.
+    square = pts((0, 0), (2, 0), (2, 2), (0, 2), (0, 0))
+    spark.createDataFrame([(1, 1, False, square), (2, 1, False, square)], RING).write.parquet(f"{tmp_path}/city_rings.parquet")
+    places = [(1.0, 4.0, 5.0, 8.0), (1.0, 4.0, 5.0, 8.0), (2.0, None, 1.0, 0.0), (3.0, 1.0, 1.0, 1.0)]
+    columns = "CODIGO_MUN double, xcoord double, ycoord double, area_perimeter_area double"
+    others = [F.lit("a").alias(c) for c in ("GRANDES_RE", "NOME_UF", "NOME_MESOR", "NOME_MICRO", "NOME_MUNIC")]
+    numbers = [F.lit(1.0).alias(c) for c in ("CODIGO_UF", "area_perimeter_perimeter")]
+    spark.createDataFrame(places, columns).select("*", *others, *numbers).write.parquet(f"{tmp_path}/coordinates.parquet")
+    got = {tuple(r) for r in spatial.centroid_consistency(spark, str(tmp_path)).collect()}
+    assert got == {(1, 4.0, 5.0, 8.0, 5.0, 0.5), (2, None, 1.0, 0.0, None, None)}
+
+
 def test_pairs_within_matches_brute_force(spark):
     rng = random.Random(5)
     points = [(f"p{i:03d}", rng.uniform(-1, 1), rng.uniform(-1, 1)) for i in range(300)]

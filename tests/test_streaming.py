@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from notilake.functions import clean_text, parse_day_first_date
 from notilake.operators import facts
 from notilake.operators.relational import add_surrogate_id
 from notilake.plans import clinical
+from notilake.sources import storage
 from notilake.sources.inputs import load_input
 from notilake.sources.lines import ingest_lines
 from notilake.streaming import jobs
@@ -47,12 +51,14 @@ def test_counts_by_state_survive_restart(spark, notes):
 
 def test_distinct_rows_once_across_restarts(spark, notes):
     src, out, ckpt = fresh("st-distinct-")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     deliver(notes, src, 3)
     jobs.stream_distinct_notifications(spark, src, out, ckpt)
     deliver(notes.limit(200), src, 1)  # the same rows delivered again
     got = jobs.stream_distinct_notifications(spark, src, out, ckpt)
     assert got.count() == notes.distinct().count()
     assert got.exceptAll(notes.distinct()).count() == 0
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == cached
 
 
 def test_late_rows_once(spark, notes):
@@ -81,9 +87,14 @@ def test_illness_append_unique_ids(spark, notes):
 def test_weekly_counts_close_weeks(spark, notes):
     src, out, ckpt = fresh("st-weekly-")
     deliver(notes, src, 4)
-    got = jobs.stream_weekly_counts_watermark(spark, src, out, ckpt, lateness_days=7)
-    assert got.where(F.dayofweek("week_start") != 1).count() == 0
-    assert got.where(F.col("n_rows") <= 0).count() == 0
+    with storage.setting(spark, "spark.sql.session.timeZone", "America/Sao_Paulo"):
+        got = rows(jobs.stream_weekly_counts_watermark(spark, src, out, ckpt, lateness_days=7))
+    typed = [(r.state, r.day) for r in notes.select(
+        F.upper(clean_text("SG_UF_NOT")).alias("state"), parse_day_first_date("DT_DIGITA").alias("day")).collect() if r.day]
+    closed = max(day for _, day in typed) - dt.timedelta(days=7)
+    counts = Counter((state, day - dt.timedelta(days=(day.weekday() + 1) % 7)) for state, day in typed)
+    want = [(*k, n) for k, n in counts.items() if k[1] + dt.timedelta(days=7) <= closed]
+    assert got == sorted(want, key=str)
 
 
 def test_line_ingest_in_any_order(spark, small_root):
