@@ -96,8 +96,8 @@ class BenchmarkIndex:
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self.grams >> np.uint64(64 - FILTER_BITS)] = True
 
-    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Item and diagonal of each q-gram that ``codes`` share with an item."""
+    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, diagonal and position of each q-gram that ``codes`` share with an item."""
         hashes = grams(codes)
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
         slot = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
@@ -105,7 +105,8 @@ class BenchmarkIndex:
         at, slot = at[true], slot[true]
         counts = self.counts[slot]
         posting = np.repeat(self.starts[slot] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return self.items[posting], np.repeat(at, counts) - self.offsets[posting]
+        at = np.repeat(at, counts)
+        return self.items[posting], at - self.offsets[posting], at
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, item id, edits, start, stop) of each place where an item occurs in a text."""
@@ -114,23 +115,27 @@ class BenchmarkIndex:
             return
         breaks = np.flatnonzero(codes == 0)
         first = np.concatenate([[0], np.cumsum([len(t.lower()) + 1 for t in texts])])
-        item, diagonal = self.shared(codes)
+        begins, ends = np.append(0, breaks + 1), np.append(breaks, len(codes))
+        item, diagonal, at = self.shared(codes)
+        # An item that lacks its first letters starts on a diagonal before its text.  So each text's diagonals are
+        # moved away from those of the text before it, far enough that no band holds q-grams of both.
+        apart = 2 * int(self.lengths.max()) + 2
+        diagonal += (np.searchsorted(breaks, at) + 1) * apart
+        moved = begins + np.arange(1, len(begins) + 1) * apart
         # Bands are twice as wide as an alignment can drift and overlap by half.
         width = self.edits[item] + 1
-        band = (diagonal + len(codes)) // width
+        band = diagonal // width
         keys = np.concatenate([item * (1 << 40) + band, item * (1 << 40) + band - 1])
         bands, hits = np.unique(keys, return_counts=True)
         regions = bands[hits >= self.bound[bands >> 40]]
         reported: set[tuple[int, int, int]] = set()
         for key in regions.tolist():
             i, most = key >> 40, int(self.edits[key >> 40])
-            start = (key & ((1 << 40) - 1)) * (most + 1) - len(codes)
-            low, high = max(0, start - most), min(len(codes), start + 2 * (most + 1) + int(self.lengths[i]) + most)
-            number = int(np.searchsorted(breaks, max(0, start + most)))
-            if number:
-                low = max(low, int(breaks[number - 1]) + 1)
-            if number < len(breaks):
-                high = min(high, int(breaks[number]))
+            start = (key & ((1 << 40) - 1)) * (most + 1)
+            number = int(np.searchsorted(moved, start + int(self.lengths[i]) + 2 * (most + 1), side="right")) - 1
+            start -= (number + 1) * apart
+            low = max(int(begins[number]), start - most)
+            high = min(int(ends[number]), start + 2 * (most + 1) + int(self.lengths[i]) + most)
             region = codes[low:high]
             if len(region) < self.lengths[i] - most:
                 continue

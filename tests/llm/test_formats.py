@@ -78,6 +78,15 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_do_not_depend_on_the_texts_beside():
+    items = {i: prose(400 + i, 30) for i in range(20)}
+    index = decontamination.BenchmarkIndex(list(items.items()))
+    cut = [item.split(None, 1)[1] + " " + prose(500 + i, 20) for i, item in items.items()]
+    alone = [{i for _, i, *_ in index.search([text])} for text in cut]
+    assert alone == [{i} for i in items]
+    assert {(n, i) for n, i, *_ in index.search(cut)} == {(i, i) for i in items}
+
+
 def test_edits_equal_full_alignment():
     rnd = np.random.default_rng(1)
     for _ in range(60):
