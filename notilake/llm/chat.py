@@ -6,7 +6,8 @@ are merged with the message before them, given another role, or
 separated by an empty message.  Dynamic programming over the states of that
 automaton finds the cheapest repair of the whole conversation.
 
-Conversations of any length are repaired in blocks of turns.  The costs of
+Conversations of any length are repaired in blocks of turns, cut from one
+distributed sort so that no block is larger, whatever the turns' numbers.  The costs of
 getting through a block from any state to any other form a small matrix, a
 conversation's matrices are chained to find where its cheapest path enters
 and leaves each block, and every block then settles its own turns.
@@ -27,6 +28,8 @@ from notilake.llm.tables import load
 from notilake.sources import storage
 
 BLOCK_TURNS = 1000
+# Characters of a text by which turns with one number and role are dealt to the tasks of the sort.
+DEALT_CHARS = 256
 
 ROLES = ["system", "user", "assistant"]
 ALIASES = {"human": "user", "prompter": "user", "bot": "assistant", "gpt": "assistant", "model": "assistant", "ai": "assistant"}
@@ -155,6 +158,23 @@ def repaired_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(out, schema)
 
 
+def in_blocks(turns: DataFrame) -> DataFrame:
+    """The turns with a ``place`` in the order of all and a ``block`` of at most ``BLOCK_TURNS`` places, written once.
+
+    Places rise over the whole table and are gapless within a task of the sort, so
+    neither missing ids nor repeated turn numbers make a block larger.
+    """
+    start = F.left("text", F.lit(DEALT_CHARS))
+    # Turns that are equal throughout can go to any task; longer texts with the same start come after them.
+    spread = F.when(F.coalesce(F.length("text"), F.lit(0)) <= DEALT_CHARS, F.monotonically_increasing_id())
+    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text", spread.alias("spread"))
+    placed = rows.repartitionByRange("conv_id", "turn", "role", start, F.asc_nulls_last("spread")).sortWithinPartitions(
+        "conv_id", "turn", "role", "text").drop("spread").withColumn("place", F.monotonically_increasing_id())
+    path = storage.scratch_dir(turns.sparkSession, "conversations")
+    placed.withColumn("block", F.floor(F.col("place") / BLOCK_TURNS)).write.parquet(path)
+    return turns.sparkSession.read.parquet(path)
+
+
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """Each turn with its repaired role and its part of the rendered conversation.
 
@@ -165,12 +185,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     conversation.
     """
     storage.checkpoint_root(turns.sparkSession)
-    rows = turns.select(
-        F.col("conv_id").cast("long"), F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS).cast("long").alias("block"),
-        F.col("turn").cast("long"), "role", "text",
-    )
-    order = ["conv_id", "block", "turn", "role", "text"]
-    in_order = rows.repartition("conv_id", "block").sortWithinPartitions(*order)
+    rows = in_blocks(turns)
+    order = ["conv_id", "block", "place"]
+    in_order = rows.select(*order, "role").repartition("conv_id", "block").sortWithinPartitions(*order)
     costs = in_order.mapInArrow(block_costs, "conv_id long, block long, costs array<double>")
     ends = costs.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(
         block_ends, "conv_id long, block long, entry int, leave int, final boolean"

@@ -135,3 +135,17 @@ def test_chats_are_repaired_at_least_cost(spark, monkeypatch):
         said = re.findall(r"<\|im_start\|>(\w+)\n.*?<\|im_end\|>\n", whole, re.S)
         assert re.fullmatch("s?(ua)+", "".join(s[0] for s in said))
         assert re.findall(r"t\d", whole) == [f"t{k}" for k in range(len(roles)) if k != 2]
+
+
+def test_blocks_are_bounded_whatever_the_turn_numbers(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 10)
+    # Turns made up for this test: many without a conversation, and one conversation with null and equal numbers.
+    turns = [(None, i % 8, "user", f"t{i}") for i in range(300)] + [(1, None if i % 2 else 3, "user", "same") for i in range(200)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(4)
+    placed = chat.in_blocks(frame)
+    assert placed.groupBy("conv_id", "block").count().agg({"count": "max"}).first()[0] <= 10
+    lost = [(r.conv_id, r.turn, r.text) for r in placed.where("conv_id IS NULL").orderBy("place").collect()]
+    assert lost == sorted(((c, k, t) for c, k, _, t in turns if c is None), key=lambda r: r[1:])
+    found = chat.repair_conversations(frame).collect()
+    assert len(found) == len(turns)
+    assert sum(r.rendered.startswith("<|im_start|>") for r in found) == 2  # all others are merged
