@@ -30,9 +30,12 @@ ALLOWED = (
     "^([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"  # UUID
     "|(sha1|sha256|sha384|sha512|md5)[-=_].*"  # named checksum
     "|[0-9_/=+-]+"  # dates, phone and serial numbers
-    "|[A-Za-z]*/[A-Za-z0-9/_-]*/[A-Za-z0-9/_-]*"  # path
     ")$"
 )
+# A path is allowed only if it falls into words and numbers; base64 can hold slashes as well.
+PATH = "^[A-Za-z]*/[A-Za-z0-9/_-]*/[A-Za-z0-9/_-]*$"
+PATH_BREAKS = "[/_-]+|(?<=[a-z])(?=[A-Z][a-z])"
+PATH_PART = "^[0-9]*([A-Z]?[a-z]*|[A-Z]*)[0-9]*$"
 
 WINDOW = 20
 # Character classes, most specific first: pattern of the whole string, and bits per character from which a window is random.
@@ -97,6 +100,12 @@ def random_spans(candidates: str, window: int = WINDOW) -> Column:
                           'found', CASE WHEN s.first >= 0 THEN c.found END))), x -> x.found IS NOT NULL)""")
 
 
+def allowed(found: Column) -> Column:
+    """Whether a candidate only looks random."""
+    words = F.forall(F.split(found, PATH_BREAKS), lambda part: part.rlike(PATH_PART))
+    return found.rlike(ALLOWED) | (found.rlike(PATH) & words)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of each document row: (doc_id, base, random), arrays of (start, stop, kind, found).
 
@@ -114,7 +123,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.array_sort(F.concat(assigned, matches("text", ACCESS, "access"), matches("text", HEX, "hex"))).alias("base"),
         matches("text", RANDOM, "random").alias("runs"),
     )
-    candidates = known.withColumn("runs", F.filter("runs", lambda c: c["found"].rlike("[0-9]") & ~c["found"].rlike(ALLOWED)))
+    candidates = known.withColumn("runs", F.filter("runs", lambda c: c["found"].rlike("[0-9]") & ~allowed(c["found"])))
     scored = candidates.withColumn("random", random_spans("runs"))
     apart = F.expr("filter(random, r -> NOT exists(base, b -> b.start <= r.start AND b.stop >= r.stop))")
     return scored.select("doc_id", "base", apart.alias("random"))

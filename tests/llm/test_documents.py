@@ -149,6 +149,15 @@ def test_secrets(spark):
     assert found[4].random[0].start == 0 and found[4].random[0].stop < 60
 
 
+def test_keys_with_slashes_are_no_paths(spark):
+    # The sample key that AWS prints in its documentation, and paths made up for this test.
+    key = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    texts = [f"aws_secret_access_key = {key}", "see usr/lib/python3/dist-packages/numpy/core/MyModuleName2 and /blog/2019/04/some-Quick-brown-fox-jumps"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: [texts[r.doc_id][s.start : s.stop] for s in r.random] for r in found}
+    assert len(spans[0]) == 1 and spans[0][0] in key and not spans[1]
+
+
 def test_empty_tables(empty):
     for result in (sharding.assign_shards(empty), quality.judge(empty), lines.remove_repeated_lines(empty),
                    simhash.near_duplicates(empty), passages.group_by_passages(empty), secrets.find_secrets(empty)):
