@@ -1,18 +1,15 @@
 """Find passages of fifty words or more that documents share, small edits included.
 
-A passage is a run of five-word shingles.  Under one hash function every run of
-at least T shingles has a smallest hash, and all runs whose minimum is
-the same occurrence form one compact window: they contain it and stay within the
-nearest smaller hashes around it.  These windows are nodes of the text's
-Cartesian tree, about 2/T of them per shingle, and texts that share a passage
-share the minimum of a window there under most hash functions.
-
-So each window is joined, by its minimum and a second shingle at a fixed distance,
-with the earliest document that has both.  For each pair of documents the
-intervals of all hash functions are laid over each other, and where enough of
-them agree the shingles themselves are compared.  Every
-window links to one earliest document, so a passage shared by many documents
-gives as many links and not all pairs.
+A passage is a run of five-word shingles.  At a similarity of 0.8 or more so few
+words differ that 25 words in a row are equal somewhere.  Every run of that length
+holds the smallest hash of its fifteen-word grams, which is the center of a compact
+window: a stretch that reaches to the nearest smaller hashes.  So texts that share a
+passage share such a center, their anchor, wherever words were added or left out.
+
+Each document is compared with the earliest one that has the same anchor, so a
+passage shared by many documents gives as many links and not all pairs.  Where
+an anchor's earliest document holds only part of a passage, the documents of that
+anchor are linked once more, by the exact fifty-word runs around it.
 """
 
 from __future__ import annotations
@@ -35,13 +32,10 @@ SHINGLE_WORDS = 5
 MIN_WORDS = 50
 MIN_RUN = MIN_WORDS - SHINGLE_WORDS + 1
 MIN_SIMILARITY = 0.8
-REACH = MIN_RUN // 2 - 1
-# One hash function per seed, and how many of them must agree on a stretch of text.  An anchor already
-# takes two equal shingles at one distance, so one function is enough to have a stretch verified.
-SEEDS = [0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
-MIN_AGREEING = 1
-# Bits of a shingle's place: a text holds at most 2 GB and a word with its space takes two bytes.
-PLACE_BITS = 30
+# Shingles side by side that make up an anchor of fifteen words, and how many anchors start in 25 words.
+ANCHOR_STEPS = range(0, 15, SHINGLE_WORDS)
+ANCHOR_RUN = 11
+PASSAGE_STEPS = range(0, MIN_WORDS, SHINGLE_WORDS)
 MIX = 0x9E3779B97F4A7C15
 # One changed word changes five shingles, so matches this far apart still belong together.
 MAX_GAP = 2 * SHINGLE_WORDS
@@ -86,79 +80,57 @@ def compact_windows(hashes: np.ndarray, least: int = MIN_RUN) -> Iterator[tuple[
         path.append((node, (path[-1][0] & 0xFFFFFFFF) + 1 if path else 0))
 
 
-def mixed_keys(left: np.ndarray, right: np.ndarray, seed: int) -> np.ndarray:
-    """One 64-bit key for each pair of hashes; the order within a pair matters."""
-    keys = (left ^ np.uint64(seed)) * np.uint64(MIX)
-    keys ^= keys >> np.uint64(32)
-    keys = (keys ^ right) * np.uint64(MIX)
-    return keys ^ (keys >> np.uint64(29))
-
-
-def anchored_windows(found: np.ndarray, function: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors and spans of the compact windows under one hash function.
-
-    An anchor is a window's minimum together with the shingle ``REACH`` before
-    or after it.  One of the two lies in every passage around the minimum, and
-    both together set a passage apart from short phrases that many texts share.
-    A span packs the function and the window's first and last shingle into one number.
-    """
-    seed = SEEDS[function]
-    hashes = (found ^ np.uint64(seed)) * np.uint64(MIX)
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(MIX)
-    first, center, last = np.array(list(compact_windows(hashes)), dtype=np.int64).reshape(-1, 3).T
-    spans = (function << 2 * PLACE_BITS) | (first << PLACE_BITS) | last
-    anchors, kept = [], []
-    for step in (-REACH, REACH):
-        inside = (first <= center + step) & (center + step <= last)
-        ends = found[center[inside]], found[center[inside] + step]
-        # The order of the two tells on which side the second lies.
-        anchors.append(mixed_keys(*ends[::1 if step > 0 else -1], seed ^ (step > 0)))
-        kept.append(spans[inside])
-    return np.concatenate(anchors).view(np.int64), np.concatenate(kept)
+def joined(found: np.ndarray, steps: range) -> np.ndarray:
+    """One hash for the words from each shingle on that the shingles at ``steps`` cover."""
+    count = max(len(found) - steps[-1], 0)
+    mixed = np.zeros(count, dtype=np.uint64)
+    for step in steps:
+        mixed = (mixed ^ found[step : step + count]) * np.uint64(MIX)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
 
 
-WINDOWS = "anchor long, doc_id long, span long"
+WINDOWS = "anchor long, doc_id long, center int"
 
 
 def document_windows(docs: DataFrame) -> DataFrame:
-    """The compact windows of each document under each hash function."""
+    """The anchors of each document and the shingles at which they start."""
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 parts = [np.empty((3, 0), dtype=np.int64)]
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(start, 500).columns)):
-                    found = shingles(text)
-                    if len(found) < MIN_RUN:
-                        continue
-                    for function in range(len(SEEDS)):
-                        anchors, spans = anchored_windows(found, function)
-                        parts.append(np.stack([anchors, np.full(len(anchors), doc_id), spans]))
+                    grams = joined(shingles(text), ANCHOR_STEPS)
+                    centers = np.array([c for _, c, _ in compact_windows(grams, ANCHOR_RUN)], dtype=np.int64)
+                    parts.append(np.stack([grams[centers].view(np.int64), np.full(len(centers), doc_id), centers]))
+                anchors, ids, centers = np.concatenate(parts, axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in np.concatenate(parts, axis=1)], names=["anchor", "doc_id", "span"])
+                    [pa.array(anchors), pa.array(ids), pa.array(centers.astype(np.int32))], names=["anchor", "doc_id", "center"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(made, WINDOWS)
 
 
-def candidate_pairs(windows: DataFrame) -> DataFrame:
-    """Pairs of a document and an earlier one that share anchors under enough functions: (doc_id, origin_id, shared)."""
-    origins = windows.groupBy("anchor").agg(F.min("doc_id").alias("origin_id"))
-    links = windows.join(origins, "anchor").where("doc_id > origin_id")
-    return links.groupBy("doc_id", "origin_id").agg(
-        F.collect_list("span").alias("shared"),
-        F.expr(f"bit_or(shiftleft(1, CAST(shiftright(span, {2 * PLACE_BITS}) AS INT)))").alias("functions"),
-    ).where(F.bit_count("functions") >= MIN_AGREEING).drop("functions")
+def links_to_earliest(keyed: DataFrame, key: str) -> DataFrame:
+    """Rows of later documents, with the earliest document that has the same key as ``origin_id``."""
+    return keyed.join(keyed.groupBy(key).agg(F.min("doc_id").alias("origin_id")), key).where("doc_id > origin_id")
 
 
-def agreed(shared: Iterable[int], size: int) -> np.ndarray:
-    """Which shingles of a document lie in shared windows of enough hash functions."""
-    spans = np.array(shared, dtype=np.int64)
-    function, place = spans >> 2 * PLACE_BITS, (1 << PLACE_BITS) - 1
-    covered = np.zeros((len(SEEDS), size + 1), dtype=np.int32)
-    np.add.at(covered, (function, (spans >> PLACE_BITS) & place), 1)
-    np.add.at(covered, (function, (spans & place) + 1), -1)
-    return (np.cumsum(covered, axis=1)[:, :-1] > 0).sum(axis=0) >= MIN_AGREEING
+def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Hashes of all fifty-word runs that hold one of the given anchors: (run, doc_id)."""
+    centers = windows.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("center").alias("centers"))
+
+    def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, at in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = joined(shingles(text), PASSAGE_STEPS)
+                before = np.arange(PASSAGE_STEPS[-1] - ANCHOR_STEPS[-1] + 1)
+                starts = np.unique(np.subtract.outer(np.array(at), before))
+                found = np.unique(hashes[starts[(starts >= 0) & (starts < len(hashes))]]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), doc_id))], names=["run", "doc_id"])
+
+    return docs.join(centers, F.col("doc_id") == F.col("_id")).select(
+        F.col("doc_id").cast("long"), "text", "centers").mapInArrow(made, "run long, doc_id long")
 
 
 def runs(at: np.ndarray, gap: int) -> Iterator[np.ndarray]:
@@ -166,19 +138,23 @@ def runs(at: np.ndarray, gap: int) -> Iterator[np.ndarray]:
     return (part for part in np.split(at, np.flatnonzero(np.diff(at) > gap) + 1) if len(part))
 
 
-def shared_passages(text: np.ndarray, origin: np.ndarray, shared: Iterable[int]) -> list[tuple[int, int, int, int]]:
+def shared_passages(text: np.ndarray, origin: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Verified passages as word ranges, ends exclusive: (first, stop) in the text and (first, stop) in the origin.
 
     A passage is a run of shingles that all occur in the origin, or one with
     gaps whose shingle set has a Jaccard similarity of 0.8 or more with the origin's.
+    It begins and ends with five equal words, and the longer of its two versions has fifty or more.
     """
+    if not len(text) or not len(origin):
+        return []
     order = np.argsort(origin, kind="stable")
     slot = np.minimum(np.searchsorted(origin, text, sorter=order), len(origin) - 1)
     place = order[slot]
-    matched = np.flatnonzero((origin[place] == text) & agreed(shared, len(text)))
+    matched = np.flatnonzero(origin[place] == text)
     out = []
     for loose in runs(matched, MAX_GAP):
-        if loose[-1] - loose[0] + 1 < MIN_RUN:
+        size = loose[-1] - loose[0] + 1
+        if size < MIN_SIMILARITY * MIN_RUN or max(size, place[loose[-1]] - place[loose[0]] + 1) < MIN_RUN:
             continue
         a, b = text[loose[0] : loose[-1] + 1], origin[place[loose[0]] : place[loose[-1]] + 1]
         common = len(np.intersect1d(a, b))
@@ -195,28 +171,23 @@ def shared_passages(text: np.ndarray, origin: np.ndarray, shared: Iterable[int])
 PASSAGES = "doc_id long, origin_id long, first int, stop int, origin_first int, origin_stop int"
 
 
-def find_passages(docs: DataFrame) -> DataFrame:
-    """Each passage that a document shares with an earlier one, as word ranges with exclusive ends.
-
-    Texts under fifty words, null texts and rows without id have none.  Rows
-    that repeat an id count as one document and aren't compared.
-    """
-    known = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    pairs = candidate_pairs(document_windows(known)).alias("pair")
+def compare(known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The passages that the documents of each pair (doc_id, origin_id) share."""
+    pairs = pairs.alias("pair")
     # Both joins read the texts in one and the same partitioning, so they are shuffled once.
     both = pairs.join(known.alias("later"), F.expr("pair.doc_id = later.doc_id")).join(
         known.alias("origin"), F.expr("pair.origin_id = origin.doc_id")
-    ).select("pair.doc_id", "pair.origin_id", F.col("later.text"), F.col("origin.text").alias("origin_text"), "pair.shared")
+    ).select("pair.doc_id", "pair.origin_id", F.col("later.text"), F.col("origin.text").alias("origin_text"))
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, origin = None, np.empty(0, dtype=np.uint64)
         for batch in batches:
             rows = []
             for i in range(batch.num_rows):
-                doc_id, origin_id, text, origin_text, shared = (c[i].as_py() for c in batch.columns)
+                doc_id, origin_id, text, origin_text = (c[i].as_py() for c in batch.columns)
                 if origin_text != last:
                     last, origin = origin_text, shingles(origin_text)
-                rows += [(doc_id, origin_id, *p) for p in shared_passages(shingles(text), origin, shared)]
+                rows += [(doc_id, origin_id, *p) for p in shared_passages(shingles(text), origin)]
             names = ["doc_id", "origin_id", "first", "stop", "origin_first", "origin_stop"]
             frame = pd.DataFrame(rows, columns=names).astype("int64")
             yield pa.RecordBatch.from_pandas(
@@ -225,6 +196,24 @@ def find_passages(docs: DataFrame) -> DataFrame:
     return both.mapInArrow(verified, PASSAGES)
 
 
+def find_passages(docs: DataFrame) -> DataFrame:
+    """Each passage that a document shares with an earlier one, as word ranges with exclusive ends.
+
+    Texts under fifty words, null texts and rows without id have none.  Rows
+    that repeat an id count as one document and aren't compared.  An edited copy
+    can be missed where an earlier document holds only part of the passage; exact ones never are.
+    """
+    known = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    pair = ["doc_id", "origin_id"]
+    links = links_to_earliest(document_windows(known), "anchor").checkpoint()
+    found = compare(known, links.select(pair).distinct()).checkpoint()
+    failed = links.join(found.select(pair).distinct(), pair, "left_anti").select("anchor").distinct()
+    # The earliest document of an anchor has been compared with all others there, so only those others go on.
+    runs_left = exact_runs(known, links.join(failed, "anchor", "left_semi"))
+    more = links_to_earliest(runs_left, "run").select(pair).distinct().join(found.select(pair).distinct(), pair, "left_anti")
+    return found.union(compare(known, more))
+
+
 def group_by_passages(docs: DataFrame) -> DataFrame:
     """One row per document row: (doc_id, component_id, n_links, passages).
 

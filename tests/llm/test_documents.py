@@ -135,6 +135,37 @@ def test_shared_passages(docs):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (4, 5, 6, 7, 9, 10, 12))
 
 
+def distinct_words(seed, count):
+    return [f"w{seed}x{i}" for i in range(count)]
+
+
+def linked_to_first(spark, texts):
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return {r.doc_id: r.component_id for r in passages.group_by_passages(frame).collect()}
+
+
+def test_passages_with_a_word_more_or_less(spark):
+    texts, expected = [], {}
+    for n in range(60):
+        passage, at = distinct_words(n, 50), 5 + n % 40  # five equal words or more on both sides
+        edited = passage[:at] + (["new"] if n % 2 else []) + passage[at + 1 - n % 2 :]
+        first = len(texts)
+        texts += [distinct_words(f"a{n}", 40) + passage + distinct_words(f"b{n}", 40),
+                  distinct_words(f"c{n}", 40) + edited + distinct_words(f"d{n}", 40)]
+        expected |= {first: first, first + 1: first}
+    assert linked_to_first(spark, texts) == expected
+
+
+def test_earlier_parts_do_not_hide_a_passage(spark):
+    texts, expected = [], {}
+    for n in range(20):
+        passage, first = distinct_words(n, 60), len(texts)
+        texts += [passage[:45] + distinct_words(f"a{n}", 40), distinct_words(f"b{n}", 40) + passage[15:],
+                  distinct_words(f"c{n}", 40) + passage, passage + distinct_words(f"d{n}", 40)]
+        expected |= {first: first, first + 1: first + 1, first + 2: first + 2, first + 3: first + 2}
+    assert linked_to_first(spark, texts) == expected
+
+
 def test_secrets(spark):
     # Credentials made up for this test.
     key, digest, token = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2, "zK3vQ9xT7mB2nR8wY5pL1cH6"
