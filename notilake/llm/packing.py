@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import os
 import zlib
+from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,13 @@ from tokenizers import Tokenizer
 from notilake.llm.tables import load
 from notilake.sources import storage
 
+# One vocabulary in two forms: tiktoken encodes with the ranks four times as fast as tokenizers with the whole file.
+RANKS = "byte_bpe_50k.tiktoken"
 VOCABULARY = "byte_bpe_50k.json"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END_OF_TEXT = {"<|endoftext|>": 50256}
 SEPARATOR_ID = 2
 SEQUENCE_TOKENS = 1024
-BLOCK_CHARS = 1_000_000
 WEIGHTS = (1.0, 0.1, 0.1)  # of tokens, documents and attention cost
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
@@ -41,47 +46,49 @@ PLACES = "doc_id long, piece int, start long, length long, ids_crc32 long, seque
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-    found = Tokenizer.from_file(path)
+def ranked(folder: str) -> tiktoken.Encoding:
+    with open(os.path.join(folder, RANKS), "rb") as lines:
+        ranks = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+
+
+@lru_cache(maxsize=2)
+def tokenizer(folder: str) -> Tokenizer:
+    found = Tokenizer.from_file(os.path.join(folder, VOCABULARY))
     found.no_truncation()
     found.no_padding()
     return found
 
 
+def encode(text: str, folder: str) -> np.ndarray:
+    """Token ids of a whole text; the end-of-text mark in it is one token."""
+    try:
+        return ranked(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of white space too long for its pattern matcher
+        return np.array(tokenizer(folder).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def cut(n_tokens: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document; all but the first have the full size."""
     first = (n_tokens - 1) % size + 1
     return [(0, first), *((start, size) for start in range(first, n_tokens, size))]
 
 
-def cut_documents(docs: DataFrame, path: str, size: int) -> DataFrame:
+def cut_documents(docs: DataFrame, folder: str, size: int) -> DataFrame:
     """The pieces of each document, numbered within their task and length (``place``)."""
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = tokenizer(path), TaskContext.get().partitionId(), defaultdict(int)
+        task, seen = TaskContext.get().partitionId(), defaultdict(int)
         schema = pa.schema([(n, pa.int32() if n in ("piece", "task") else pa.int64()) for n in PIECES.replace(",", "").split()[::2]])
-
-        def pieces(doc_ids: list, texts: list[str]) -> pa.RecordBatch:
+        for batch in batches:
             rows = []
-            for doc_id, encoding in zip(doc_ids, encoder.encode_batch_fast(texts, add_special_tokens=False)):
-                ids = np.array([*encoding.ids, SEPARATOR_ID], dtype="<u4")
+            for doc_id, text in zip(*batch.columns):
+                ids = np.append(encode(text.as_py(), folder), SEPARATOR_ID).astype("<u4")
                 for number, (start, length) in enumerate(cut(len(ids), size)):
-                    rows.append((doc_id, number, start, length, zlib.crc32(ids[start : start + length]), task, seen[length]))
+                    rows.append((doc_id.as_py(), number, start, length, zlib.crc32(ids[start : start + length]), task, seen[length]))
                     seen[length] += 1
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-        for batch in batches:
-            ids, texts, chars = [], [], 0
-            for doc_id, text in zip(*batch.columns):
-                ids.append(doc_id.as_py())
-                texts.append(text.as_py())
-                chars += len(texts[-1])
-                if chars >= BLOCK_CHARS:
-                    yield pieces(ids, texts)
-                    ids, texts, chars = [], [], 0
-            if ids:
-                yield pieces(ids, texts)
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(made, PIECES)
 
@@ -123,11 +130,11 @@ def plan_sequences(counts: dict[int, int], capacity: tuple[int, int, int], by_no
     return n_sequences, moves
 
 
-def pack_documents(docs: DataFrame, path: str, size: int = SEQUENCE_TOKENS, max_documents: int | None = None,
+def pack_documents(docs: DataFrame, folder: str, size: int = SEQUENCE_TOKENS, max_documents: int | None = None,
                    max_attention: int | None = None) -> DataFrame:
     """The pieces of each document with their places: (doc_id, piece, start, length, ids_crc32, sequence_id, offset).
 
-    ``path`` is a tokenizer file.  Every document ends with the separator, so null and
+    ``folder`` holds the vocabulary.  Every document ends with the separator, so null and
     empty texts give one token.  Only documents longer than ``size`` are cut.  By default
     ``size`` alone bounds a sequence.  ``max_attention`` can't be below ``size`` squared, the cost of a full piece.
     Repeated rows and rows without id are packed like others.  An empty table gives no rows.
@@ -136,7 +143,7 @@ def pack_documents(docs: DataFrame, path: str, size: int = SEQUENCE_TOKENS, max_
     if capacity[1] < 1 or capacity[2] < size * size:
         raise ValueError("a sequence must have room for one full piece")
     storage.checkpoint_root(docs.sparkSession)
-    pieces = cut_documents(docs, path, size).checkpoint()
+    pieces = cut_documents(docs, folder, size).checkpoint()
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n")).checkpoint()
     counts = {r.length: r.n for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # one row per length
     _, moves = min((plan_sequences(counts, capacity, by_norm) for by_norm in (True, False)), key=lambda plan: plan[0])
@@ -164,11 +171,6 @@ def pack_documents(docs: DataFrame, path: str, size: int = SEQUENCE_TOKENS, max_
     ).mapInArrow(placed, PLACES)
 
 
-def default_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-
-
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents, packed into sequences of at most 1,024 tokens."""
-    return pack_documents(load(spark, root, "documents"), default_path())
+    """All documents, packed into sequences of at most 1,024 tokens, with the vocabulary in the folder ``TOKENIZER_DIR``."""
+    return pack_documents(load(spark, root, "documents"), os.environ["TOKENIZER_DIR"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -14,9 +15,11 @@ from tokenizers import Tokenizer
 
 from notilake.llm import divergence, packing, whitening
 
+FOLDER = os.environ["TOKENIZER_DIR"]
+
 
 def check_packing(found, made, size, max_documents=None, max_attention=None):
-    encoder = Tokenizer.from_file(packing.default_path())
+    encoder = Tokenizer.from_file(os.path.join(FOLDER, packing.VOCABULARY))
     expected = Counter()
     for doc_id, text in made:
         ids = np.array([*encoder.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
@@ -38,15 +41,15 @@ def check_packing(found, made, size, max_documents=None, max_attention=None):
 
 def test_packed_pieces_fill_sequences(docs):
     made = [(r.doc_id, r.text) for r in docs.collect()]
-    found = packing.pack_documents(docs, packing.default_path()).collect()
+    found = packing.pack_documents(docs, FOLDER).collect()
     tokens = sum(r.length for r in found)
     assert check_packing(found, made, 1024) <= -(-tokens // 1024) + 1
-    bounded = packing.pack_documents(docs, packing.default_path(), 100, max_documents=2, max_attention=10_500).collect()
+    bounded = packing.pack_documents(docs, FOLDER, 100, max_documents=2, max_attention=10_500).collect()
     check_packing(bounded, made, 100, 2, 10_500)
 
 
 def test_packing_an_empty_table(empty):
-    assert packing.pack_documents(empty, packing.default_path()).collect() == []
+    assert packing.pack_documents(empty, FOLDER).collect() == []
 
 
 def first_best_fit(lengths, size):
@@ -176,4 +179,12 @@ def test_a_flat_dimension_gives_no_component(spark):
 def test_long_text_is_packed_whole(spark):
     long = prose(11, 9000)
     frame = spark.createDataFrame([(1, long)], "doc_id long, text string")
-    check_packing(packing.pack_documents(frame, packing.default_path()).collect(), [(1, long)], 1024)
+    check_packing(packing.pack_documents(frame, FOLDER).collect(), [(1, long)], 1024)
+
+
+def test_ids_equal_those_of_the_whole_vocabulary_file():
+    """Odd characters, contractions, the end-of-text mark and a very long run of spaces."""
+    encoder, rnd = packing.tokenizer(FOLDER), random.Random(5)
+    parts = [*"ab1 .'\n\t\r\x0b\x1c\x85\xa0é🙂日\x00", "<|endoftext|>", "'s", "'LL", "  "]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 30))) for _ in range(3000)] + [" " * 1_000_000 + "x"]
+    assert all(packing.encode(t, FOLDER).tolist() == encoder.encode(t, add_special_tokens=False).ids for t in texts)
