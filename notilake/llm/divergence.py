@@ -132,7 +132,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 start = stop
 
     found = docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, term string, n long, n_docs long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    # Dealt by term only, so that what follows per source and per language needs no further shuffle.
+    return found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def share(n: Column | str, total: Column | str, terms: Column | str) -> Column:
@@ -163,11 +164,11 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     """
     storage.checkpoint_root(docs.sparkSession)
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = term_counts(docs).checkpoint()
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("n_docs").alias("docs")).where(
-        F.col("docs") >= min_documents).select("lang", "term", "n_lang")
-    used = counts.drop("n_docs").join(kept, ["lang", "term"]).checkpoint()
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n_lang").alias("total_lang"))
+    everywhere = Window.partitionBy("lang", "term")
+    counts = term_counts(docs).withColumns({"n_lang": F.sum("n").over(everywhere), "docs": F.sum("n_docs").over(everywhere)})
+    used = counts.where(F.col("docs") >= min_documents).drop("docs", "n_docs").checkpoint()
+    langs = used.groupBy("lang").agg(F.sum("n").alias("total_lang")).join(
+        used.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("terms")), "lang")
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own_terms"))
     zero = F.lit(0).cast("long")
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").select(
