@@ -85,13 +85,13 @@ def decode_notifications(notifications: DataFrame, flags: list[str] | None = Non
     return coded.select(*keep, *[flag_from_code(f"_{n}").alias(n) for n, _ in wanted])
 
 
-def build_illness(notifications: DataFrame) -> DataFrame:
+def build_illness(notifications: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """The clinical fact: one row per notification, repeats included.
 
     ``notifications`` must already carry ``notification_id``.  A pure
-    projection: no shuffle, no filter.
+    projection: no shuffle, no filter.  Columns named in ``carry`` are passed through.
     """
-    return decode_notifications(notifications).select(*ILLNESS_COLUMNS)
+    return decode_notifications(notifications, carry=carry).select(*ILLNESS_COLUMNS, *(carry or []))
 
 
 def build_health_units(notifications: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def population_rows(pop: DataFrame) -> DataFrame:
 
     Titles, blank rows and footnotes leave cells empty and are dropped.
     """
-    cleaned = pop.select("sheet_row", *[clean_text(c).alias(c) for c in POPULATION_CELLS])
+    cleaned = pop.withColumns({c: clean_text(c) for c in POPULATION_CELLS})
     return cleaned.dropna(subset=POPULATION_CELLS)
 
 
@@ -128,7 +128,7 @@ def project_population(pop: DataFrame) -> DataFrame:
 def project_districts(districts: DataFrame) -> DataFrame:
     """District codes as integers, with the state code kept for the join."""
     return districts.select(
-        F.col("uf").cast("int").alias("district_uf"),
+        F.col("uf").try_cast("int").alias("district_uf"),
         lenient_int("microrregiao_geografica").alias("cod_microreg"),
         lenient_int("municipio").alias("cod_city"),
         lenient_int("codigo_municipio_completo").alias("cod_city_full"),

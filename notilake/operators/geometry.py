@@ -105,6 +105,37 @@ def pairs_within(points: DataFrame, d: float, id_col: str = "id", x: str = "x",
     return joined.select("a_id", "b_id", dist.alias("distance")).where(F.col("distance") <= d)
 
 
+def crossings(points: Column, x: Column, y: Column) -> Column:
+    """How many sides of a ring a ray from (x, y) to the right crosses; odd inside."""
+    sides = F.arrays_zip(points.alias("a"), F.concat(F.slice(points, 2, F.size(points)), F.slice(points, 1, 1)).alias("b"))
+
+    def crossed(side: Column) -> Column:
+        a, b = side["a"], side["b"]
+        at = a["x"] + F.try_divide((y - a["y"]) * (b["x"] - a["x"]), b["y"] - a["y"])
+        return F.coalesce(((a["y"] > y) != (b["y"] > y)) & (x < at), F.lit(False))
+
+    return F.size(F.filter(sides, crossed))
+
+
+def shapes_holding(points: DataFrame, rings: DataFrame, cell: float = 0.5) -> DataFrame:
+    """Each point (x, y) with every shape in which it lies: inside an outer ring and in no hole.
+
+    Rings are listed under the grid cells that their bounding box touches, so a point is
+    tested only against rings near it.  Rings with a missing coordinate are ignored.
+    """
+    whole = rings.where(F.forall("points", lambda p: p["x"].isNotNull() & p["y"].isNotNull()) & (F.size("points") > 0))
+    box = {f"{f}_{c}": getattr(F, f"array_{f}")(F.col("points")[c]) for f in ("min", "max") for c in ("x", "y")}
+    for c in ("x", "y"):
+        box[f"cell_{c}"] = F.explode(F.sequence(F.floor(F.col(f"min_{c}") / cell), F.floor(F.col(f"max_{c}") / cell)))
+    near = whole
+    for name, value in box.items():
+        near = near.withColumn(name, value)
+    probes = points.select("x", "y").distinct().withColumns({f"cell_{c}": F.floor(F.col(c) / cell) for c in ("x", "y")})
+    inside = near.join(probes, ["cell_x", "cell_y"]).where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y").where(
+        crossings(F.col("points"), F.col("x"), F.col("y")) % 2 == 1)
+    return inside.groupBy("x", "y", "shape_id").agg(F.bool_or("is_hole").alias("in_hole")).where("NOT in_hole").drop("in_hole")
+
+
 EARTH_RADIUS_KM = 6371.0
 FIRST_REACH = 1 / 64  # of the earth's radius, about 100 km
 

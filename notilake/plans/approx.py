@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notilake.functions import clean_text, completed_years, lenient_int
+from notilake.functions import clean_text, completed_years, lenient_int, parse_day_first_date
 from notilake.plans.clinical import typing_delays
 from notilake.plans.model import Lake
+from notilake.sources import storage
+from notilake.sources.files import write_parquet
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5%
 # relative error bound lies five standard deviations out.
 DISTINCT_RSD = 0.01
+# Size of the stored sketches: 2^14 registers, a relative standard deviation of 0.8%.
+SKETCH_SIZE = 14
 # Accuracy of the quantile sketch: rank error about 1/10000 of the rows.
 QUANTILE_ACCURACY = 10000
 
@@ -73,3 +77,29 @@ def approx_top_cities(spark: SparkSession, root: str, share: float = 0.01) -> Da
     return joined.where(
         F.col("key_city_not").isNotNull() & (F.col("n") >= F.lit(share) * F.col("total"))
     ).select("key_city_not", F.col("n").cast("double").alias("n_approx"))
+
+
+def unit_sketches(notifications: DataFrame) -> DataFrame:
+    """One small summary of the notifying units per reporting state and day: (state, day, units)."""
+    rows = notifications.select(
+        F.upper(clean_text("SG_UF_NOT")).alias("state"), parse_day_first_date("DT_NOTIFIC").alias("day"),
+        lenient_int("CO_UNI_NOT").alias("unit")).where("day IS NOT NULL AND unit IS NOT NULL")
+    return rows.groupBy("state", "day").agg(F.hll_sketch_agg("unit", SKETCH_SIZE).alias("units"))
+
+
+def units_in_months(sketches: DataFrame) -> DataFrame:
+    """Distinct units per state and month, and from the state's first day to the month's end."""
+    months = sketches.groupBy("state", F.trunc("day", "month").alias("month")).agg(F.hll_union_agg("units").alias("units"))
+    earlier = months.select(F.col("state").alias("_state"), F.col("month").alias("_month"), F.col("units").alias("_units"))
+    # A state has one row per month, so a month meets few others.
+    upto = months.join(earlier, F.col("state").eqNullSafe(F.col("_state")) & (F.col("_month") <= F.col("month")))
+    return upto.groupBy("state", "month").agg(
+        F.max(F.when(F.col("_month") == F.col("month"), F.hll_sketch_estimate("_units"))).cast("double").alias("n_units_month"),
+        F.hll_sketch_estimate(F.hll_union_agg("_units")).cast("double").alias("n_units_to_date"))
+
+
+def notifying_units_to_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the daily summaries at ``out`` and answer from them alone."""
+    target = out or storage.scratch_dir(spark, "unit-sketches")
+    write_parquet(unit_sketches(Lake(spark, root).raw("notifications")), target)
+    return units_in_months(spark.read.parquet(target))

@@ -24,6 +24,7 @@ from notilake.functions import (
 from notilake.operators import geography
 from notilake.operators.quality import table_shape
 from notilake.operators.relational import preview_rows as take_first
+from notilake.operators.similar_text import nearest_texts
 from notilake.plans.lake_sql import with_lake
 from notilake.plans.model import Lake
 from notilake.sources.inputs import INPUT_TABLES, NOTIFICATION_COLUMNS
@@ -200,6 +201,22 @@ def unmatched_notification_cities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def match_misspelled_cities(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """The cities meant by reported names that are up to ``max_distance`` letters off, all of them if several are as near."""
+    cities = Lake(spark, root).geographic_info.select(F.lower("fed_unit").alias("state"), "key_3", "city_name").distinct()
+    reported = unmatched_notification_cities(spark, root).where(
+        "sg_uf_not IS NOT NULL AND id_municip IS NOT NULL AND NOT matches_when_folded").drop("matches_when_folded")
+    # Both keys begin with the state, which takes no part in the comparison.
+    names = reported.withColumns({"state": F.lower("sg_uf_not"), "name": F.lower(fold_accents("id_municip"))})
+    cities = cities.withColumn("name", F.substring("key_3", F.length("state") + 1, F.length("key_3")))
+    near = nearest_texts(names, cities, "state", "name", max_distance)
+    found = near.join(cities.withColumnRenamed("name", "nearest"), ["state", "nearest"])
+    ties = found.groupBy("state", "name").agg(F.count("*").alias("n_ties"))
+    return names.join(found, ["state", "name"], "left").join(ties, ["state", "name"], "left").select(
+        "sg_uf_not", "id_municip", "key_3", "city_name", "distance", F.coalesce("n_ties", F.lit(0)).cast("long").alias("n_ties"),
+        "n_notifications")
+
+
 def city_name_homonyms(spark: SparkSession, root: str) -> DataFrame:
     """City names shared by two or more states."""
     rows = geography.population_rows(Lake(spark, root).raw("population"))

@@ -19,7 +19,7 @@ def ingest_notification_files(spark: SparkSession, root: str, sep: str = ",",
     ``quarantine`` (file name, line number, line, reason) and
     ``separator_failures`` (files whose header has fewer than three columns).
     """
-    run = LakeRun(spark, output_root or storage.lake_root(spark))
+    run = LakeRun(spark, output_root or storage.lake_root(spark, [input_path(root, "notification_lines")]))
     inputs = f"{storage.files_digest(spark, [input_path(root, 'notification_lines')])} {sep}"
     result = line_parser.ingest_lines(load_input(spark, root, "notification_lines"), sep)
     # Split once for the two tables taken from it; a lost block is computed again.

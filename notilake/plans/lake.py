@@ -24,8 +24,15 @@ from notilake.operators import facts, geography, quality
 from notilake.operators.relational import add_surrogate_id
 from notilake.sources import lines as line_parser
 from notilake.sources import storage
-from notilake.sources.files import read_parquet_table, write_csv, write_parquet, write_parquet_partitioned
-from notilake.sources.inputs import input_path, load_input
+from notilake.sources.files import (
+    read_csv_inferred,
+    read_parquet_leaves,
+    read_sheet_export,
+    write_csv,
+    write_parquet,
+    write_parquet_partitioned,
+)
+from notilake.sources.inputs import DISTRICT_COLUMNS, input_path, load_input
 
 LAKE_TABLES = ["geographic_info", "health_units", "illness", "characteristics"]
 # The id-stamped notifications a run loaded, kept beside the tables.
@@ -35,6 +42,9 @@ PLACE_INPUTS = ["coordinates", "population", "states", "districts"]
 
 # Partition column of the tables that have one.
 PARTITION_BY = {"characteristics": "nm_fed_unit_not"}
+# In a lake of delivered files, these tables keep the rows of each file in a part of their own.
+FILE_TABLES = [SOURCE_TABLE, "illness"]
+FILE_PART = "delivered_in"
 
 _TYPES = {
     "geographic_info": geography.GEOGRAPHIC_INFO_COLUMNS,
@@ -98,23 +108,43 @@ class LakeRun:
     def holds(self, name: str, inputs: str) -> bool:
         return name in self.tables and self.tables[name]["inputs"] == inputs
 
-    def write(self, name: str, df: DataFrame, inputs: str, keep_folders: bool = False) -> None:
-        """Write a new version of a table, or with ``keep_folders`` rows to add to the present one."""
-        by = PARTITION_BY.get(name)
+    def write(self, name: str, df: DataFrame, inputs: str | None = None, by: str | None = None,
+              keep: Callable[[str], bool] = lambda part: False) -> None:
+        """Write a new version of a table.
+
+        Present parts whose folder name passes ``keep`` stay, with their files as they are.
+        Without ``inputs`` the table counts as built from the same inputs as before.
+        """
+        by = by or PARTITION_BY.get(name)
         if by:
             write_parquet_partitioned(df, self.folder(name), by)
         else:
             write_parquet(df, self.folder(name))
-        kept = self.tables[name]["folders"] if keep_folders else []
-        self.tables[name] = {"folders": [*kept, f"versions/{self.run_id}/{name}"], "inputs": inputs}
+        old = self.tables.get(name, {"parts": {}})
+        parts = {part: folders for part, folders in old["parts"].items() if keep(part)}
+        for part in storage.partition_folders(self.spark, self.folder(name)) if by else [""]:
+            parts[part] = [*parts.get(part, []), f"versions/{self.run_id}/{name}"]
+        self.tables[name] = {**(old if inputs is None else {"inputs": inputs}), "parts": parts}
+
+    def drop_part(self, name: str, part: str) -> None:
+        """Leave a part out of a table; nothing is read or written."""
+        table = self.tables[name]
+        self.tables[name] = {**table, "parts": {p: f for p, f in table["parts"].items() if p != part}}
 
     def read(self, name: str) -> DataFrame:
         """A table as this run would publish it."""
         if name not in self.tables:
             raise ValueError(f"the lake at {self.root} has no table {name}")
         schema = table_schema(name) if name in _TYPES else None
-        parts = [read_parquet_table(self.spark, f"{self.root}/{f}", schema) for f in self.tables[name]["folders"]]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        parts_in: dict[str, list[str]] = {}
+        for part, folders in self.tables[name]["parts"].items():
+            for folder in folders:
+                parts_in.setdefault(f"{self.root}/{folder}", []).append(part)
+        if not parts_in:
+            return self.spark.createDataFrame([], schema or StructType())
+        frames = [read_parquet_leaves(self.spark, [f"{folder}/{p}" for p in parts], folder, schema).drop(FILE_PART)
+                  for folder, parts in parts_in.items()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
     def check(self) -> DataFrame:
         """The quality report of the four tables; raises an error that names each failing table."""
@@ -137,30 +167,43 @@ def places_digest(spark: SparkSession, input_root: str, matching: Matching) -> s
     return f"{storage.files_digest(spark, [input_path(input_root, n) for n in PLACE_INPUTS])} {matching}"
 
 
-def write_tables(run: LakeRun, input_root: str, names: list[str], matching: Matching = Matching(),
-                 on_step: Callable[[str], None] = _no_step) -> None:
-    """Write the named lake tables from the run's ``notification_source`` and the place inputs.
+def locate(spark: SparkSession, input_root: str, output_root: str | None, *notes: str) -> str:
+    """The lake's root: the one given, or the default one of these inputs."""
+    if output_root:
+        return output_root.rstrip("/")
+    return storage.lake_root(spark, [input_path(input_root, n) for n in [*(notes or ["notifications"]), *PLACE_INPUTS]])
+
+
+def write_places(run: LakeRun, places: list[DataFrame], inputs: str, matching: Matching = Matching()) -> None:
+    """Write ``geographic_info`` from the four place inputs."""
+    geo = geography.build_geographic_info(*places, match_state=matching.match_state, name_col=matching.name_col)
+    run.write("geographic_info", geo, inputs)
+
+
+def load_places(spark: SparkSession, input_root: str) -> list[DataFrame]:
+    return [load_input(spark, input_root, n) for n in PLACE_INPUTS]
+
+
+def write_facts(run: LakeRun, names: list[str], matching: Matching = Matching(),
+                on_step: Callable[[str], None] = _no_step) -> None:
+    """Write the named tables from the run's ``notification_source`` and ``geographic_info``.
 
     ``on_step`` is told the name of each table once it is written.
     """
-    places = places_digest(run.spark, input_root, matching)
-    if "characteristics" in names and not run.holds("geographic_info", places):
-        names = [*names, "geographic_info"]
-    if "geographic_info" in names:
-        raw = [load_input(run.spark, input_root, n) for n in PLACE_INPUTS]
-        geo = geography.build_geographic_info(*raw, match_state=matching.match_state, name_col=matching.name_col)
-        run.write("geographic_info", geo, places)
-        on_step("geographic_info")
 
     def write(name: str) -> None:
-        source, notes = run.read(SOURCE_TABLE), run.tables[SOURCE_TABLE]["inputs"]
+        source, entry = run.read(SOURCE_TABLE), run.tables[SOURCE_TABLE]
+        notes = entry["inputs"]
         if name == "health_units":
             run.write(name, facts.build_health_units(source), notes)
-        elif name == "illness":
-            run.write(name, facts.build_illness(source), notes)
-        else:
+        elif name == "characteristics":
             lookup = geography.city_lookup(run.read("geographic_info"))
+            places = run.tables["geographic_info"]["inputs"]
             run.write(name, facts.build_characteristics(source, lookup, matching.fold), f"{notes} {places}")
+        elif "" in entry["parts"]:
+            run.write(name, facts.build_illness(source), notes)
+        else:
+            run.write(name, _by_file(facts.build_illness(source, ["file_name"])).drop("file_name"), notes, FILE_PART)
         on_step(name)
 
     # Independent of each other, so they run as concurrent jobs.
@@ -168,6 +211,16 @@ def write_tables(run: LakeRun, input_root: str, names: list[str], matching: Matc
         list(pool.map(write, [n for n in LAKE_TABLES if n in names and n != "geographic_info"]))
 
 
+def _by_file(rows: DataFrame) -> DataFrame:
+    # With a word in front, no file name is taken for a number or a date.
+    return rows.withColumn(FILE_PART, F.concat(F.lit("file "), "file_name"))
+
+
+def file_part(spark: SparkSession, file_name: str) -> str:
+    """The part that holds a delivered file's rows."""
+    return storage.partition_folder(spark, FILE_PART, f"file {file_name}")
+
+
 def write_source(run: LakeRun, input_root: str) -> None:
     """Give every notification its id and write them, the one source of all tables that carry ids."""
     notes = add_surrogate_id(load_input(run.spark, input_root, "notifications"))
@@ -177,10 +230,12 @@ def write_source(run: LakeRun, input_root: str) -> None:
 def build_lake(spark: SparkSession, input_root: str, output_root: str | None = None,
                matching: Matching = Matching(), on_step: Callable[[str], None] = _no_step) -> DataFrame:
     """Build all four tables from the raw inputs, check them, publish them and return the quality report."""
-    run = LakeRun(spark, output_root or storage.lake_root(spark))
+    run = LakeRun(spark, locate(spark, input_root, output_root))
     write_source(run, input_root)
     on_step(SOURCE_TABLE)
-    write_tables(run, input_root, LAKE_TABLES, matching, on_step)
+    write_places(run, load_places(spark, input_root), places_digest(spark, input_root, matching), matching)
+    on_step("geographic_info")
+    write_facts(run, LAKE_TABLES, matching, on_step)
     report = run.check()
     on_step("checks")
     run.publish()
@@ -193,7 +248,7 @@ def rerun_lake_after_stop(spark: SparkSession, input_root: str, output_root: str
 
     The stopped run publishes nothing, so the result equals one clean run.
     """
-    out = output_root or storage.lake_root(spark)
+    out = locate(spark, input_root, output_root)
 
     def stop(name: str) -> None:
         if name == stop_after:
@@ -207,33 +262,49 @@ def rerun_lake_after_stop(spark: SparkSession, input_root: str, output_root: str
 
 
 def refresh_tables(spark: SparkSession, input_root: str, output_root: str | None, names: list[str],
-                   matching: Matching = Matching(), only_outdated: bool = False) -> str:
+                   matching: Matching = Matching()) -> str:
     """Write and publish some of the lake's tables; returns the lake's root.
 
-    If the lake was built from the same notification files, its ids stay.
-    Otherwise ids are given anew and every published table that carries or
-    derives from them is written again, so that all tables keep agreeing.
-    With ``only_outdated``, tables that already hold these inputs are left.
+    If the lake was built from the same notification files, its ids and the
+    deliveries folded in since stay.  Otherwise ids are given anew and every
+    published table that carries or derives from them is written again, so
+    that all tables keep agreeing.
     """
-    run = LakeRun(spark, output_root or storage.lake_root(spark))
+    run = LakeRun(spark, locate(spark, input_root, output_root))
     notes, places = notes_digest(spark, input_root), places_digest(spark, input_root, matching)
-    wanted = {"geographic_info": places, "health_units": notes, "illness": notes,
-              "characteristics": f"{notes} {places}"}
-    if only_outdated:
-        names = [n for n in names if not run.holds(n, wanted[n])]
-    if not names:
-        return run.root
     names = set(names)
+    if "characteristics" in names and not run.holds("geographic_info", places):
+        names |= {"geographic_info"}
     if "geographic_info" in names and not run.holds("geographic_info", places):
         names |= {"characteristics"} & set(run.tables)
     if names != {"geographic_info"} and not run.holds(SOURCE_TABLE, notes):
         write_source(run, input_root)
         names |= {"health_units", "illness", "characteristics"} & set(run.tables)
-    write_tables(run, input_root, sorted(names), matching)
+    if "geographic_info" in names:
+        write_places(run, load_places(spark, input_root), places, matching)
+    write_facts(run, sorted(names), matching)
     run.publish()
     return run.root
 
 
+def open_lake(spark: SparkSession, input_root: str, output_root: str | None, names: list[str], *notes: str) -> LakeRun:
+    """The published lake, to answer from as it is; the raw inputs aren't read.
+
+    Only tables that it lacks are built first.
+    """
+    run = LakeRun(spark, locate(spark, input_root, output_root, *notes))
+    missing = {n for n in names if n not in run.tables}
+    if not missing:
+        return run
+    if missing != {"geographic_info"} and SOURCE_TABLE not in run.tables:
+        write_source(run, input_root)
+    if missing & {"geographic_info", "characteristics"} and "geographic_info" not in run.tables:
+        write_places(run, load_places(spark, input_root), places_digest(spark, input_root, Matching()))
+    write_facts(run, sorted(missing))
+    run.publish()
+    return LakeRun(spark, run.root)
+
+
 def _single(spark: SparkSession, input_root: str, output_root: str | None, name: str) -> DataFrame:
     return read_lake_table(spark, refresh_tables(spark, input_root, output_root, [name]), name)
 
@@ -259,30 +330,36 @@ def build_characteristics(spark: SparkSession, input_root: str, output_root: str
 
 
 def quality_checks(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
-    """Check the published tables; those missing or built from other inputs are built first."""
-    root = refresh_tables(spark, input_root, output_root, LAKE_TABLES, only_outdated=True)
-    return LakeRun(spark, root).check()
+    """Check the published tables; a lake that lacks some gets them first."""
+    return open_lake(spark, input_root, output_root, LAKE_TABLES).check()
 
 
-def build_lake_from_files(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
-    """Build the lake from delivered CSV lines and account for every line of every file.
+def load_delivery(run: LakeRun, lines: DataFrame, places: list[DataFrame], inputs: str, place_inputs: str) -> None:
+    """Write and check the whole lake from delivered lines (file_name, line_no, line) and the place inputs.
 
     Each file is read with its own separator.  Malformed lines and refused
     files (no header, or one of fewer than three columns) are published with
     the lake, as the tables ``quarantine`` and ``refused_files``.
     """
-    run = LakeRun(spark, output_root or storage.lake_root(spark))
-    inputs = storage.files_digest(spark, [input_path(input_root, "notification_lines")])
-    lines = load_input(spark, input_root, "notification_lines")
     delivery = line_parser.ingest_lines(lines, sep=None)
-    accepted = line_parser.headers_of(lines, None).where(F.size("names") >= line_parser.MIN_HEADER_COLUMNS)
-    run.write(SOURCE_TABLE, add_surrogate_id(delivery.rows), inputs)
+    run.write(SOURCE_TABLE, _by_file(add_surrogate_id(delivery.rows)), inputs, FILE_PART)
     run.write("quarantine", delivery.quarantine, inputs)
-    run.write("refused_files", lines.select("file_name").distinct().join(accepted, "file_name", "left_anti"), inputs)
-    write_tables(run, input_root, LAKE_TABLES)
+    run.write("refused_files", lines.select("file_name").distinct().join(
+        line_parser.accepted_headers(lines), "file_name", "left_anti"), inputs)
+    write_places(run, places, place_inputs)
+    write_facts(run, LAKE_TABLES)
     run.check()
     run.publish()
 
+
+def build_lake_from_files(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Build the lake from a table of delivered CSV lines and account for every line of every file."""
+    run = LakeRun(spark, locate(spark, input_root, output_root, "notification_lines"))
+    lines = load_input(spark, input_root, "notification_lines")
+    load_delivery(run, lines, load_places(spark, input_root),
+                  storage.files_digest(spark, [input_path(input_root, "notification_lines")]),
+                  places_digest(spark, input_root, Matching()))
+
     def per_file(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("file_name").agg(F.count(F.lit(1)).alias(name))
 
@@ -297,12 +374,34 @@ def build_lake_from_files(spark: SparkSession, input_root: str, output_root: str
               for t in ("illness", "characteristics")}
     for name, rows in parts.items():
         report = report.join(per_file(rows, name), "file_name", "left")
-    return report.join(accepted, "file_name", "left").select(
+    return report.join(line_parser.accepted_headers(lines), "file_name", "left").select(
         "file_name", F.col("sep").alias("separator"), "n_lines", "n_blank",
         *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in parts],
     )
 
 
+def build_lake_from_folder(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Build the lake from files as delivered and return its patient fact as stored.
+
+    ``folder`` holds the CSV files of notifications in ``notifications``, each with
+    its own separator and columns, and one export for each place input: the CSV files
+    ``coordinates.csv`` and ``states.csv``, and the sheets ``population.csv`` and
+    ``districts.csv``, whose headings may have titles above them.  Malformed lines
+    are published as the table ``quarantine``, with their file and line number.
+    """
+    folder = folder.rstrip("/")
+    inputs = storage.files_digest(spark, [folder])
+    run = LakeRun(spark, output_root or storage.lake_root(spark, [folder]))
+    places = [
+        read_csv_inferred(spark, f"{folder}/coordinates.csv"),
+        read_sheet_export(spark, f"{folder}/population.csv", geography.POPULATION_CELLS),
+        read_csv_inferred(spark, f"{folder}/states.csv"),
+        read_sheet_export(spark, f"{folder}/districts.csv", DISTRICT_COLUMNS, drop_incomplete=False),
+    ]
+    load_delivery(run, line_parser.read_lines(spark, f"{folder}/notifications"), places, inputs, inputs)
+    return run.read("characteristics")
+
+
 def stage_geodata(spark: SparkSession, input_root: str, out: str | None = None) -> DataFrame:
     """Export the staged map rows and population rows as CSV with headers.
 

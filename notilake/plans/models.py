@@ -12,7 +12,7 @@ from notilake.plans import lake
 
 
 def _published(spark: SparkSession, root: str, output_root: str | None) -> DataFrame:
-    return lake.read_source(spark, lake.refresh_tables(spark, root, output_root, ["illness"], only_outdated=True))
+    return lake.open_lake(spark, root, output_root, ["illness"]).read(lake.SOURCE_TABLE)
 
 
 def case_classifier(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:

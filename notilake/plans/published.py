@@ -1,7 +1,8 @@
 """Jobs over a lake that is already written.
 
-Each builds the lake tables it needs only where they are missing or hold
-other inputs; the functions that do the work take the published tables.
+Each answers from the lake as it is, deliveries and recalls included, and leaves
+it unchanged; only tables that it lacks are built first.  The functions that
+do the work take the published tables.
 """
 
 from __future__ import annotations
@@ -27,10 +28,6 @@ QUESTIONS = {
 }
 
 
-def _open(spark: SparkSession, root: str, output_root: str | None, names: list[str]) -> lake.LakeRun:
-    return lake.LakeRun(spark, lake.refresh_tables(spark, root, output_root, names, only_outdated=True))
-
-
 def bulletins(facts: DataFrame, state: str | None = None) -> DataFrame:
     """Counts and flagged share for each question and answer per state, in one pass over the patient fact.
 
@@ -51,7 +48,7 @@ def bulletins(facts: DataFrame, state: str | None = None) -> DataFrame:
 def state_bulletins(spark: SparkSession, root: str, state: str | None = None,
                     output_root: str | None = None) -> DataFrame:
     """All questions the lake was made for, answered per state from the published patient fact."""
-    return bulletins(_open(spark, root, output_root, ["characteristics"]).read("characteristics"), state)
+    return bulletins(lake.open_lake(spark, root, output_root, ["characteristics"]).read("characteristics"), state)
 
 
 def _audit(table_name: str, column: str, rule: str, table: DataFrame, parent: DataFrame | None) -> DataFrame:
@@ -87,7 +84,7 @@ def audit_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def audit_lake_keys(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Check the published lake against the keys and references of its data model."""
-    run = _open(spark, root, output_root, lake.LAKE_TABLES)
+    run = lake.open_lake(spark, root, output_root, lake.LAKE_TABLES)
     return audit_keys({n: run.read(n) for n in lake.LAKE_TABLES})
 
 
@@ -116,7 +113,7 @@ def publish_anonymous_notifications(spark: SparkSession, root: str, k: int = 5,
                                     output_root: str | None = None) -> DataFrame:
     """Write patient rows fit for public use to ``out`` and return them as written."""
     target = out or storage.scratch_dir(spark, "anonymous")
-    write_parquet(anonymous_rows(_open(spark, root, output_root, ["characteristics"]).read("characteristics"), k), target)
+    write_parquet(anonymous_rows(lake.open_lake(spark, root, output_root, ["characteristics"]).read("characteristics"), k), target)
     return spark.read.parquet(target)
 
 
@@ -153,7 +150,7 @@ def recovered_patients(notifications: DataFrame, geographic_info: DataFrame) ->
 def recover_lost_notifications(spark: SparkSession, root: str, out: str | None = None,
                                output_root: str | None = None) -> DataFrame:
     """Write the patient fact without its known losses to ``out`` and return it as written."""
-    run = _open(spark, root, output_root, ["geographic_info", "illness"])
+    run = lake.open_lake(spark, root, output_root, ["geographic_info", "illness"])
     target = out or storage.scratch_dir(spark, "recovered")
     write_parquet(recovered_patients(run.read(lake.SOURCE_TABLE), run.read("geographic_info")), target)
     return spark.read.parquet(target)

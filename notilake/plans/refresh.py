@@ -9,7 +9,11 @@ missing and neither side has a second row with it.  All remaining rows are
 new and get ids above every existing one.
 
 Only revised and new rows are decoded.  Without revisions their tables just
-gain files; with revisions the old rows are dropped as the tables are copied.
+gain files; with revisions the old rows are dropped as the tables are copied,
+the patient fact only in the states that hold such rows.
+
+A delivered file can also be recalled: its rows leave all tables, and again
+only the states that held some are written anew.
 """
 
 from __future__ import annotations
@@ -19,7 +23,16 @@ from pyspark.sql import functions as F
 
 from notilake.functions import clean_text
 from notilake.operators import facts, geography
-from notilake.plans.lake import LAKE_TABLES, SOURCE_TABLE, LakeRun, refresh_tables
+from notilake.plans.lake import (
+    FILE_TABLES,
+    LAKE_TABLES,
+    PARTITION_BY,
+    SOURCE_TABLE,
+    LakeRun,
+    build_lake_from_files,
+    file_part,
+    open_lake,
+)
 from notilake.sources import lines as line_parser
 from notilake.sources import storage
 from notilake.sources.inputs import NOTIFICATION_COLUMNS, load_input
@@ -92,27 +105,88 @@ def apply_delivery(spark: SparkSession, output_root: str, delivery: DataFrame) -
         "illness": facts.build_illness(changed),
         "characteristics": facts.build_characteristics(changed, lookup),
     }
-    # No build from the raw inputs gives these tables, so none may take them for its own.
-    inputs = f"delivery {run.run_id}"
     for name, rows in new_rows.items():
-        if counts.revised:
-            kept = run.read(name).join(revised_ids, "notification_id", "left_anti")
-            run.write(name, kept.unionByName(rows, allowMissingColumns=True), inputs)
+        if not counts.revised:
+            run.write(name, rows, keep=lambda part: True)
+        elif name == "characteristics":
+            replace_in_states(run, revised_ids, rows)
         else:
-            run.write(name, rows, inputs, keep_folders=True)
+            kept = run.read(name).join(revised_ids, "notification_id", "left_anti")
+            run.write(name, kept.unionByName(rows, allowMissingColumns=True))
     # Spellings that only revised rows had are gone, so the units come from the merged source.
-    run.write("health_units", facts.build_health_units(run.read(SOURCE_TABLE)), inputs)
+    run.write("health_units", facts.build_health_units(run.read(SOURCE_TABLE)))
+    run.tables[SOURCE_TABLE]["deliveries"] = [*run.tables[SOURCE_TABLE].get("deliveries", []), run.run_id]
     run.check()
     run.publish()
     return spark.createDataFrame(list(counts.asDict().items()), "action string, n_rows bigint")
 
 
+def replace_in_states(run: LakeRun, dropped_ids: DataFrame, added: DataFrame | None = None) -> dict[str, int]:
+    """Take rows out of the patient fact and add others; returns the number taken out per state.
+
+    Files of states without dropped rows stay as they are.
+    """
+    by = PARTITION_BY["characteristics"]
+    facts_now = run.read("characteristics")
+    dropped = {r[by]: r.n for r in facts_now.join(dropped_ids, "notification_id", "left_semi").groupBy(by).agg(
+        F.count("*").alias("n")).collect()}  # one row per state
+    rows = facts_now.where(F.col(by).isin(*dropped)).join(dropped_ids, "notification_id", "left_anti")
+    touched = {storage.partition_folder(run.spark, by, state) for state in dropped}
+    run.write("characteristics", rows if added is None else rows.unionByName(added), keep=lambda part: part not in touched)
+    return dropped
+
+
+def recall_file(spark: SparkSession, output_root: str, file_name: str) -> DataFrame:
+    """Take a delivered file out of the lake as if it had never arrived.
+
+    Returns, per state of the patient fact, its rows before, those removed and
+    those left, and whether its files were rewritten.  All other notifications
+    keep their ids.  A file that the lake doesn't hold changes nothing.
+    """
+    run = LakeRun(spark, output_root)
+    by = PARTITION_BY["characteristics"]
+    before = {r[by]: r.n for r in run.read("characteristics").groupBy(by).agg(F.count("*").alias("n")).collect()}
+    source = run.read(SOURCE_TABLE)
+    mine = source.where(F.col("file_name") == file_name) if "file_name" in source.columns else source.limit(0)
+    removed: dict[str, int] = {}
+    if not mine.isEmpty():
+        ids = mine.select("notification_id")
+        removed = replace_in_states(run, ids)
+        part = file_part(spark, file_name)
+        for name in FILE_TABLES:
+            if part in run.tables[name]["parts"]:
+                run.drop_part(name, part)
+            else:  # the rows lie among others since a delivery revised some
+                run.write(name, run.read(name).join(ids, "notification_id", "left_anti"))
+        run.write("health_units", facts.build_health_units(run.read(SOURCE_TABLE)))
+        run.write("quarantine", run.read("quarantine").where(F.col("file_name") != file_name))
+        run.check()
+        run.publish()
+    rows = [(state, n, removed.get(state, 0), n - removed.get(state, 0), state in removed) for state, n in before.items()]
+    return spark.createDataFrame(
+        rows, f"{by} string, n_before bigint, n_removed bigint, n_after bigint, rewritten boolean")
+
+
+def recall_delivery_file(spark: SparkSession, root: str, file_name: str | None = None,
+                         output_root: str | None = None) -> DataFrame:
+    """Recall a delivered file, by default the last one by name, from the lake at ``output_root``.
+
+    Without ``output_root`` a new lake of all delivered files is built first.
+    """
+    if output_root is None:
+        output_root = storage.scratch_dir(spark, "lake")
+        build_lake_from_files(spark, root, output_root)
+    if file_name is None:
+        file_name = load_input(spark, root, "notification_lines").agg(F.max("file_name")).first()[0]
+    return recall_file(spark, output_root, file_name)
+
+
 def incremental_refresh(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Fold the delivered files into the lake of ``notifications``.
 
-    The lake is built first only where it doesn't hold these notifications
-    yet.  Each file is read with its own separator.
+    The lake is built first only where there is none.  Each file is read with
+    its own separator.
     """
-    out = refresh_tables(spark, root, output_root, LAKE_TABLES, only_outdated=True)
+    out = open_lake(spark, root, output_root, LAKE_TABLES, "notifications", "notification_lines").root
     delivery = line_parser.ingest_lines(load_input(spark, root, "notification_lines"), sep=None)
     return apply_delivery(spark, out, delivery.rows)

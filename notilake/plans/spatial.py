@@ -67,3 +67,14 @@ def unit_city_components(spark: SparkSession, root: str) -> DataFrame:
         F.col("city_code").cast("int").alias("city_code"), F.col("component").cast("int").alias("component"),
         "n_cities_in_component",
     )
+
+
+def locate_city_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """Each centroid of the map export with the city shapes in which it lies, NULL if in none."""
+    lake = Lake(spark, root)
+    points = lake.raw("coordinates").select("CODIGO_MUN", "xcoord", "ycoord").distinct()
+    held = geometry.shapes_holding(points.toDF("id", "x", "y"), lake.raw("city_rings"))
+    same = (F.col("xcoord") == F.col("x")) & (F.col("ycoord") == F.col("y"))
+    return points.join(held, same, "left").select(
+        "CODIGO_MUN", "xcoord", "ycoord", "shape_id",
+        F.coalesce(F.col("shape_id").cast("double") == F.col("CODIGO_MUN"), F.lit(False)).alias("is_own"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from notilake.sources.lines import BYTE_ORDER_MARK, split_quoted
 from notilake.sources.storage import setting
 
 _TRIM = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
@@ -50,23 +52,28 @@ def stage_csv_files(spark: SparkSession, glob: str, out: str, sep: str = ",") ->
 def read_sheet_export(
     spark: SparkSession, path: str, columns: list[str], drop_incomplete: bool = True
 ) -> DataFrame:
-    """A spreadsheet exported to CSV, every column read as text.
+    """The named columns of a spreadsheet exported to CSV, every value read as text.
 
-    ``columns`` are the sheet's header labels.  Lines are read without
-    assuming where the header is, so titles above it do no harm; the
-    header line itself (its first cell equal to the first label) is
-    dropped.  With ``drop_incomplete`` rows with an empty cell (titles,
-    notes, blank rows) are dropped as well.
+    The headings are the first line that holds all of ``columns``, in any order and
+    among others; titles may stand above them.  With ``drop_incomplete`` rows with an
+    empty cell in these columns (titles, notes, blank rows) are dropped.
     """
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    df = spark.read.options(header="false", **_TRIM).schema(schema).csv(path)
-    first = F.col(f"`{columns[0]}`")
-    df = df.where(first.isNull() | (first != F.lit(columns[0])))
-    if not drop_incomplete:
-        return df
-    # An explicit filter rather than dropna(): sheet labels may contain dots.
-    complete = reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in columns])
-    return df.where(complete)
+    cells = split_quoted(F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", ""), ",")
+    labels = F.array(*[F.lit(c) for c in columns])
+    headings = spark.read.text(path).select(cells.alias("cells")).where(F.size(F.array_except(labels, "cells")) == 0).first()
+    if headings is None:
+        raise ValueError(f"no line of {path} holds the headings {', '.join(columns)}")
+    schema = StructType([StructField(f"_{i}", StringType()) for i in range(len(headings.cells))])
+    # A cell may hold line breaks; a quote in a cell is doubled.
+    rows = spark.read.options(header="false", multiLine="true", escape='"', **_TRIM).schema(schema).csv(path)
+    df = rows.select(*[F.col(f"_{headings.cells.index(c)}").alias(c) for c in columns])
+
+    def every(test: Callable[[str], Column]) -> Column:
+        return reduce(lambda a, b: a & b, [test(c) for c in columns])
+
+    # Explicit filters rather than dropna(): sheet labels may contain dots.
+    df = df.where(~every(lambda c: F.col(f"`{c}`").eqNullSafe(F.lit(c))))
+    return df.where(every(lambda c: F.col(f"`{c}`").isNotNull())) if drop_incomplete else df
 
 
 def read_parquet_table(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
@@ -82,10 +89,15 @@ def read_parquet_table(spark: SparkSession, root: str, schema: StructType | None
     return df
 
 
-def read_parquet_leaves(spark: SparkSession, glob: str, base_path: str | None = None) -> DataFrame:
-    """Parquet data files by glob; without ``base_path`` partition columns are lost."""
+def read_parquet_leaves(spark: SparkSession, paths: str | list[str], base_path: str | None = None,
+                        schema: StructType | None = None) -> DataFrame:
+    """Parquet data files by glob or folder; without ``base_path`` partition columns are lost.
+
+    With ``schema`` its columns come back, in its order.
+    """
     reader = spark.read.option("basePath", base_path) if base_path else spark.read
-    return reader.parquet(glob)
+    df = (reader if schema is None else reader.schema(schema)).parquet(*([paths] if isinstance(paths, str) else paths))
+    return df if schema is None else df.select(*[f"`{f.name}`" for f in schema.fields])
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

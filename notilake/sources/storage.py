@@ -3,11 +3,12 @@
 Every run writes its tables to folders of its own,
 ``<root>/versions/<run id>/<table>``, which are never changed afterwards.
 A manifest, one small numbered file under ``<root>/manifests``, says which
-folders make up each table; readers follow the newest one.  A run ends by
-adding the next manifest, so all its tables change together, and a run
-that stops earlier changes nothing.  This needs no atomic folder rename and
-so works on object stores too.  Old versions are never deleted here; prune
-them as your retention rules say.
+folders make up each part of each table; readers follow the newest one.  A run
+ends by adding the next manifest, so all its tables change together, and a run
+that stops earlier changes nothing.  Parts that a run doesn't touch keep their
+files.  Two runs that end at once are told apart by the file system's
+rename; on an object store without one, let a single job write.  Old versions
+are never deleted here; prune them as your retention rules say.
 
 Scratch space (stream checkpoints, job output) is always taken from the
 shared folder named by the session's ``spark.checkpoint.dir``, never from
@@ -16,6 +17,7 @@ a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator
@@ -69,10 +71,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, previous)
 
 
-def lake_root(spark: SparkSession) -> str:
-    """Default lake location: ``notilake.lake.root`` or under the checkpoint folder."""
+def lake_root(spark: SparkSession, inputs: list[str]) -> str:
+    """Default lake location: ``notilake.lake.root``, or a folder of its own for each set of input files.
+
+    So lakes of different inputs never stand in for each other.
+    """
     conf = spark.conf.get(LAKE_ROOT_CONF, None)
-    return conf.rstrip("/") if conf else f"{checkpoint_root(spark)}/notilake/lake"
+    if conf:
+        return conf.rstrip("/")
+    name = hashlib.sha256(files_digest(spark, inputs).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/notilake/lakes/{name}"
 
 
 def new_run_id() -> str:
@@ -86,6 +94,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def partition_folders(spark: SparkSession, table: str) -> list[str]:
+    """Names of the partition folders of a written table, such as ``state=SP``."""
+    fs, p, _ = _fs(spark, table)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory() and "=" in f.getPath().getName())
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The folder name that Spark gives a partition value."""
+    catalog = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog
+    return catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
@@ -95,8 +115,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class Manifest:
     """The tables of one version of a lake.
 
-    ``tables`` maps a table's name to its ``folders`` (relative to the
-    lake's root) and to ``inputs``, a digest of the files it was built from.
+    ``tables`` maps a table's name to ``inputs``, a digest of the files it was
+    built from, and to ``parts``: the folders (relative to the lake's root) that
+    hold each partition folder, or the whole table under the empty name.
+    ``deliveries`` lists what was folded in since.
     """
 
     number: int = 0

@@ -9,14 +9,18 @@ continuously running query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from notilake.functions import clean_text, decode_yes_no
+from notilake.functions import clean_text, decode_yes_no, lenient_int, parse_day_first_date
 from notilake.operators import facts
 from notilake.plans.clinical import late_rows, typing_delays
+from notilake.plans.lake import LakeRun
+from notilake.plans.surveillance import episodes
 from notilake.sources import storage
 from notilake.sources import lines as line_parser
 from notilake.sources.inputs import NOTIFICATION_COLUMNS
@@ -48,6 +52,24 @@ def _start(df_writer, checkpoint: str) -> StreamingQuery:
     return df_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def _keep_published(spark: SparkSession, result: DataFrame, out: str, name: str, checkpoint: str,
+                    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Publish the whole result of a streaming aggregate after each batch, as a new version of the table ``name``.
+
+    Readers see the table before or after a batch, never between; a replayed batch publishes the same again.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        run = LakeRun(batch.sparkSession, out)
+        run.write(name, finish(batch), f"batch {batch_id}")
+        run.publish()
+
+    with storage.setting(spark, STATE_STORE, DISK_STATE):
+        query = _start(result.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_until_caught_up(query)
+    return LakeRun(spark, out).read(name)
+
+
 # --- running counts per state -------------------------------------------------
 
 def state_counts(stream: DataFrame) -> DataFrame:
@@ -62,14 +84,46 @@ def state_counts(stream: DataFrame) -> DataFrame:
 
 
 def stream_notifications_by_state(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    """Keep per-state counts up to date; the full table is rewritten each batch."""
-    counts = state_counts(read_stream(spark, source, NOTIFICATION_SCHEMA))
+    """Keep per-state counts up to date in the published table ``by_state``."""
+    return _keep_published(spark, state_counts(read_stream(spark, source, NOTIFICATION_SCHEMA)), out, "by_state", checkpoint)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
 
-    run_until_caught_up(_start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint))
-    return spark.read.parquet(out)
+# --- units that fall silent -------------------------------------------------------
+
+def silent_units(days: DataFrame, silent_days: int) -> DataFrame:
+    """Dates on which a unit notified and then not for ``silent_days`` days, as far as any unit's notifications reach.
+
+    ``days`` has one row per unit with all its notification dates, sorted.
+    """
+    latest = days.agg(F.max(F.element_at("dates", -1)).alias("latest"))
+    quiet = F.expr(f"""filter(transform(dates, (d, i) -> struct(
+        d AS dt_last, date_add(d, {silent_days}) AS dt_alert, get(dates, i + 1) AS next)),
+        x -> x.dt_alert <= latest AND (x.next IS NULL OR x.next > x.dt_alert))""")
+    return days.join(F.broadcast(latest)).select("id_health_unit", F.inline(quiet)).drop("next")
+
+
+def stream_silent_units(spark: SparkSession, source: str, out: str, checkpoint: str, silent_days: int = 7) -> DataFrame:
+    """Alert for each health unit that stops notifying, in the published table ``silent_units``.
+
+    The query's state holds the dates of each unit.  Every batch judges all units anew, so
+    a silent unit is reported without a row of its own, once, and a late row withdraws an alert.
+    """
+    rows = read_stream(spark, source, NOTIFICATION_SCHEMA).select(
+        lenient_int("CO_UNI_NOT").alias("id_health_unit"), parse_day_first_date("DT_NOTIFIC").alias("day")
+    ).where("id_health_unit IS NOT NULL AND day IS NOT NULL")
+    days = rows.groupBy("id_health_unit").agg(F.array_sort(F.collect_set("day")).alias("dates"))
+    return _keep_published(spark, days, out, "silent_units", checkpoint, lambda batch: silent_units(batch, silent_days))
+
+
+# --- outbreak episodes --------------------------------------------------------------
+
+def stream_outbreak_episodes(spark: SparkSession, source: str, out: str, checkpoint: str, city_lookup: DataFrame,
+                             quiet_days: int = 14) -> DataFrame:
+    """Outbreak episodes per city while notifications arrive, in the published table ``episodes``."""
+    stream = read_stream(spark, source, NOTIFICATION_SCHEMA).withColumn("notification_id", F.lit(None).cast("long"))
+    rows = facts.build_characteristics(stream, city_lookup).withColumns({
+        "n": F.lit(1).cast("long"), "n_flagged": F.coalesce(F.col("fl_covid19").cast("long"), F.lit(0))})
+    return _keep_published(spark, episodes(rows, quiet_days), out, "episodes", checkpoint)
 
 
 # --- distinct rows --------------------------------------------------------------

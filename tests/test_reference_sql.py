@@ -9,7 +9,7 @@ import os
 import pytest
 from conftest import duck
 
-from notilake.plans import analytics, clinical, diagnostics, timeseries
+from notilake.plans import analytics, clinical, contacts, diagnostics, outcomes, surveillance, timeseries
 
 CASES = [
     (analytics, "notifications_by_state"),
@@ -33,6 +33,7 @@ CASES = [
 CASES += [(clinical, n) for n in getattr(clinical, "SQL_CASES", [])]
 CASES += [(diagnostics, n) for n in getattr(diagnostics, "SQL_CASES", [])]
 CASES += [(timeseries, n) for n in getattr(timeseries, "SQL_CASES", [])]
+CASES += [(module, n) for module in (contacts, outcomes, surveillance) for n in module.SQL_CASES]
 
 
 def _key(row):
