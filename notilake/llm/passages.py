@@ -2,12 +2,13 @@
 
 A passage is a run of five-word shingles.  At a similarity of 0.8 or more so few
 words differ that 25 words in a row are equal somewhere.  Every run of that length
-holds the smallest hash of its fifteen-word grams, which is the center of a compact
+holds the smallest hash of its ten-word grams, which is the center of a compact
 window: a stretch that reaches to the nearest smaller hashes.  So texts that share a
 passage share such a center, their anchor, wherever words were added or left out.
 
 Each document is compared with the earliest one that has the same anchor, so a
-passage shared by many documents gives as many links and not all pairs.  Where
+passage shared by many documents gives as many links and not all pairs.  Only the
+stretch around the anchors of a pair travels to the earlier text.  Where
 an anchor's earliest document holds only part of a passage, the documents of that
 anchor are linked once more, by the exact fifty-word runs around it.
 """
@@ -32,9 +33,9 @@ SHINGLE_WORDS = 5
 MIN_WORDS = 50
 MIN_RUN = MIN_WORDS - SHINGLE_WORDS + 1
 MIN_SIMILARITY = 0.8
-# Shingles side by side that make up an anchor of fifteen words, and how many anchors start in 25 words.
-ANCHOR_STEPS = range(0, 15, SHINGLE_WORDS)
-ANCHOR_RUN = 11
+# Shingles side by side that make up an anchor of ten words, and how many anchors start in 25 words.
+ANCHOR_STEPS = range(0, 10, SHINGLE_WORDS)
+ANCHOR_RUN = 16
 PASSAGE_STEPS = range(0, MIN_WORDS, SHINGLE_WORDS)
 MIX = 0x9E3779B97F4A7C15
 # One changed word changes five shingles, so matches this far apart still belong together.
@@ -117,8 +118,8 @@ def links_to_earliest(keyed: DataFrame, key: str) -> DataFrame:
 
 
 def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Hashes of all fifty-word runs that hold one of the given anchors: (run, doc_id)."""
-    centers = windows.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("center").alias("centers"))
+    """Hashes of all fifty-word runs that hold one of the given anchors: (run, doc_id, first)."""
+    centers = windows.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("center").alias("centers"))
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,11 +127,24 @@ def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
                 hashes = joined(shingles(text), PASSAGE_STEPS)
                 before = np.arange(PASSAGE_STEPS[-1] - ANCHOR_STEPS[-1] + 1)
                 starts = np.unique(np.subtract.outer(np.array(at), before))
-                found = np.unique(hashes[starts[(starts >= 0) & (starts < len(hashes))]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), doc_id))], names=["run", "doc_id"])
+                starts = starts[(starts >= 0) & (starts < len(hashes))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[starts].view(np.int64)), pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype(np.int32))],
+                    names=["run", "doc_id", "first"])
 
     return docs.join(centers, F.col("doc_id") == F.col("_id")).select(
-        F.col("doc_id").cast("long"), "text", "centers").mapInArrow(made, "run long, doc_id long")
+        F.col("doc_id").cast("long"), "text", "centers").mapInArrow(made, "run long, doc_id long, first int")
+
+
+def equal_passages(found: DataFrame) -> DataFrame:
+    """Passages made of fifty-word runs that the earliest document with the same run holds as well."""
+    earliest = found.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin"))
+    later = found.join(earliest, "run").where("doc_id > origin.doc_id").select(
+        "doc_id", F.col("origin.doc_id").alias("origin_id"), "first", F.col("origin.first").alias("origin_first"))
+    # Runs side by side in both texts are one passage.
+    return later.groupBy("doc_id", "origin_id", (F.col("first") - F.col("origin_first")).alias("shift")).agg(
+        F.min("first").alias("first"), (F.max("first") + MIN_WORDS).alias("stop"),
+        F.min("origin_first").alias("origin_first"), (F.max("origin_first") + MIN_WORDS).alias("origin_stop")).drop("shift")
 
 
 def runs(at: np.ndarray, gap: int) -> Iterator[np.ndarray]:
@@ -171,23 +185,42 @@ def shared_passages(text: np.ndarray, origin: np.ndarray) -> list[tuple[int, int
 PASSAGES = "doc_id long, origin_id long, first int, stop int, origin_first int, origin_stop int"
 
 
-def compare(known: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The passages that the documents of each pair (doc_id, origin_id) share."""
-    pairs = pairs.alias("pair")
-    # Both joins read the texts in one and the same partitioning, so they are shuffled once.
-    both = pairs.join(known.alias("later"), F.expr("pair.doc_id = later.doc_id")).join(
-        known.alias("origin"), F.expr("pair.origin_id = origin.doc_id")
-    ).select("pair.doc_id", "pair.origin_id", F.col("later.text"), F.col("origin.text").alias("origin_text"))
+def stretches(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The shingles of each later document around its anchors shared with an origin: (doc_id, origin_id, start, part)."""
+    pairs = links.groupBy("doc_id", "origin_id").agg(F.min("center").alias("low"), F.max("center").alias("high")).alias("pair")
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, found = None, np.empty(0, dtype=np.uint64)
+        for batch in batches:
+            starts, parts = [], []
+            for text, low, high in zip(*batch.columns[2:]):
+                if (text := text.as_py()) != last:
+                    last, found = text, shingles(text).astype(np.uint32)
+                starts.append(max(low.as_py() - MIN_WORDS, 0))
+                parts.append(found[starts[-1] : high.as_py() + MIN_WORDS].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(starts, pa.int32()), pa.array(parts, pa.binary())],
+                names=["doc_id", "origin_id", "start", "part"])
+
+    return pairs.join(known.alias("later"), F.expr("pair.doc_id = later.doc_id")).select(
+        "pair.doc_id", "pair.origin_id", "text", "low", "high").mapInArrow(cut, "doc_id long, origin_id long, start int, part binary")
+
+
+def compare(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The passages that linked documents share around their anchors."""
+    both = stretches(known, links).alias("later").join(known.alias("origin"), F.expr("later.origin_id = origin.doc_id")).select(
+        "later.doc_id", "later.origin_id", "start", "part", "text")
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, origin = None, np.empty(0, dtype=np.uint64)
+        last, origin = None, np.empty(0, dtype=np.uint32)
         for batch in batches:
             rows = []
-            for i in range(batch.num_rows):
-                doc_id, origin_id, text, origin_text = (c[i].as_py() for c in batch.columns)
-                if origin_text != last:
-                    last, origin = origin_text, shingles(origin_text)
-                rows += [(doc_id, origin_id, *p) for p in shared_passages(shingles(text), origin)]
+            for doc_id, origin_id, start, part, text in zip(*batch.columns):
+                if (text := text.as_py()) != last:
+                    last, origin = text, shingles(text).astype(np.uint32)
+                at = start.as_py()
+                for first, stop, *there in shared_passages(np.frombuffer(part.as_py(), dtype=np.uint32), origin):
+                    rows.append((doc_id.as_py(), origin_id.as_py(), first + at, stop + at, *there))
             names = ["doc_id", "origin_id", "first", "stop", "origin_first", "origin_stop"]
             frame = pd.DataFrame(rows, columns=names).astype("int64")
             yield pa.RecordBatch.from_pandas(
@@ -206,12 +239,10 @@ def find_passages(docs: DataFrame) -> DataFrame:
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     pair = ["doc_id", "origin_id"]
     links = links_to_earliest(document_windows(known), "anchor").checkpoint()
-    found = compare(known, links.select(pair).distinct()).checkpoint()
+    found = compare(known, links).checkpoint()
     failed = links.join(found.select(pair).distinct(), pair, "left_anti").select("anchor").distinct()
     # The earliest document of an anchor has been compared with all others there, so only those others go on.
-    runs_left = exact_runs(known, links.join(failed, "anchor", "left_semi"))
-    more = links_to_earliest(runs_left, "run").select(pair).distinct().join(found.select(pair).distinct(), pair, "left_anti")
-    return found.union(compare(known, more))
+    return found.union(equal_passages(exact_runs(known, links.join(failed, "anchor", "left_semi"))).select(found.columns))
 
 
 def group_by_passages(docs: DataFrame) -> DataFrame:
