@@ -1,10 +1,12 @@
 """Find passages of fifty words or more that documents share, small edits included.
 
 A passage is a run of five-word shingles.  At a similarity of 0.8 or more so few
-words differ that 25 words in a row are equal somewhere.  Every run of that length
-holds the smallest hash of its ten-word grams, which is the center of a compact
-window: a stretch that reaches to the nearest smaller hashes.  So texts that share a
-passage share such a center, their anchor, wherever words were added or left out.
+words differ that 25 words in a row are equal somewhere.  Two hash functions each
+choose the shingle with the smallest hash of every such run.  That shingle is the center of a
+compact window: the stretch of text, up to the nearest smaller hashes, in which it stays the
+smallest.  Where windows of both functions overlap in a run, their two hashes are the
+run's signature, or anchor.  So texts that share a passage share such an anchor, wherever words
+were added or left out, and a phrase that is merely common seldom gives one.
 
 Each document is compared with the earliest one that has the same anchor, so a
 passage shared by many documents gives as many links and not all pairs.  Only the
@@ -33,9 +35,8 @@ SHINGLE_WORDS = 5
 MIN_WORDS = 50
 MIN_RUN = MIN_WORDS - SHINGLE_WORDS + 1
 MIN_SIMILARITY = 0.8
-# Shingles side by side that make up an anchor of ten words, and how many anchors start in 25 words.
-ANCHOR_STEPS = range(0, 10, SHINGLE_WORDS)
-ANCHOR_RUN = 16
+# Shingles in the 25 words that two versions of a passage have in common at least.
+ANCHOR_RUN = 25 - SHINGLE_WORDS + 1
 PASSAGE_STEPS = range(0, MIN_WORDS, SHINGLE_WORDS)
 MIX = 0x9E3779B97F4A7C15
 # One changed word changes five shingles, so matches this far apart still belong together.
@@ -56,6 +57,15 @@ def shingles(text: str | None) -> np.ndarray:
     return mixed
 
 
+def run_minima(hashes: np.ndarray, least: int) -> np.ndarray:
+    """For each run of ``least`` hashes its smallest one's upper half, with its position in the lower half."""
+    low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    size = 1
+    while 2 * size <= least:
+        low, size = np.minimum(low[:-size], low[size:]), 2 * size
+    return np.minimum(low[: len(low) - least + size], low[least - size :]) if size < least else low
+
+
 def compact_windows(hashes: np.ndarray, least: int = MIN_RUN) -> Iterator[tuple[int, int, int]]:
     """(first, center, last) of each compact window that holds a run of ``least`` or more.
 
@@ -65,12 +75,7 @@ def compact_windows(hashes: np.ndarray, least: int = MIN_RUN) -> Iterator[tuple[
     """
     if len(hashes) < least:
         return
-    low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
-    size = 1
-    while 2 * size <= least:
-        low, size = np.minimum(low[:-size], low[size:]), 2 * size
-    if size < least:
-        low = np.minimum(low[: len(low) - least + size], low[least - size :])
+    low = run_minima(hashes, least)
     minima = low[np.flatnonzero(np.diff(low, prepend=low[0] ^ np.uint64(1)))].tolist()
     path: list[tuple[int, int]] = []  # right spine of the tree: (hash with position, first)
     for node in [*minima, -1]:
@@ -81,6 +86,16 @@ def compact_windows(hashes: np.ndarray, least: int = MIN_RUN) -> Iterator[tuple[
         path.append((node, (path[-1][0] & 0xFFFFFFFF) + 1 if path else 0))
 
 
+def overlapping_windows(one: np.ndarray, two: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centers of the compact windows of two hash functions that overlap in a run of ``least``, pair by pair."""
+    if len(one) < least:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    centers = [(run_minima(h, least) & np.uint64(0xFFFFFFFF)).astype(np.int64) for h in (one, two)]
+    changed = np.ones(len(centers[0]), dtype=bool)
+    changed[1:] = np.logical_or(*[np.diff(c) != 0 for c in centers])
+    return centers[0][changed], centers[1][changed]
+
+
 def joined(found: np.ndarray, steps: range) -> np.ndarray:
     """One hash for the words from each shingle on that the shingles at ``steps`` cover."""
     count = max(len(found) - steps[-1], 0)
@@ -102,9 +117,11 @@ def document_windows(docs: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 parts = [np.empty((3, 0), dtype=np.int64)]
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(start, 500).columns)):
-                    grams = joined(shingles(text), ANCHOR_STEPS)
-                    centers = np.array([c for _, c, _ in compact_windows(grams, ANCHOR_RUN)], dtype=np.int64)
-                    parts.append(np.stack([grams[centers].view(np.int64), np.full(len(centers), doc_id), centers]))
+                    one = shingles(text)
+                    two = (one ^ (one >> np.uint64(31))) * np.uint64(MIX)
+                    centers, others = overlapping_windows(one, two, ANCHOR_RUN)
+                    signature = (one[centers] ^ (two[others] >> np.uint64(7))) * np.uint64(MIX) + two[others]
+                    parts.append(np.stack([signature.view(np.int64), np.full(len(centers), doc_id), centers]))
                 anchors, ids, centers = np.concatenate(parts, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchors), pa.array(ids), pa.array(centers.astype(np.int32))], names=["anchor", "doc_id", "center"])
@@ -125,7 +142,7 @@ def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text, at in zip(*(c.to_pylist() for c in batch.columns)):
                 hashes = joined(shingles(text), PASSAGE_STEPS)
-                before = np.arange(PASSAGE_STEPS[-1] - ANCHOR_STEPS[-1] + 1)
+                before = np.arange(MIN_RUN)
                 starts = np.unique(np.subtract.outer(np.array(at), before))
                 starts = starts[(starts >= 0) & (starts < len(hashes))]
                 yield pa.RecordBatch.from_arrays(

@@ -128,6 +128,34 @@ def test_compact_windows_are_the_cartesian_tree(least):
     assert sorted(passages.compact_windows(hashes, least)) == sorted(expected)
 
 
+def test_overlapping_windows_are_those_of_both_trees():
+    one, two = np.random.default_rng(3).integers(0, 2**63, (2, 200)).astype(np.uint64)
+    windows = [[w for w in passages.compact_windows(h, 9)] for h in (one, two)]
+    found = set(zip(*(c.tolist() for c in passages.overlapping_windows(one, two, 9))))
+    runs = [(i, i + 8) for i in range(192)]
+    assert found == {tuple(min(range(a, b + 1), key=h.__getitem__) for h in (one, two)) for a, b in runs}
+    # Every pair of centers belongs to windows that share a run.
+    for c, d in found:
+        assert any(min(r, s) - max(f, g) >= 8 for f, x, r in windows[0] if x == c for g, y, s in windows[1] if y == d)
+
+
+def test_edited_copies_are_found(spark):
+    """Made-up documents with passages in which words were changed, added or left out, as long as 0.8 of the shingles agree."""
+    rnd, texts, meant = np.random.default_rng(1), [], []
+    for n in range(150):
+        words = distinct_words(n, int(rnd.integers(55, 200)))
+        copy = list(words)
+        for at in sorted(rnd.choice(np.arange(5, len(words) - 5), max(1, len(words) // 60), replace=False))[::-1]:
+            copy[at : at + 1] = [[], ["new"], [copy[at], "new"]][int(rnd.integers(3))]
+        a, b = ({tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in (words, copy))
+        meant.append(len(a & b) >= 0.8 * len(a | b))
+        texts += [distinct_words(f"a{n}", 30) + words, copy + distinct_words(f"b{n}", 30)]
+    found = linked_to_first(spark, texts)
+    caught = [found[2 * n + 1] == 2 * n for n in range(150) if meant[n]]
+    assert len(caught) > 100 and sum(caught) >= 0.98 * len(caught)
+    assert all(found[i] in (i, i - i % 2) for i in found)
+
+
 def test_shared_passages(docs):
     found = {r.doc_id: r for r in passages.group_by_passages(docs).collect()}
     assert [found[i].component_id for i in (1, 2, 3, 11)] == [1] * 4
