@@ -140,18 +140,18 @@ def block_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ("conv_id", pa.int64()), ("block", pa.int64()), ("entry", pa.int32()), ("leave", pa.int32()), ("final", pa.bool_())]))
 
 
-REPAIRED = "conv_id long, turn long, role string, original_role string, action string, n_added int, rendered string"
+REPAIRED = "conv_id long, turn long, place long, role string, original_role string, action string, n_added int, rendered string"
 
 
 def repaired_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repaired and rendered turns of each block."""
-    schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("original_role", pa.string()),
+    schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("place", pa.int64()), ("role", pa.string()), ("original_role", pa.string()),
                         ("action", pa.string()), ("n_added", pa.int32()), ("rendered", pa.string())])
     for (conv, _), rows in groups(batches, "conv_id", "block"):
         first = rows[0]
         path = cheapest([r["role"] for r in rows], first["entry"], first["leave"])
         pieces = rendered(path, [r["text"] for r in rows], first["entry"], first["final"])
-        out = [{"conv_id": conv, "turn": r["turn"], "role": role, "original_role": r["role"],
+        out = [{"conv_id": conv, "turn": r["turn"], "place": r["place"], "role": role, "original_role": r["role"],
                 "action": "relabel" if action == "keep" and state_of(r["role"]) != state else action,
                 "n_added": added, "rendered": text}
                for r, state, (role, action, added, text) in zip(rows, path, pieces)]
@@ -178,7 +178,7 @@ def in_blocks(turns: DataFrame) -> DataFrame:
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """Each turn with its repaired role and its part of the rendered conversation.
 
-    The ``rendered`` texts of a conversation, joined in the order of ``turn``,
+    The ``rendered`` texts of a conversation, joined in the order of ``place``,
     are the whole of it.  Turns with one number are ordered by role and text;
     a null turn comes first, a null text is empty, an unknown or null role
     takes whichever role costs least.  Turns without a conversation id form one

@@ -13,9 +13,11 @@ never moved or compared with one another.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ MAX_EDIT_SHARE = 0.07
 BENCHMARK_BLOCK = 4_000_000
 TEXT_BLOCK = 1 << 20
 
+WORDS = re.compile(r"[^\W_]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 LETTERS = np.array([chr(i).isalnum() for i in range(1 << 16)])
@@ -42,6 +45,10 @@ def stream(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], kept
 
 
+def words(text: str) -> list[str]:
+    return WORDS.findall(text.lower())
+
+
 def grams(codes: np.ndarray) -> np.ndarray:
     """A hash of the Q characters from each position on, built from those of 1, 2, 4 and 8."""
     def joined(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -93,6 +100,12 @@ class BenchmarkIndex:
         self.items = np.repeat(np.arange(len(items)), [len(g) for g in found])[order]
         self.offsets = np.concatenate([np.arange(len(g)) for g in found])[order]
         self.grams, self.starts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        short = [(" ".join(w), i) for i, t in items if (w := words(t)) and sum(map(len, w)) < Q]
+        self.short = {run: [i for other, i in short if other == run] for run, _ in short}
+        self.phrases = ahocorasick.Automaton()
+        for run in self.short:
+            self.phrases.add_word(f" {run} ", run)
+        self.phrases.make_automaton()
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self.grams >> np.uint64(64 - FILTER_BITS)] = True
 
@@ -108,8 +121,21 @@ class BenchmarkIndex:
         at = np.repeat(at, counts)
         return self.items[posting], at - self.offsets[posting], at
 
+    def phrases_in(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """(item id, start, stop) of each short item in a text, as whole words."""
+        if not self.short:
+            return
+        found = list(WORDS.finditer(text.lower()))
+        ends = np.cumsum([1 + len(w[0]) for w in found])  # of the words in the text that is searched
+        for end, run in self.phrases.iter(f" {' '.join(w[0] for w in found)} "):
+            last = int(np.searchsorted(ends, end))
+            start, stop = found[last - run.count(" ")].start(), found[last].end()
+            yield from ((i, start, stop) for i in self.short[run])
+
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, item id, edits, start, stop) of each place where an item occurs in a text."""
+        for number, text in enumerate(texts):
+            yield from ((number, i, 0, start, stop) for i, start, stop in self.phrases_in(text))
         codes, places = stream("\0".join(t.replace("\0", " ") for t in texts))
         if len(codes) < Q or not len(self.grams):
             return
@@ -172,8 +198,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each place in a document where a benchmark item occurs: (doc_id, item_id, edits, start, stop).
 
     Positions are code points of the lower-cased text.  Null and blank texts hold
-    no item, and items with fewer than ``Q`` letters and digits are too
-    short to be found.  Rows that repeat an id are searched each.
+    no item.  Items with fewer than ``Q`` letters and digits have no q-gram and are
+    found as exact runs of words.  Rows that repeat an id are searched each.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text IS NOT NULL")
 
@@ -193,8 +219,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item.  Rows without id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark item, told apart by their text alone."""
+    text_hash = F.xxhash64("text")
+    leaked = find_leaks(docs.select(text_hash.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_hash")).distinct()
+    return docs.join(leaked, text_hash == F.col("_hash"), "left_anti")
 
 
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:

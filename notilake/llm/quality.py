@@ -51,26 +51,23 @@ def measure(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).alias("word_chars"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        F.length(F.bin(F.size("words"))).alias("bits"),
         F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
-    # Each window of three words becomes one number, its hash above its position, so that a plain sort
-    # brings equal windows together and still tells where they are.
+    # Sorted by hash and then position, equal windows lie together and still tell where they are.
     windows = F.expr("""
       sort_array(transform(
         zip_with(zip_with(slice(hashes, 1, greatest(n_words - 2, 0)), slice(hashes, 2, greatest(n_words - 2, 0)),
                           (a, b) -> shiftleft(a, 1) ^ b),
                  slice(hashes, 3, greatest(n_words - 2, 0)), (ab, c) -> shiftleft(ab, 1) ^ c),
-        (x, i) -> shiftleft(coalesce(x, 0L), bits) | i))""")
+        (x, i) -> struct(x AS hash, i AS at)))""")
     counted = counted.withColumn("windows", windows)
     repeats = F.expr("""
       sort_array(transform(
-        filter(windows, (x, i) -> shiftright(x, bits) = shiftright(get(windows, i + 1), bits)
-                               OR shiftright(x, bits) = shiftright(get(windows, i - 1), bits)),
-        x -> x & (shiftleft(1L, bits) - 1)))""")
+        filter(windows, (x, i) -> x.hash = get(windows, i + 1).hash OR x.hash = get(windows, i - 1).hash),
+        x -> x.at))""")
     covered = F.expr("""
-      coalesce(aggregate(repeats, named_struct('last', -3L, 'n', 0L),
-        (s, x) -> named_struct('last', x, 'n', s.n + least(3L, x - s.last)), s -> s.n), 0L)""")
+      coalesce(aggregate(repeats, named_struct('last', -3, 'n', 0),
+        (s, x) -> named_struct('last', x, 'n', s.n + least(3, x - s.last)), s -> s.n), 0)""")
     return counted.withColumn("repeats", repeats).select(
         "doc_id", "host", "row_key",
         *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines")],

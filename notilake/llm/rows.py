@@ -1,4 +1,7 @@
-"""Carry a per-document verdict back to whole document rows."""
+"""Carry a per-document verdict back to whole document rows.
+
+Rows are told apart by id and text, so neither missing nor repeated ids mix up documents.
+"""
 
 from __future__ import annotations
 
@@ -16,3 +19,10 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     keys = kept.select(F.col("row_key.doc_id").alias("_id"), F.col("row_key.text_hash").alias("_hash"))
     same = docs["doc_id"].eqNullSafe(keys["_id"]) & (row_key()["text_hash"] == keys["_hash"])
     return docs.join(keys, same, "left_semi")
+
+
+def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose key isn't in ``dropped`` (column ``row_key``), all columns as they are."""
+    keys = dropped.select(F.col("row_key.doc_id").alias("_id"), F.col("row_key.text_hash").alias("_hash"))
+    same = docs["doc_id"].eqNullSafe(keys["_id"]) & (row_key()["text_hash"] == keys["_hash"])
+    return docs.join(keys, same, "left_anti")

@@ -67,14 +67,18 @@ def matches(text: str, pattern: str, kind: str) -> Column:
 def random_spans(candidates: str, window: int = WINDOW) -> Column:
     """Of each candidate, the stretch covered by windows above its class's entropy limit.
 
-    ``counts`` maps each character to its number in the window.  With n of it,
+    A string is split into characters and its class settled once, so the work grows with its
+    length.  ``counts`` maps each character to its number in the window.  With n of it,
     a character adds n * log2(n) to ``total``, and the entropy of a window
-    of w characters is log2(w) - total / w.
+    of w characters is log2(w) - total / w.  A step first judges the window that ends before it.
     """
-    limit = "CASE " + " ".join(
-        f"WHEN c.found rlike '{pattern}' THEN {bits}D" for pattern, bits in CLASSES) + " END"
+    limit = "CASE " + " ".join(f"WHEN c.found rlike '{pattern}' THEN {bits}D" for pattern, bits in CLASSES) + " END"
+    # The largest total at which a window still counts as random.
+    prepared = f"""transform({candidates}, c -> struct(
+        c.start AS start, c.kind AS kind, split(c.found, '') AS chars, char_length(c.found) AS size, c.found AS found,
+        {window} * (log2({window}) - {limit}) AS most))"""
     term = "({0} * log2(greatest({0}, 1)))"
-    entering, leaving = "substring(c.found, i, 1)", f"substring(c.found, i - {window}, 1)"
+    entering, leaving = "c.chars[i - 1]", f"get(c.chars, i - 1 - {window})"
     n_in = f"coalesce(s.counts[{entering}], 0)"
     # The character that enters is counted first, so the one that leaves is there.
     n_out = f"(coalesce(s.counts[{leaving}], 0) + CASE WHEN {entering} = {leaving} THEN 1 ELSE 0 END)"
@@ -85,19 +89,23 @@ def random_spans(candidates: str, window: int = WINDOW) -> Column:
         CASE WHEN i > {window} AND {entering} <> {leaving}
           THEN map({entering}, {n_in} + 1, {leaving}, {n_out} - 1)
           WHEN i > {window} THEN map({entering}, {n_in}) ELSE map({entering}, {n_in} + 1) END)"""
+
+    def random(end: str) -> str:
+        return f"({end} >= {window} AND s.total <= c.most)"
+
     return F.expr(f"""
-      filter(transform({candidates}, c -> aggregate(
-        sequence(1, char_length(c.found)),
+      filter(transform({prepared}, c -> aggregate(
+        sequence(1, c.size),
         named_struct('counts', map_filter(map('', 0), (k, v) -> false), 'total', 0D, 'first', -1, 'last', -1),
         (s, i) -> named_struct(
           'counts', {moved},
           'total', s.total + {gain} - {loss},
-          'first', CASE WHEN s.first < 0 AND i >= {window}
-            AND log2({window}) - (s.total + {gain} - {loss}) / {window} >= {limit} THEN i - {window} ELSE s.first END,
-          'last', CASE WHEN i >= {window}
-            AND log2({window}) - (s.total + {gain} - {loss}) / {window} >= {limit} THEN i ELSE s.last END),
-        s -> named_struct('start', c.start + s.first, 'stop', c.start + s.last, 'kind', c.kind,
-                          'found', CASE WHEN s.first >= 0 THEN c.found END))), x -> x.found IS NOT NULL)""")
+          'first', CASE WHEN s.first < 0 AND {random('i - 1')} THEN i - 1 - {window} ELSE s.first END,
+          'last', CASE WHEN {random('i - 1')} THEN i - 1 ELSE s.last END),
+        s -> named_struct(
+          'start', c.start + CASE WHEN s.first < 0 THEN c.size - {window} ELSE s.first END,
+          'stop', c.start + CASE WHEN {random('c.size')} THEN c.size ELSE s.last END, 'kind', c.kind,
+          'found', CASE WHEN s.first >= 0 OR {random('c.size')} THEN c.found END))), x -> x.found IS NOT NULL)""")
 
 
 def allowed(found: Column) -> Column:

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notilake.llm.rows import drop_rows, row_key
 from notilake.llm.tables import load
 from notilake.operators.graph import connected_components
 from notilake.sources import storage
@@ -55,14 +56,15 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of each document row."""
+    """(doc_id, text_hash, fingerprint) of each document row."""
 
     @F.pandas_udf("long")
     def of_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), of_text("text").alias("fingerprint"))
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), row_key()["text_hash"].alias("text_hash"), of_text("text").alias("fingerprint"))
 
 
 def segment_counts(bits: str) -> str:
@@ -102,10 +104,10 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of each document row.
+    """(doc_id, text_hash, fingerprint, component, component_id) of each document row.
 
     Documents whose fingerprints differ in two bits or fewer are linked;
-    ``component_id`` is the smallest id reachable over links.  Null and
+    ``component`` is the smallest fingerprint and ``component_id`` the smallest id reachable over links.  Null and
     blank texts have fingerprint 0 and are linked like others.  A row without
     id gets its component's id, or null if no row there has one.  Repeated rows
     each give a row.
@@ -118,15 +120,23 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(labelled.join(ids, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    return marked.join(labelled.join(ids, "component").drop("first_id"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component", "component_id"
     )
 
 
 def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without near-duplicates of a document with a smaller id.  Rows without id stay."""
-    dropped = near_duplicates(docs, width).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without near-duplicates of a document with a smaller id.
+
+    Of different texts with the same id that are near-duplicates of each other, one
+    stays.  Rows without id go only where a near-duplicate has one, or is a different text
+    without id.  Rows equal in id and text stay or go together.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    marked = near_duplicates(docs, width).select("component", rank.alias("rank")).distinct()
+    kept = marked.groupBy("component").agg(F.min("rank").alias("kept"))
+    dropped = marked.join(kept, "component").where("rank <> kept")
+    return drop_rows(docs, dropped.select(F.struct("rank.doc_id", "rank.text_hash").alias("row_key")))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -221,3 +222,56 @@ def test_empty_tables(empty):
     for result in (sharding.assign_shards(empty), quality.judge(empty), lines.remove_repeated_lines(empty),
                    simhash.near_duplicates(empty), passages.group_by_passages(empty), secrets.find_secrets(empty)):
         assert result.count() == 0
+
+
+def entropy_spans(text):
+    """Random spans of a text by plain counting, without the allow-list."""
+    out = []
+    for m in re.finditer(secrets.RANDOM, text):
+        found = m[0]
+        limit = next(bits for pattern, bits in secrets.CLASSES if re.search(pattern, found))
+        hits = []
+        for i in range(len(found) - secrets.WINDOW + 1):
+            counts = np.array(list(Counter(found[i : i + secrets.WINDOW]).values())) / secrets.WINDOW
+            if -(counts * np.log2(counts)).sum() >= limit - 1e-12:
+                hits.append(i)
+        if hits and re.search("[0-9]", found):
+            out.append((m.start() + hits[0], m.start() + hits[-1] + secrets.WINDOW))
+    return out
+
+
+def test_random_spans_equal_plain_counting(spark):
+    """Strings made up for this test, from few and from many kinds of characters."""
+    rnd = np.random.default_rng(7)
+    kinds = ["0123456789abcdef", "abcXYZ0123456789", "ab1", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+"]
+    texts = [" ".join("".join(rnd.choice(list(kinds[rnd.integers(4)]), rnd.integers(15, 60))) for _ in range(8)) for _ in range(120)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows.select("doc_id", secrets.matches("text", secrets.RANDOM, "random").alias("runs")).selectExpr(
+        "doc_id", "filter(runs, r -> r.found rlike '[0-9]') AS runs").select("doc_id", secrets.random_spans("runs").alias("random"))
+    got = {r.doc_id: [(s.start, s.stop) for s in r.random] for r in found.collect()}
+    assert got == {i: entropy_spans(t) for i, t in enumerate(texts)}
+
+
+def test_a_very_long_string_takes_seconds(spark):
+    """An embedded file, made up for this test."""
+    long = "".join(np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 1_000_000))
+    began = time.monotonic()
+    (found,) = secrets.find_secrets(spark.createDataFrame([(1, long)], "doc_id long, text string")).collect()
+    assert len(found.random) == 1 and time.monotonic() - began < 60
+
+
+def test_lines_of_rows_that_share_an_id(spark):
+    first, second = [f"first {i}" for i in range(6)], [f"second {i}" for i in range(6)]
+    rows = [(1, "\n".join(first), "x"), (2, "\n".join(second), "x"), (2, "\n".join([*second[:2], *first[:4]]), "x"),
+            (None, "\n".join(["own", *first[2:5]]), "x"), (None, "\n".join(["a", "b", "c", "d"]), "x")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, spans string")
+    got = [(r.doc_id, r.text, r.spans) for r in lines.remove_repeated_lines(frame).collect()]
+    assert (2, "\n".join(second), "x") in got and (None, "a\nb\nc\nd", "x") in got
+    assert (2, "second 0\nsecond 1", "x") in got and len(got) == 5
+
+
+def test_one_of_each_group_stays_where_ids_are_missing_or_repeated(spark):
+    texts = ["one two three four five six", "seven eight nine ten eleven twelve", "x y z u v w a b c"]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[0]), (None, texts[2]), (5, texts[1])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(1, texts[0]), (1, texts[1]), (None, texts[2])}

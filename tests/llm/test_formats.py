@@ -149,3 +149,11 @@ def test_blocks_are_bounded_whatever_the_turn_numbers(spark, monkeypatch):
     found = chat.repair_conversations(frame).collect()
     assert len(found) == len(turns)
     assert sum(r.rendered.startswith("<|im_start|>") for r in found) == 2  # all others are merged
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So: is 2+2=4, or not?"), (2, "this2 2 41"), (3, "é Is,2 2 4"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "2 + 2 = 4"), (8, "Is 2 2"), (9, "?!"), (10, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits, r.start, r.stop) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(1, 7, 0, 7, 12), (1, 8, 0, 4, 10), (3, 7, 0, 5, 10), (3, 8, 0, 2, 8)}
+    assert [r.doc_id for r in decontamination.drop_leaked(docs, items).orderBy("doc_id").collect()] == [2, 4]
