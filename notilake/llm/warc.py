@@ -6,7 +6,9 @@ revisit record, which repeats the HTTP header but not the payload.
 
 The reader goes through an archive from start to end: it inflates one member
 at a time in small steps, cuts the block at the stated content length and
-checks the payload against its digest.
+checks the payload against its digest.  It takes archives of other crawlers as
+well, with all their record types.  A task holds one archive at a time: those written
+here have about 128 MB at most, and Spark reads files of up to 2 GB in this way.
 """
 
 from __future__ import annotations
@@ -27,13 +29,15 @@ from notilake.sources import storage
 
 # Payloads shorter than this are never written as revisits.
 MIN_REVISIT_BYTES = 0
-RECORDS_PER_ARCHIVE = 10_000
+# Members are written together up to this size, and so many such rows make an archive.
+ROW_BYTES = 1 << 20
+ROWS_PER_ARCHIVE = 128
 STEP = 1 << 14
 GZIP = 16 + zlib.MAX_WBITS
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = """page_id long, url string, record_type string, payload binary, payload_bytes long,
-                   payload_digest string, refers_to long, verified boolean"""
+                   payload_digest string, refers_to long, verified boolean, record_id string, refers_to_record string"""
 
 
 def gzip_member(data: bytes) -> bytes:
@@ -46,12 +50,28 @@ def record_id(page_id: int | None) -> str:
     return f"<{(uuid.uuid4() if page_id is None else uuid.UUID(int=page_id % 2**64)).urn}>"
 
 
-def page_of(urn: str) -> int | None:
-    """The page id in a record's URN."""
-    number = uuid.UUID(urn.strip("<>")).int
+def page_of(urn: str | None) -> int | None:
+    """The page id in a record's URN, null for records that weren't written here."""
+    try:
+        number = uuid.UUID((urn or "").strip("<>")).int
+    except ValueError:
+        return None
     return None if number >= 2**64 else number - 2**64 * (number >= 2**63)
 
 
+def sha1(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def agrees(payload: bytes, stated: str | None) -> bool | None:
+    """Whether a payload has the digest stated as ``algorithm:value``; null if none is stated or its algorithm is unknown."""
+    name, _, value = (stated or "").partition(":")
+    if name.lower() not in ("md5", "sha1", "sha256"):
+        return None
+    found = hashlib.new(name.lower(), payload).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(found).decode().rstrip("="), found.hex().upper())
+
+
 def page_record(page_id: int | None, url: str | None, html: str | None, date: str, refers_to: int | None) -> bytes:
     """One page as an uncompressed WARC record."""
     payload = (html or "").encode("utf-8", "replace")
@@ -63,7 +83,7 @@ def page_record(page_id: int | None, url: str | None, html: str | None, date: st
         "WARC-Record-ID": record_id(page_id),
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url) if url else None,
-        "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+        "WARC-Payload-Digest": "sha1:" + sha1(payload),
         "WARC-Refers-To": None if refers_to is None else record_id(refers_to),
         "WARC-Profile": None if refers_to is None else PROFILE,
         "Content-Type": "application/http; msgtype=response",
@@ -89,13 +109,18 @@ def members(archive: bytes) -> Iterator[bytes]:
 
 
 def headers(data: bytes) -> dict[str, str]:
-    """Header lines after the first, by lower-case name."""
-    lines = data.decode("utf-8", "replace").split("\r\n")[1:]
-    return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    """Header lines after the first, by lower-case name; a line that begins with a blank goes on with the one before."""
+    lines = re.split(r"\r?\n", re.sub(r"\r?\n[ \t]+", " ", data.decode("utf-8", "replace")))[1:]
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
 def read_record(data: bytes) -> dict:
-    """A record's fields, its payload cut by content length and checked against its digest."""
+    """A record's fields, its payload cut by content length and checked against its digest.
+
+    The payload of an HTTP message is what follows its header, as stored; that
+    of any other record is its whole block.  A revisit has no payload, and its size
+    and digest are those that it states.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     if not head.startswith(b"WARC/"):
         raise ValueError("a member doesn't start with a WARC version")
@@ -104,47 +129,62 @@ def read_record(data: bytes) -> dict:
     block, end = rest[:length], rest[length:]
     if len(block) != length or end != b"\r\n\r\n":
         raise ValueError("a record's block doesn't have the stated length")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    digest = named["warc-payload-digest"].removeprefix("sha1:")
-    revisit = named["warc-type"] == "revisit"
-    return {
-        "page_id": page_of(named["warc-record-id"]),
+    http, payload = b"", block
+    if named.get("content-type", "").lower().startswith("application/http"):
+        http, payload = [*re.split(rb"\r?\n\r?\n", block, maxsplit=1), b""][:2]
+    stated, refers_to = named.get("warc-payload-digest"), named.get("warc-refers-to")
+    found = {
+        "page_id": page_of(named.get("warc-record-id")),
         "url": named.get("warc-target-uri"),
         "record_type": named["warc-type"],
-        "payload": None if revisit else payload,
-        "payload_bytes": int(headers(http)["content-length"]) if revisit else len(payload),
-        "payload_digest": digest,
-        "refers_to": page_of(named["warc-refers-to"]) if revisit else None,
-        "verified": None if revisit else base64.b32encode(hashlib.sha1(payload).digest()).decode() == digest,
+        "record_id": named.get("warc-record-id"),
+        "refers_to": page_of(refers_to),
+        "refers_to_record": refers_to,
     }
+    if named["warc-type"] == "revisit":
+        size = headers(http).get("content-length", "")
+        return found | {"payload": None, "payload_bytes": int(size) if re.fullmatch("[0-9]{1,18}", size) else None,
+                        "payload_digest": stated and stated.rpartition(":")[2], "verified": None}
+    return found | {"payload": payload, "payload_bytes": len(payload), "payload_digest": sha1(payload), "verified": agrees(payload, stated)}
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
     """Write a record per row of ``pages`` (page_id, url, html) as archives in ``folder``.
 
     Of pages with one payload, that with the smallest id is the response and
-    the others revisit it.  Rows that repeat an id, and rows without one, are
-    responses where no smaller id has their payload.  A null html is an empty
-    payload, an empty table gives an empty folder.
+    the others revisit it, those without id included.  Rows that repeat the smallest id
+    are all responses, and so are rows without id where no row with one has their
+    payload.  A null html is an empty payload, an empty table gives an empty folder.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     known = rows.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", "digest")
     first = known.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
-    revisits = known.join(first, "digest").where("page_id > refers_to").distinct()
+    revisits = known.join(first, "digest").where("page_id > refers_to OR page_id IS NULL AND refers_to IS NOT NULL").select(
+        F.col("page_id").alias("later_id"), F.col("digest").alias("same_digest"), "refers_to").distinct()
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 100):
-                part = batch.slice(start, 100).to_pylist()
-                records = [gzip_member(page_record(r["page_id"], r["url"], r["html"], date, r["refers_to"])) for r in part]
-                yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["member"])
+        def row(parts: list[bytes]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(parts)], pa.binary())], names=["members"])
 
-    out = rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
+        waiting: list[bytes] = []
+        size = 0
+        for batch in batches:
+            for page_id, url, html, refers_to in zip(*batch.columns):
+                member = gzip_member(page_record(page_id.as_py(), url.as_py(), html.as_py(), date, refers_to.as_py()))
+                if waiting and size + len(member) > ROW_BYTES:
+                    yield row(waiting)
+                    waiting, size = [], 0
+                waiting.append(member)
+                size += len(member)
+        if waiting:
+            yield row(waiting)
+
+    out = rows.join(revisits, F.expr("page_id <=> later_id AND digest = same_digest"), "left").select("page_id", "url", "html", "refers_to")
     # The text writer copies bytes as they are.  What it puts after each row is an empty gzip member, which readers skip.
-    out.mapInArrow(packed, "member binary").select(F.col("member").cast("string")).write.option(
+    out.mapInArrow(packed, "members binary").select(F.col("members").cast("string")).write.option(
         "lineSep", gzip_member(b"").decode("latin-1")
-    ).option("encoding", "ISO-8859-1").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
+    ).option("encoding", "ISO-8859-1").option("maxRecordsPerFile", ROWS_PER_ARCHIVE).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -153,7 +193,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                             ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                            ("refers_to", pa.int64()), ("verified", pa.bool_())])
+                            ("refers_to", pa.int64()), ("verified", pa.bool_()), ("record_id", pa.string()),
+                            ("refers_to_record", pa.string())])
         for batch in batches:
             for archive in batch.column(0):
                 found: list[dict] = []

@@ -45,13 +45,56 @@ def test_archives_round_trip(spark, tmp_path):
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, "2020-01-01T00:00:00Z")
     found = warc.read_archives(spark, folder).collect()
     assert sorted((r.page_id or 0, r.record_type, r.payload_bytes, r.refers_to or 0) for r in found) == [
-        (-5, "response", 300_000, 0), (0, "response", 9, 0), (1, "response", 9, 0), (2, "revisit", 9, 1), (2, "revisit", 9, 1),
+        (-5, "response", 300_000, 0), (0, "revisit", 9, 1), (1, "response", 9, 0), (2, "revisit", 9, 1), (2, "revisit", 9, 1),
         (3, "response", 0, 0), (4, "revisit", 0, 3)]
     assert all(r.verified for r in found if r.record_type == "response")
     files = [os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part")]
     assert sum(gzip.open(f).read().count(b"WARC/1.1\r\n") for f in files) == len(pages)
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ROW_BYTES", 2_000)
+    monkeypatch.setattr(warc, "ROWS_PER_ARCHIVE", 3)
+    rnd = random.Random(5)
+    pages = [(i, "u", rnd.randbytes(rnd.choice([50, 400, 3_000])).hex()) for i in range(60)]
+    folder = tmp_path / "archives"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(folder), "2020-01-01T00:00:00Z")
+    sizes = [f.stat().st_size for f in folder.glob("part*")]
+    assert len(sizes) > 5 and max(sizes) < 3 * 4_000
+    assert {(r.page_id, r.payload.decode()) for r in warc.read_archives(spark, str(folder)).collect()} == {(i, h) for i, _, h in pages}
+
+
+def test_archives_of_other_crawlers(spark, tmp_path):
+    # An archive made up for this test, with the headers that common crawlers write.
+    def record(kind, number, block, *more):
+        lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:7a1b2c3d-0000-4000-8000-{number:012}>",
+                 "WARC-Date: 2020-05-01T10:00:00Z", *more, f"Content-Length: {len(block)}"]
+        return gzip.compress(b"WARC/1.0\r\n" + "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    page = b"<p>one</p>\r\n\r\n<p>two</p>"
+    message, http = b"HTTP/1.1 200 OK\r\nServer: a\r\n\r\n" + page, "Content-Type: application/http; msgtype=response"
+    records = [
+        record("warcinfo", 1, b"software: made-up/1.0\r\n", "Content-Type: application/warc-fields"),
+        record("request", 2, b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "Content-Type: application/http; msgtype=request", "WARC-Target-URI: http://a/"),
+        record("response", 3, message, http, "WARC-Target-URI: http://a/", "WARC-Payload-Digest: sha1:" + warc.sha1(page)),
+        record("response", 4, message, http, "WARC-Target-URI: http://a/", " long", "WARC-Payload-Digest: md5:" + "0" * 32),
+        record("response", 5, message.replace(b"\r\n", b"\n"), http),
+        record("metadata", 6, b"fetchTimeMs: 12\r\n", "Content-Type: application/warc-fields"),
+        record("revisit", 7, b"", "WARC-Refers-To: <urn:uuid:7a1b2c3d-0000-4000-8000-000000000003>", "WARC-Payload-Digest: sha1:" + warc.sha1(page)),
+        record("resource", 8, b"a,b", "Content-Type: text/csv", "WARC-Record-ID: <http://other/8>"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    found = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [(r.record_type, r.url, r.payload and bytes(r.payload), r.verified) for r in found] == [
+        ("warcinfo", None, b"software: made-up/1.0\r\n", None), ("request", "http://a/", b"", None),
+        ("response", "http://a/", page, True), ("response", "http://a/ long", page, False),
+        ("response", None, page.replace(b"\r\n", b"\n"), None), ("metadata", None, b"fetchTimeMs: 12\r\n", None),
+        ("revisit", None, None, None), ("resource", None, b"a,b", None)]
+    assert all(r.page_id is None and r.refers_to is None for r in found)
+    assert found[6].refers_to_record == found[2].record_id and found[6].payload_digest == found[2].payload_digest
+    assert found[6].payload_bytes is None and found[7].record_id == "<http://other/8>"
+
+
 def test_damaged_archives_are_refused():
     record = warc.page_record(1, "u", "text", "2020-01-01T00:00:00Z", None)
     with pytest.raises(ValueError):
