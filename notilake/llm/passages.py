@@ -129,9 +129,14 @@ def document_windows(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(made, WINDOWS)
 
 
-def links_to_earliest(keyed: DataFrame, key: str) -> DataFrame:
-    """Rows of later documents, with the earliest document that has the same key as ``origin_id``."""
-    return keyed.join(keyed.groupBy(key).agg(F.min("doc_id").alias("origin_id")), key).where("doc_id > origin_id")
+def with_earliest(keyed: DataFrame, key: str, place: str) -> DataFrame:
+    """Rows of later documents, with the earliest (doc_id, place) that has the same key as ``origin``.
+
+    Rows are partitioned by key once: the search for the earliest and the join
+    read the same shuffle, so texts are hashed and sent a single time.
+    """
+    placed = keyed.where(F.col(key).isNotNull() & F.col("doc_id").isNotNull()).repartition(key)
+    return placed.join(placed.groupBy(key).agg(F.min(F.struct("doc_id", place)).alias("origin")), key).where("doc_id > origin.doc_id")
 
 
 def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -155,8 +160,7 @@ def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 def equal_passages(found: DataFrame) -> DataFrame:
     """Passages made of fifty-word runs that the earliest document with the same run holds as well."""
-    earliest = found.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin"))
-    later = found.join(earliest, "run").where("doc_id > origin.doc_id").select(
+    later = with_earliest(found, "run", "first").select(
         "doc_id", F.col("origin.doc_id").alias("origin_id"), "first", F.col("origin.first").alias("origin_first"))
     # Runs side by side in both texts are one passage.
     return later.groupBy("doc_id", "origin_id", (F.col("first") - F.col("origin_first")).alias("shift")).agg(
@@ -255,7 +259,8 @@ def find_passages(docs: DataFrame) -> DataFrame:
     """
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     pair = ["doc_id", "origin_id"]
-    links = links_to_earliest(document_windows(known), "anchor").checkpoint()
+    links = with_earliest(document_windows(known), "anchor", "center").select(
+        "anchor", "doc_id", "center", F.col("origin.doc_id").alias("origin_id")).checkpoint()
     found = compare(known, links).checkpoint()
     failed = links.join(found.select(pair).distinct(), pair, "left_anti").select("anchor").distinct()
     # The earliest document of an anchor has been compared with all others there, so only those others go on.
