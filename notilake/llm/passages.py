@@ -106,25 +106,30 @@ def joined(found: np.ndarray, steps: range) -> np.ndarray:
     return mixed
 
 
+def anchors(one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of a text's shingles and the centers at which they lie, in order."""
+    two = (one ^ (one >> np.uint64(31))) * np.uint64(MIX)
+    centers, others = overlapping_windows(one, two, ANCHOR_RUN)
+    return (one[centers] ^ (two[others] >> np.uint64(7))) * np.uint64(MIX) + two[others], centers
+
+
 WINDOWS = "anchor long, doc_id long, center int"
 
 
 def document_windows(docs: DataFrame) -> DataFrame:
-    """The anchors of each document and the shingles at which they start."""
+    """The first and the last place of each anchor in each document, so a text that repeats a phrase adds two rows at most."""
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 parts = [np.empty((3, 0), dtype=np.int64)]
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(start, 500).columns)):
-                    one = shingles(text)
-                    two = (one ^ (one >> np.uint64(31))) * np.uint64(MIX)
-                    centers, others = overlapping_windows(one, two, ANCHOR_RUN)
-                    signature = (one[centers] ^ (two[others] >> np.uint64(7))) * np.uint64(MIX) + two[others]
-                    parts.append(np.stack([signature.view(np.int64), np.full(len(centers), doc_id), centers]))
-                anchors, ids, centers = np.concatenate(parts, axis=1)
+                    found, centers = anchors(shingles(text))
+                    ends = np.unique([np.unique(found, return_index=True)[1], len(found) - 1 - np.unique(found[::-1], return_index=True)[1]])
+                    parts.append(np.stack([found[ends].view(np.int64), np.full(len(ends), doc_id), centers[ends]]))
+                keys, ids, centers = np.concatenate(parts, axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors), pa.array(ids), pa.array(centers.astype(np.int32))], names=["anchor", "doc_id", "center"])
+                    [pa.array(keys), pa.array(ids), pa.array(centers.astype(np.int32))], names=["anchor", "doc_id", "center"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(made, WINDOWS)
 
@@ -140,15 +145,17 @@ def with_earliest(keyed: DataFrame, key: str, place: str) -> DataFrame:
 
 
 def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Hashes of all fifty-word runs that hold one of the given anchors: (run, doc_id, first)."""
+    """Hashes of all fifty-word runs that hold one of the given anchors, wherever the text repeats it: (run, doc_id, first)."""
     centers = windows.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("center").alias("centers"))
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, at in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = joined(shingles(text), PASSAGE_STEPS)
-                before = np.arange(MIN_RUN)
-                starts = np.unique(np.subtract.outer(np.array(at), before))
+                known = shingles(text)
+                hashes = joined(known, PASSAGE_STEPS)
+                found, places = anchors(known)
+                given = places[np.isin(found, found[np.isin(places, at)])]
+                starts = np.unique(np.subtract.outer(given, np.arange(MIN_RUN)))
                 starts = starts[(starts >= 0) & (starts < len(hashes))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[starts].view(np.int64)), pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype(np.int32))],

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
-from llm_texts import WORD, bits_apart, docs, empty, groups_of
+from llm_texts import WORD, bits_apart, docs, empty, groups_of, prose
 
 from notilake.llm import lines, passages, quality, secrets, sharding, simhash
 
@@ -275,3 +275,12 @@ def test_one_of_each_group_stays_where_ids_are_missing_or_repeated(spark):
     rows = [(1, texts[0]), (1, texts[1]), (None, texts[0]), (None, texts[2]), (5, texts[1])]
     kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {tuple(r) for r in kept} == {(1, texts[0]), (1, texts[1]), (None, texts[2])}
+
+
+def test_a_repeated_phrase_adds_two_rows_for_each_anchor(spark):
+    phrase, shared = prose(900, 40), prose(901, 80)
+    texts = [(1, f"{shared} {prose(902, 60)}"), (2, f"{(phrase + ' ') * 50}{shared} {phrase}"), (3, (phrase + " ") * 30), (4, ""), (5, "a")]
+    made = spark.createDataFrame(texts, "doc_id long, text string")
+    assert passages.document_windows(made).groupBy("anchor", "doc_id").count().agg({"count": "max"}).first()[0] == 2
+    found = {r.doc_id: r.component_id for r in passages.group_by_passages(made).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}  # 3 repeats what 2 repeats
