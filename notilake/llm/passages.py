@@ -12,7 +12,8 @@ Each document is compared with the earliest one that has the same anchor, so a
 passage shared by many documents gives as many links and not all pairs.  Only the
 stretch around the anchors of a pair travels to the earlier text.  Where
 an anchor's earliest document holds only part of a passage, the documents of that
-anchor are linked once more, by the exact fifty-word runs around it.
+anchor are linked once more: by the exact fifty-word runs around it, and for edited
+copies by pairs of shingles that lie too far apart for such a part to hold both.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ MIN_SIMILARITY = 0.8
 ANCHOR_RUN = 25 - SHINGLE_WORDS + 1
 PASSAGE_STEPS = range(0, MIN_WORDS, SHINGLE_WORDS)
 MIX = 0x9E3779B97F4A7C15
+# Shingles that are paired for edited copies: the smallest hash of each short run, at these distances from an anchor.
+PARTNER_RUN = 8
+PARTNER_DISTANCE = (25, MIN_RUN)
 # One changed word changes five shingles, so matches this far apart still belong together.
 MAX_GAP = 2 * SHINGLE_WORDS
 
@@ -134,18 +138,39 @@ def document_windows(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(made, WINDOWS)
 
 
-def with_earliest(keyed: DataFrame, key: str, place: str) -> DataFrame:
+def with_earliest(keyed: DataFrame, key: str, *place: str) -> DataFrame:
     """Rows of later documents, with the earliest (doc_id, place) that has the same key as ``origin``.
 
     Rows are partitioned by key once: the search for the earliest and the join
-    read the same shuffle, so texts are hashed and sent a single time.
+    read the same shuffle, so texts are hashed and sent a single time.  For that,
+    ``place`` has to name all other columns that are used later.
     """
     placed = keyed.where(F.col(key).isNotNull() & F.col("doc_id").isNotNull()).repartition(key)
-    return placed.join(placed.groupBy(key).agg(F.min(F.struct("doc_id", place)).alias("origin")), key).where("doc_id > origin.doc_id")
-
-
-def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Hashes of all fifty-word runs that hold one of the given anchors, wherever the text repeats it: (run, doc_id, first)."""
+    return placed.join(placed.groupBy(key).agg(F.min(F.struct("doc_id", *place)).alias("origin")), key).where("doc_id > origin.doc_id")
+
+
+def distant_pairs(known: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pairs of a center and a shingle far from it, each pair once, and where the pairs start."""
+    if len(known) < PARTNER_RUN:
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    partners = np.unique(run_minima(known, PARTNER_RUN) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    near, far = PARTNER_DISTANCE
+    left, right = [], []
+    for sources, targets in ((centers, partners), (partners, centers)):
+        low, high = np.searchsorted(targets, sources + near), np.searchsorted(targets, sources + far)
+        counts = high - low
+        left.append(np.repeat(sources, counts))
+        right.append(targets[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())])
+    starts, stops = np.concatenate(left), np.concatenate(right)
+    hashes, first = np.unique((known[starts] ^ (known[stops] >> np.uint64(9))) * np.uint64(MIX) + known[stops], return_index=True)
+    return hashes, starts[first]
+
+
+def longer_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Keys of the text around the given anchors, wherever a document repeats them: (run, exact, doc_id, first).
+
+    Exact ones are the hashes of all fifty-word runs that hold an anchor, the others those of distant pairs.
+    """
     centers = windows.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("center").alias("centers"))
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,20 +182,24 @@ def exact_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
                 given = places[np.isin(found, found[np.isin(places, at)])]
                 starts = np.unique(np.subtract.outer(given, np.arange(MIN_RUN)))
                 starts = starts[(starts >= 0) & (starts < len(hashes))]
+                pairs, firsts = distant_pairs(known, np.unique(given))
+                keys, first = np.concatenate([hashes[starts], pairs]), np.concatenate([starts, firsts])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[starts].view(np.int64)), pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype(np.int32))],
-                    names=["run", "doc_id", "first"])
+                    [pa.array(keys.view(np.int64)), pa.array(np.arange(len(keys)) < len(starts)),
+                     pa.array(np.full(len(keys), doc_id)), pa.array(first.astype(np.int32))],
+                    names=["run", "exact", "doc_id", "first"])
 
     return docs.join(centers, F.col("doc_id") == F.col("_id")).select(
-        F.col("doc_id").cast("long"), "text", "centers").mapInArrow(made, "run long, doc_id long, first int")
+        F.col("doc_id").cast("long"), "text", "centers").mapInArrow(made, "run long, exact boolean, doc_id long, first int")
 
 
 def equal_passages(found: DataFrame) -> DataFrame:
-    """Passages made of fifty-word runs that the earliest document with the same run holds as well."""
-    later = with_earliest(found, "run", "first").select(
-        "doc_id", F.col("origin.doc_id").alias("origin_id"), "first", F.col("origin.first").alias("origin_first"))
-    # Runs side by side in both texts are one passage.
-    return later.groupBy("doc_id", "origin_id", (F.col("first") - F.col("origin_first")).alias("shift")).agg(
+    """Where documents hold the same keys as the earliest document with them; exact ones are passages, others have to be compared."""
+    later = with_earliest(found, "run", "first", "exact").select(
+        "exact", "doc_id", F.col("origin.doc_id").alias("origin_id"), "first", F.col("origin.first").alias("origin_first"))
+    # Exact runs side by side in both texts are one passage.
+    shift = F.when(F.col("exact"), F.col("first") - F.col("origin_first")).alias("shift")
+    return later.groupBy("exact", "doc_id", "origin_id", shift).agg(
         F.min("first").alias("first"), (F.max("first") + MIN_WORDS).alias("stop"),
         F.min("origin_first").alias("origin_first"), (F.max("origin_first") + MIN_WORDS).alias("origin_stop")).drop("shift")
 
@@ -257,21 +286,39 @@ def compare(known: DataFrame, links: DataFrame) -> DataFrame:
     return both.mapInArrow(verified, PASSAGES)
 
 
+def of_documents(known: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of some documents.
+
+    Their ids are written as a table, so that Spark knows its size: it sends a small
+    one to all tasks and picks the texts there, and joins a large one by shuffling.
+    """
+    path = storage.scratch_dir(known.sparkSession, "passages")
+    ids.distinct().write.parquet(path)
+    return known.join(known.sparkSession.read.parquet(path), "doc_id", "left_semi")
+
+
 def find_passages(docs: DataFrame) -> DataFrame:
     """Each passage that a document shares with an earlier one, as word ranges with exclusive ends.
 
     Texts under fifty words, null texts and rows without id have none.  Rows
-    that repeat an id count as one document and aren't compared.  An edited copy
-    can be missed where an earlier document holds only part of the passage; exact ones never are.
+    that repeat an id count as one document and aren't compared.  An edited copy can be
+    missed where earlier documents hold nearly all of the passage; exact ones never are.
     """
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     pair = ["doc_id", "origin_id"]
     links = with_earliest(document_windows(known), "anchor", "center").select(
         "anchor", "doc_id", "center", F.col("origin.doc_id").alias("origin_id")).checkpoint()
     found = compare(known, links).checkpoint()
-    failed = links.join(found.select(pair).distinct(), pair, "left_anti").select("anchor").distinct()
-    # The earliest document of an anchor has been compared with all others there, so only those others go on.
-    return found.union(equal_passages(exact_runs(known, links.join(failed, "anchor", "left_semi"))).select(found.columns))
+    # The earliest document of an anchor has been compared with all others there, so only those others go on, if there are two.
+    failed = links.join(found.select(*pair, F.lit(True).alias("linked")).distinct(), pair, "left").groupBy("anchor").agg(
+        F.count_if(F.col("linked").isNull()).alias("open"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+    ).where("open > 0 AND low < high")
+    left = links.join(failed, "anchor", "left_semi").checkpoint()
+    again = equal_passages(longer_runs(of_documents(known, left.select("doc_id")), left)).checkpoint()
+    found = found.union(again.where("exact").select(found.columns))
+    pairs = again.where("NOT exact").join(links.select(pair).union(found.select(pair)).distinct(), pair, "left_anti").select(
+        *pair, F.explode(F.array("first", "stop")).alias("center")).checkpoint()
+    return found.union(compare(of_documents(known, pairs.select(F.explode(F.array(*pair)).alias("doc_id"))), pairs))
 
 
 def group_by_passages(docs: DataFrame) -> DataFrame:

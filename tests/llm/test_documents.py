@@ -195,6 +195,19 @@ def test_earlier_parts_do_not_hide_a_passage(spark):
     assert linked_to_first(spark, texts) == expected
 
 
+def test_earlier_parts_do_not_hide_an_edited_passage(spark):
+    """Made-up passages of 60 words, one of them changed in the last copy, behind two documents that each hold 45 of the words."""
+    texts = []
+    for n in range(80):
+        passage, at = distinct_words(n, 60), 5 + n * 50 // 80
+        edited = [*passage[:at], "new", *passage[at + 1 :]]
+        texts += [passage[:45] + distinct_words(f"a{n}", 40), distinct_words(f"b{n}", 40) + passage[15:],
+                  distinct_words(f"c{n}", 40) + passage, edited + distinct_words(f"d{n}", 40)]
+    found = linked_to_first(spark, texts)
+    assert sum(found[i + 3] == i + 2 for i in range(0, len(texts), 4)) >= 0.9 * 80
+    assert all(found[i] == i for i in range(len(texts)) if i % 4 < 3)
+
+
 def test_secrets(spark):
     # Credentials made up for this test.
     key, digest, token = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2, "zK3vQ9xT7mB2nR8wY5pL1cH6"
