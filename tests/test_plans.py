@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from notilake.plans import analytics, clinical, diagnostics, timeseries
 from notilake.plans.model import Lake
+from notilake.sources.inputs import NOTIFICATION_COLUMNS
 
 
 def plan_of(df) -> str:
@@ -49,3 +51,14 @@ def test_windows_are_partitioned(spark, small_root):
 ], ids=lambda j: j.__name__)
 def test_notifications_are_read_once(spark, small_root, job):
     assert plan_of(job(spark, small_root)).count("notifications.parquet") == 1
+
+
+def test_duplicates_are_counted_by_digest(spark, tmp_path):
+    # Rows that differ only in NULL against empty text, or in where one value ends, are not copies.
+    pairs = [("a", "bc"), ("ab", "c"), ("ab", "c"), (None, "c"), ("", "c"), ("c", None), (None, None), (None, None)]
+    spark.createDataFrame(pairs, "DT_NOTIFIC string, SEM_NOT string").select(
+        "DT_NOTIFIC", "SEM_NOT", *[F.lit(None).cast("string").alias(c) for c in NOTIFICATION_COLUMNS[2:]]
+    ).write.parquet(f"{tmp_path}/notifications.parquet")
+    found = diagnostics.duplicate_notifications(spark, str(tmp_path))
+    assert tuple(found.first()) == (8, 6, 2, 2)
+    assert "hashpartitioning(DT_NOTIFIC" not in plan_of(found)
