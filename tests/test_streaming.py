@@ -61,6 +61,12 @@ def test_distinct_rows_once_across_restarts(spark, notes):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) == cached
 
 
+def test_distinct_rows_are_known_by_digest(spark, notes):
+    # The state then holds 32 bytes a row, and no aggregation gathers whole rows in memory.
+    plan = jobs.first_seen(notes)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate [_row" in plan and "Aggregate" not in plan
+
+
 def test_late_rows_once(spark, notes):
     src, out, ckpt = fresh("st-late-")
     first, second = notes.randomSplit([0.5, 0.5], seed=4)
