@@ -16,37 +16,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notilake.functions import (
-    SYMPTOM_FLAGS,
-    clean_text,
-    completed_years,
-    decode_yes_no,
-    lenient_int,
-    parse_day_first_date,
-)
-from notilake.functions.flags import FLAG_SOURCES
+from notilake.functions import SYMPTOM_FLAGS, completed_years, lenient_int
+from notilake.operators.facts import decode_notifications
 from notilake.sources import storage
 
-_SOURCE = dict(FLAG_SOURCES)
 MAX_AGE = 110
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
 # Optimiser steps of the first fit; a fit that uses them all is repeated with twice as many.
 FIRST_STEPS = 100
 
 
+def _decoded(notifications: DataFrame, flags: list[str], carry: list[str] | None = None) -> DataFrame:
+    """Notifications with these flags, the patient's sex and their age in years, each decoded once per row."""
+    rows = decode_notifications(notifications, flags, patient=True, carry=carry)
+    return rows.withColumn("years", completed_years("dt_birth", "dt_notification"))
+
+
 def _flag_features(flags: list[str]) -> dict[str, Column]:
     out = {}
     for f in flags:
-        v = decode_yes_no(_SOURCE[f])
+        v = F.col(f)
         out[f"{f}_yes"] = F.coalesce(v.cast("double"), F.lit(0.0))
         out[f"{f}_known"] = v.isNotNull().cast("double")
     return out
 
 
 def _person_features() -> dict[str, Column]:
-    age = completed_years(parse_day_first_date("DT_NASC"), parse_day_first_date("DT_NOTIFIC"))
+    age = F.col("years")
     ok = (age >= 0) & (age <= MAX_AGE)
-    sex = clean_text("CS_SEXO")
+    sex = F.col("cod_sex")
     return {
         "age": F.when(ok, age.cast("double") / MAX_AGE).otherwise(0.0),
         "age_known": F.coalesce(ok.cast("double"), F.lit(0.0)),
@@ -102,14 +100,13 @@ def fit_and_score(rows: DataFrame, label: Column, features: dict[str, Column], r
 
 def case_classifier(notifications: DataFrame) -> RiskModel:
     """Predict whether the final classification is the illness (code 5)."""
-    cls = lenient_int("CLASSI_FIN")
-    label = F.when(cls.isNotNull(), (cls == 5).cast("double"))
-    feats = {**_flag_features(SYMPTOM_FLAGS), **_person_features()}
-    return fit_and_score(notifications, label, feats)
+    rows = _decoded(notifications, SYMPTOM_FLAGS, ["CLASSI_FIN"])
+    label = lenient_int("CLASSI_FIN") == 5
+    return fit_and_score(rows, label, {**_flag_features(SYMPTOM_FLAGS), **_person_features()})
 
 
 def icu_risk_model(notifications: DataFrame) -> RiskModel:
     """Predict intensive care from age, sex, symptoms and the risk-factor flag."""
-    label = decode_yes_no("UTI").cast("double")
-    feats = {**_flag_features(SYMPTOM_FLAGS + ["fl_risc"]), **_person_features()}
-    return fit_and_score(notifications, label, feats)
+    flags = [*SYMPTOM_FLAGS, "fl_risc"]
+    rows = _decoded(notifications, [*flags, "fl_icu"])
+    return fit_and_score(rows, F.col("fl_icu"), {**_flag_features(flags), **_person_features()})

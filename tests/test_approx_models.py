@@ -96,3 +96,10 @@ def test_icu_model_scores_every_row(spark):
     model = models.icu_risk_model(planted_notifications(spark))
     assert model.auc_holdout > 0.75
     assert model.scored.select("notification_id").distinct().count() == 4000
+
+
+def test_features_decode_each_flag_once(spark):
+    rows = models._decoded(planted_notifications(spark, 10), ["fl_fever"])
+    features = rows.select(*[c.alias(n) for n, c in models._flag_features(["fl_fever"]).items()])
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2  # the two patterns of one integer rule, not of one for each feature
