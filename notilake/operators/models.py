@@ -83,7 +83,8 @@ def fit_and_score(rows: DataFrame, label: Column, features: dict[str, Column], r
     ).withColumn(
         "split", F.when(F.col("label").isNull(), "unlabelled").when(bucket == 0, "holdout").otherwise("train")
     )
-    vec = VectorAssembler(inputCols=names, outputCol="features").transform(data).checkpoint()
+    with storage.compiled_methods(rows.sparkSession):
+        vec = VectorAssembler(inputCols=names, outputCol="features").transform(data).checkpoint()
     train = vec.where(F.col("split") == "train")
     steps = FIRST_STEPS
     while (model := LogisticRegression(regParam=reg, maxIter=steps).fit(train)).summary.totalIterations >= steps:

@@ -207,7 +207,7 @@ def write_facts(run: LakeRun, names: list[str], matching: Matching = Matching(),
         on_step(name)
 
     # Independent of each other, so they run as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=len(LAKE_TABLES)) as pool:
+    with storage.compiled_methods(run.spark), ThreadPoolExecutor(max_workers=len(LAKE_TABLES)) as pool:
         list(pool.map(write, [n for n in LAKE_TABLES if n in names and n != "geographic_info"]))
 
 
@@ -342,8 +342,9 @@ def load_delivery(run: LakeRun, lines: DataFrame, places: list[DataFrame], input
     the lake, as the tables ``quarantine`` and ``refused_files``.
     """
     delivery = line_parser.ingest_lines(lines, sep=None)
-    run.write(SOURCE_TABLE, _by_file(add_surrogate_id(delivery.rows)), inputs, FILE_PART)
-    run.write("quarantine", delivery.quarantine, inputs)
+    with storage.compiled_methods(run.spark):
+        run.write(SOURCE_TABLE, _by_file(add_surrogate_id(delivery.rows)), inputs, FILE_PART)
+        run.write("quarantine", delivery.quarantine, inputs)
     run.write("refused_files", lines.select("file_name").distinct().join(
         line_parser.accepted_headers(lines), "file_name", "left_anti"), inputs)
     write_places(run, places, place_inputs)

@@ -152,5 +152,6 @@ def recover_lost_notifications(spark: SparkSession, root: str, out: str | None =
     """Write the patient fact without its known losses to ``out`` and return it as written."""
     run = lake.open_lake(spark, root, output_root, ["geographic_info", "illness"])
     target = out or storage.scratch_dir(spark, "recovered")
-    write_parquet(recovered_patients(run.read(lake.SOURCE_TABLE), run.read("geographic_info")), target)
+    with storage.compiled_methods(spark):
+        write_parquet(recovered_patients(run.read(lake.SOURCE_TABLE), run.read("geographic_info")), target)
     return spark.read.parquet(target)

@@ -21,6 +21,7 @@ from notilake.functions import (
     parse_day_first_date,
     week_start_sunday,
 )
+from notilake.functions.flags import flag_from_text, short_code_text
 
 
 def one_col(spark, values, fn, dtype="string"):
@@ -98,3 +99,12 @@ def test_week_start_sunday(spark):
     days = [dt.date(2020, 7, 12), dt.date(2020, 7, 15), dt.date(2020, 7, 18)]
     got = one_col(spark, days, week_start_sunday, "date")
     assert got == [dt.date(2020, 7, 12)] * 3
+
+
+def test_flags_from_cleaned_text_follow_the_integer_rule(spark):
+    texts = ["1", "2", "9", " 1", "2 ", "1.0", "2.9", "1e0", "01", "+2", "-1", "0", "3", "12", "S", "", " ", None,
+             "-2147483648", "2147483648"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select("t", decode_yes_no("t").alias("want"), flag_from_text(short_code_text("t")).alias("got")).collect()
+    assert [r for r in found if r.want is not r.got] == []
+    assert sum(r.want is True for r in found) == 5 and sum(r.want is False for r in found) == 4

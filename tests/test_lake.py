@@ -163,3 +163,12 @@ def test_stage_geodata_round_trip(spark, small_root):
     assert pop.columns == ["fed_unit", "fu_code", "city_code", "city_name", "pop_est"]
     rows = con.execute(with_lake("SELECT uf, cod_uf, cod_munic, city_name, raw_pop FROM poprows")).fetchall()
     assert Counter(map(tuple, pop.collect())) == Counter(r for r in rows if None not in r)
+
+
+def test_tables_are_written_with_methods_the_jvm_compiles(spark, small_root, tmp_path):
+    """HotSpot interprets methods above 8,000 bytes; the session's own limit is back after the run."""
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before, during = spark.conf.get(name, None), {}
+    lake.build_lake(spark, small_root, str(tmp_path / "lake"), on_step=lambda t: during.update({t: spark.conf.get(name, None)}))
+    assert {during[t] for t in ("health_units", "illness", "characteristics")} == {"8000"}
+    assert spark.conf.get(name, None) == before
