@@ -95,6 +95,13 @@ def test_completed_years_and_band(spark):
     assert got == [(9, 0), (10, 10), (20, 20), (21, 20), (-1, None), (None, None)]
 
 
+def test_ages_are_worked_out_without_text(spark):
+    df = spark.sql("SELECT id, date_add(DATE'2000-02-29', CAST(id AS INT)) AS b, DATE'2021-02-28' AS n FROM range(3)")
+    ages = df.select("id", completed_years("b", "n").alias("age"))
+    assert [r.age for r in ages.orderBy("id").collect()] == [20, 20, 20]
+    assert "date_format" not in ages._jdf.queryExecution().analyzed().toString()
+
+
 def test_week_start_sunday(spark):
     days = [dt.date(2020, 7, 12), dt.date(2020, 7, 15), dt.date(2020, 7, 18)]
     got = one_col(spark, days, week_start_sunday, "date")
