@@ -173,6 +173,21 @@ def linked_to_first(spark, texts):
     return {r.doc_id: r.component_id for r in passages.group_by_passages(frame).collect()}
 
 
+def test_shared_passages_leave_no_finished_shuffles_on_disk(spark, docs):
+    def shuffle_files() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if f.endswith(".data")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, usual = shuffle_files(), spark.conf.get(setting)
+    passages.group_by_passages(docs)
+    until = time.time() + 10  # files are removed in the background
+    while (left := shuffle_files() - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get(setting) == usual
+
+
 def test_passages_with_a_word_more_or_less(spark):
     texts, expected = [], {}
     for n in range(60):
